@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.errors import TokenKeyError
+from claimcloak.functions.identifiers import is_well_formed
 from claimcloak.functions.tokens import Tokenizer, token_number
 from claimcloak.operators.frames import each_of, with_every_level
 from claimcloak.operators.tokenize import require_unique_tokens, with_tokens
@@ -19,14 +20,12 @@ BRIDGE_TABLE = "vtin_bridge"
 def collisions_by_modulus(id_list: DataFrame, key: str | bytes, moduli: Sequence[int]) -> DataFrame:
     """Count the listed identifiers that would share a token under each candidate modulus."""
     token = (F.col("number") % F.col("modulus")).alias("token")
-    # Malformed identifiers are dropped by their count of 0: a filter on the number would be
-    # pushed below the list's aggregation, and hash every claim instead of every identifier.
     groups = (
-        id_list.select(token_number(key, F.col("tin")).alias("number"))
+        id_list.where(is_well_formed(F.col("tin")))
+        .select(token_number(key, F.col("tin")).alias("number"))
         .withColumn("modulus", each_of(moduli, "bigint"))
         .groupBy("modulus", token)
-        .agg(F.count("number").alias("size"))
-        .where(F.col("size") > 0)
+        .agg(F.count("*").alias("size"))
     )
     figures = groups.groupBy("modulus").agg(
         F.sum("size").alias("tins"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcloak.operators.sightings import with_previous
 from claimcloak.policy import DEFAULT_POLICY, Policy
 
 PAIR = ["npi", "tin"]
@@ -23,18 +24,16 @@ def billing_spans(
     can be summed by day and previous day before the spans are known, and the window that finds
     the spans sees rows bounded by the calendar, however many claims a pair has.
     """
+    billing = dated_billing(records, policy).withColumnRenamed("clm_thru_dt", "day")
     visits = (
-        dated_billing(records, policy)
-        .groupBy(*PAIR, "bene_id")
-        .agg(F.sort_array(F.collect_set("clm_thru_dt")).alias("days"))
-        .select("*", F.posexplode("days").alias("position", "day"))
-        .groupBy(*PAIR, "day", F.get("days", F.col("position") - 1).alias("previous_visit"))
+        with_previous(billing, [*PAIR, "bene_id"], "day")
+        .groupBy(*PAIR, "day", "previous")
         .agg(F.count("bene_id").alias("people"))
     )
     in_order = Window.partitionBy(*PAIR).orderBy("day")
     gap = F.col("gap")
     span_start = F.max(F.when(gap.isNull() | (gap > max_gap_days), F.col("day"))).over(in_order)
-    is_returning = F.col("previous_visit") >= F.col("first_dt")
+    is_returning = F.col("previous") >= F.col("first_dt")
     return (
         visits.withColumn("gap", F.datediff("day", F.lag("day").over(in_order)))
         .withColumn("first_dt", span_start)

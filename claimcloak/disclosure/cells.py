@@ -3,31 +3,35 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimcloak.functions.periods import period_labels, quarter_start
+from claimcloak.functions.periods import periods_entered, quarter_number
 from claimcloak.operators.counts import panel_sizes, patient_panels, split_ids, tally_ids
+from claimcloak.operators.sightings import with_previous
 from claimcloak.policy import DEFAULT_POLICY, Policy
 
 UNKNOWN_STATE = "unknown"
 POOLED = "*"
 
 
-def periods_seen(records: DataFrame, *ids: str) -> DataFrame:
-    """One row per identifier and id, with the quarters, years and `all` as its `periods`."""
-    # The struct keeps an unknown date in the set, since it still counts for `all`.
-    quarters = F.collect_set(F.struct(quarter_start(F.col("clm_thru_dt")).alias("start")))
-    labels = F.transform(quarters, lambda quarter: period_labels(quarter["start"]))
-    return records.groupBy("tin", *ids).agg(F.array_distinct(F.flatten(labels)).alias("periods"))
+def quarters_seen(records: DataFrame, *ids: str) -> DataFrame:
+    """One row per identifier, id and service `quarter`, with the id's `previous` quarter there."""
+    numbered = records.withColumn("quarter", quarter_number(F.col("clm_thru_dt")))
+    return with_previous(numbered, ["tin", *ids], "quarter")
+
+
+def in_each_period(sightings: DataFrame) -> DataFrame:
+    """Repeat rows of `quarter` and `previous` for each `period` in which they are the first."""
+    entered = periods_entered(F.col("quarter"), F.col("previous"))
+    return sightings.withColumn("period", F.explode(entered))
 
 
 def counts_by_period(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """People and claims per identifier by service quarter, by year and overall, if large enough.
 
-    Distinct counts don't add up over periods. Each id is shuffled once with its set of quarters,
-    and then counted once in every period that holds one of them.
+    Distinct counts don't add up over periods. A rollup would shuffle every id once for each
+    level; here it is shuffled once with its set of quarters.
     """
-    ids = periods_seen(split_ids(records), "bene_id", "clm_id")
-    cells = tally_ids(ids.withColumn("period", F.explode("periods")), "period")
-    return cells.where(policy.is_listed())
+    ids = in_each_period(quarters_seen(split_ids(records), "bene_id", "clm_id"))
+    return tally_ids(ids, "period").where(policy.is_listed())
 
 
 def with_home_state(people: DataFrame, members: DataFrame) -> DataFrame:

@@ -5,14 +5,12 @@ cells shown in others. People aren't summed across identifiers, so no margin lin
 and each identifier's cells can be protected on their own.
 """
 
-from functools import partial
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcloak.disclosure import hiding
-from claimcloak.disclosure.cells import periods_seen, with_home_state
+from claimcloak.disclosure.cells import in_each_period, quarters_seen, with_home_state
 from claimcloak.operators.counts import panel_sizes
 from claimcloak.policy import DEFAULT_POLICY, Policy
 
@@ -33,8 +31,8 @@ def protected_cells(
     shown rows only, so that readers can't tell a hidden cell from an empty one.
     """
     known = records.where(F.col("bene_id").isNotNull() & ~policy.is_sentinel())
-    people = with_home_state(periods_seen(known, "bene_id"), members)
-    by_state = panel_sizes(people.withColumn("period", F.explode("periods")), "state_cd", "period")
+    people = with_home_state(quarters_seen(known, "bene_id"), members)
+    by_state = panel_sizes(in_each_period(people), "state_cd", "period")
     # An identifier has at most one cell per state and period. The number of partitions is spelled
     # out because the search costs far more than the few bytes by which Spark would size it.
     partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -47,8 +45,10 @@ def protected_cells(
         .where(policy.is_large("total"))
         .drop("total")
     )
-    protect = partial(hiding.with_hidden_flags, threshold=policy.threshold)
-    protected = cells.groupBy("tin").applyInArrow(lambda table: protect(table), PROTECTED_SCHEMA)
+    threshold = policy.threshold
+    protected = cells.groupBy("tin").applyInArrow(
+        lambda table: hiding.with_hidden_flags(table, threshold), PROTECTED_SCHEMA
+    )
     status = F.when(~policy.is_large(), "primary").when(F.col("hidden"), "secondary")
     return protected.select(
         "tin",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.disclosure.cells import UNKNOWN_STATE
-from claimcloak.functions.periods import period_labels
+from claimcloak.functions.periods import periods_entered, quarter_number
 from claimcloak.operators.joins import lookup_join
 
 SKETCH_TABLE = "monthly_reach"
@@ -32,7 +32,7 @@ def monthly_sketches(records: DataFrame, members: DataFrame) -> DataFrame:
 def reach_by_period(sketches: DataFrame) -> DataFrame:
     """Merge monthly sketches into estimates per state for each quarter, each year and overall."""
     return (
-        sketches.withColumn("period", F.explode(period_labels(F.col("month"))))
+        sketches.withColumn("period", F.explode(periods_entered(quarter_number(F.col("month")))))
         .groupBy("state_cd", "period")
         .agg(
             F.hll_sketch_estimate(F.hll_union_agg("people")).alias("est_people"),

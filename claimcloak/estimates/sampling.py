@@ -26,7 +26,7 @@ def save_sample(
 ) -> dict[str, DataFrame]:
     """Save the chosen people's rows of each table under its own name, with its schema unchanged."""
     chosen = is_chosen(F.col("bene_id"), fraction, seed)
-    return {name: database.replace(name, rows.where(chosen)) for name, rows in tables.items()}
+    return database.replace_each({name: rows.where(chosen) for name, rows in tables.items()})
 
 
 def rows_per_person(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ALL_PERIODS = "all"
+UNDATED = 2**31 - 1
 
 
 def quarter_start(day: Column) -> Column:
@@ -23,12 +24,25 @@ def days_after_quarter(service_day: Column, loaded: Column) -> Column:
     return F.datediff(loaded.cast("date"), next_quarter_start(service_day)) + 1
 
 
-def period_labels(day: Column) -> Column:
-    """The periods that hold a date, such as `2025-Q3`, `2025` and `all`; only `all` for null."""
-    year = F.year(day).cast("string")
-    quarter = F.concat(year, F.lit("-Q"), F.quarter(day).cast("string"))
-    overall = F.lit(ALL_PERIODS)
-    return F.when(day.isNull(), F.array(overall)).otherwise(F.array(quarter, year, overall))
+def quarter_number(day: Column) -> Column:
+    """Number the quarters consecutively, four to a year; unknown dates come last, as `UNDATED`."""
+    return F.coalesce(F.year(day) * 4 + F.quarter(day) - 1, F.lit(UNDATED))
+
+
+def periods_entered(quarter: Column, previous: Column | None = None) -> Column:
+    """Label the periods that hold a numbered quarter but not the `previous` one, if there is one.
+
+    The periods are written like `2025-Q3`, `2025` and `all`. Only `all` holds unknown dates.
+    """
+    previous = F.lit(None).cast("int") if previous is None else previous
+    year = F.floor(quarter / 4)
+    is_dated = quarter != UNDATED
+    labels = [
+        (is_dated, F.concat(year, F.lit("-Q"), F.pmod(quarter, F.lit(4)) + 1)),
+        (is_dated & ~year.eqNullSafe(F.floor(previous / 4)), year.cast("string")),
+        (previous.isNull(), F.lit(ALL_PERIODS)),
+    ]
+    return F.concat(*[F.when(new, F.array(text)).otherwise(F.array()) for new, text in labels])
 
 
 def in_year(day: Column, year: int) -> Column:

@@ -57,13 +57,7 @@ class Tokenizer:
         """The token of each identifier, or null where it can't have one."""
         if self.function is not None:
             return _guarded_udf(self.function, self.key, self.modulus)(tin)
-        return self._formatted(token_number(self.key, tin))
-
-    def has_token(self, tin: Column, token: Column) -> Column:
-        """Whether the token is there. For the built-in one that is known without hashing."""
-        if self.function is not None:
-            return token.isNotNull()
-        return tin.isNotNull() & is_well_formed(tin)
+        return self._built_in(self.key, tin)
 
     def recipient_key(self, recipient: Column) -> Column:
         """The key `<key>/<recipient>`, under which no other recipient's tokens can be matched."""
@@ -73,16 +67,18 @@ class Tokenizer:
 
     def token_under(self, key_column: str, tin: Column) -> Column:
         """The built-in token under the binary key that each row holds in the named column."""
-        return self._formatted(token_number(F.col(key_column), tin))
+        return self._built_in(F.col(key_column), tin)
 
-    def _formatted(self, number: Column) -> Column:
-        digits = F.lpad((number % self.modulus).cast("string"), TOKEN_DIGITS, "0")
-        return F.concat(F.lit(TOKEN_PREFIX), digits)
+    def _built_in(self, key: str | bytes | Column, tin: Column) -> Column:
+        digits = F.lpad((token_number(key, tin) % self.modulus).cast("string"), TOKEN_DIGITS, "0")
+        # Spark pushes a filter for tokenised rows down to the claims. As `concat_ws` is never
+        # null, that filter reduces to the pattern test, and no claim is hashed.
+        return F.when(is_well_formed(tin), F.concat_ws("", F.lit(TOKEN_PREFIX), digits))
 
 
 def token_number(key: str | bytes | Column, tin: Column) -> Column:
-    """The 60-bit number behind a token, before any modulus; null for a malformed identifier."""
-    return F.when(is_well_formed(tin), hex_number(hmac_sha256(key, tin), 1, TOKEN_BITS // 4))
+    """The 60-bit number behind an identifier's token, before any modulus."""
+    return hex_number(hmac_sha256(key, tin), 1, TOKEN_BITS // 4)
 
 
 def _guarded_udf(function: TokenFunction, key: Any, modulus: Any) -> Callable[[Column], Column]:

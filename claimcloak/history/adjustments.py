@@ -73,9 +73,12 @@ def save_merged_lines(lines: DataFrame, feed: DataFrame, database: Database) ->
 
     The tables depend on the two inputs alone, so merging the same feed again changes nothing.
     """
-    database.replace(LINES_QUARANTINE_TABLE, lines.where(~_has_key()))
-    database.replace(FEED_QUARANTINE_TABLE, rejected_changes(feed))
-    return database.replace(MERGED_TABLE, merged_lines(lines, feed))
+    tables = {
+        MERGED_TABLE: merged_lines(lines, feed),
+        LINES_QUARANTINE_TABLE: lines.where(~_has_key()),
+        FEED_QUARANTINE_TABLE: rejected_changes(feed),
+    }
+    return database.replace_each(tables)[MERGED_TABLE]
 
 
 def changes_to_list(

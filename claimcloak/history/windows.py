@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimcloak.functions.periods import days_after_quarter, quarter_start
 from claimcloak.operators.counts import split_ids, sum_counts, tally_ids
+from claimcloak.operators.sightings import with_previous
 from claimcloak.policy import DEFAULT_POLICY, Policy
 
 FIRST_MONTH = date(1970, 1, 1)
@@ -18,23 +19,21 @@ def rolling_lists(
 ) -> DataFrame:
     """For each month with claims, the list over that month and those just before it.
 
-    Records aren't copied into every period that holds them. Instead each month in which an id
-    is seen stands for it until it is seen again or ages out. These stretches never overlap, so
-    their counts can be summed, and only the sums are spread over the periods.
+    Records aren't copied into every period that holds them. Each sighting of an id counts from
+    the month in which its previous sighting ages out until it ages out itself. Sightings are
+    summed by those two months, and only the sums are spread over the periods.
     """
     service_day = F.col("clm_thru_dt")
     month = (F.year(service_day) - FIRST_MONTH.year) * 12 + F.month(service_day) - 1
     dated = records.where(service_day.isNotNull()).withColumn("month", month)
 
-    seen_again = F.get("seen", F.col("position") + 1)
-    stretches = (
-        split_ids(dated)
-        .groupBy("tin", "bene_id", "clm_id")
-        .agg(F.sort_array(F.collect_set("month")).alias("seen"))
-        .select("*", F.posexplode("seen").alias("position", "first"))
-        .withColumn("last", F.least(F.col("first") + months, seen_again) - 1)
+    sightings = with_previous(split_ids(dated), ["tin", "bene_id", "clm_id"], "month").withColumns(
+        {
+            "first": F.greatest("month", F.col("previous") + months),
+            "last": F.col("month") + months - 1,
+        }
     )
-    spread = tally_ids(stretches, "first", "last").withColumn(
+    spread = tally_ids(sightings, "first", "last").withColumn(
         "month", F.explode(F.sequence("first", "last"))
     )
     # The calendar bounds this side: twelve rows for each year.

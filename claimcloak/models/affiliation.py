@@ -57,29 +57,38 @@ def pair_features(sources: Sequence[Source], policy: Policy = DEFAULT_POLICY) ->
     ]
     # The shares sum to one, so the first says nothing new.
     shares = {f"source_{n}_share": origin for n, origin in enumerate(origins) if n}
-    pairs = materialize(
+    # Reducing to people first keeps this to one large shuffle, which no busy pair can skew.
+    people = (
         records.where(policy.is_organisation() & F.col("npi").isNotNull())
-        .groupBy(*PAIR)
+        .groupBy(*PAIR, "bene_id")
         .agg(
-            F.count_distinct("clm_id").alias("claims"),
-            F.count_distinct("bene_id").alias("people"),
-            F.zeroifnull(F.datediff(F.max("clm_thru_dt"), F.min("clm_thru_dt"))).alias("days"),
-            *[F.avg(origin.cast("int")).alias(name) for name, origin in shares.items()],
+            F.count("*").alias("records"),
+            F.min("clm_thru_dt").alias("first_dt"),
+            F.max("clm_thru_dt").alias("last_dt"),
+            *[F.count_if(origin).alias(name) for name, origin in shares.items()],
+        )
+    )
+    pairs = materialize(
+        people.groupBy(*PAIR).agg(
+            F.count("bene_id").alias("people"),
+            F.sum("records").alias("records"),
+            F.zeroifnull(F.datediff(F.max("last_dt"), F.min("first_dt"))).alias("days"),
+            *[(F.sum(name) / F.sum("records")).alias(name) for name in shares],
         ),
         "pairs",
     )
     described = pairs
     for side in PAIR:
         totals = pairs.groupBy(side).agg(
-            F.sum("claims").alias(f"{side}_claims"), F.count("*").alias(f"{side}_partners")
+            F.sum("people").alias(f"{side}_people"), F.count("*").alias(f"{side}_pairs")
         )
         described = lookup_join(described, materialize(totals, "totals"), side)
 
-    sizes = ["claims", "people", "days", "npi_claims", "npi_partners", "tin_claims", "tin_partners"]
+    sizes = ["people", "records", "days", "npi_people", "npi_pairs", "tin_people", "tin_pairs"]
     return described.select(
         *PAIR,
         *[F.log1p(size).alias(f"log_{size}") for size in sizes],
-        (F.col("claims") / (F.col("npi_claims") + 1)).alias("share_of_provider"),
+        (F.col("people") / (F.col("npi_people") + 1)).alias("share_of_provider"),
         (F.col("people") <= 1).cast("double").alias("single_person"),
         *shares,
     )

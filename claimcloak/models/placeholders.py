@@ -31,25 +31,30 @@ TRAITS = [
 ]
 # Keeps a trait on which all identifiers agree from blowing up a tiny departure.
 MIN_SPREAD = 0.05
+PRIOR_EVIDENCE = 10
+ORDINARY_SCORE = 1.0
 
 
 def rank_placeholders(
     records: DataFrame,
     members: DataFrame,
     providers: DataFrame,
-    min_score: float = 2.5,
+    min_score: float = 1.8,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Score every identifier that is large enough to be published, most suspect first.
 
     Returns:
-        Per `tin`: `cnt_bene_id` and its traits; `score`, their mean departure from the norm in
+        Per `tin`: its two counts and its traits; `score`, their mean departure from the norm in
         standard deviations; its `score_rank`; `is_sentinel` for values that are excluded already,
         which serve as a yardstick; and `is_candidate` for others that reach `min_score`.
     """
     traits = materialize(billing_traits(records, members, providers, policy), "traits")
-    departures = _departures(traits.where(~policy.is_sentinel()))
-    scored = traits.withColumn("score", F.round(reduce(add, departures) / len(departures), 3))
+    # Unknown placeholders would bend the norm towards themselves, so it is learned a second time
+    # without the identifiers that stood out at all.
+    ordinary = traits.where(~policy.is_sentinel())
+    ordinary = ordinary.where(_score(ordinary) < ORDINARY_SCORE)
+    scored = traits.withColumn("score", F.round(_score(ordinary), 3))
     return (
         with_rank(scored, "score", "score_rank")
         .withColumn("is_sentinel", policy.is_sentinel())
@@ -83,12 +88,17 @@ def billing_traits(
         .where(policy.is_large())
         .join(staffing, "tin", "left")
         .join(scatters, "tin", "left")
-        .withColumn("providers_per_claim", F.try_divide("providers", "cnt_clm_id"))
-        .withColumn("people_per_claim", F.try_divide("cnt_bene_id", "cnt_clm_id"))
-        .select("tin", "cnt_bene_id", *TRAITS)
+        .withColumn("providers_per_claim", _per_claim("providers"))
+        .withColumn("people_per_claim", _per_claim("cnt_bene_id"))
+        .select("tin", "cnt_bene_id", "cnt_clm_id", *TRAITS)
     )
 
 
+def _per_claim(count: str) -> Column:
+    """At most 1, because a claim recorded for many people is a fault of another kind."""
+    return F.col(count) / F.greatest(count, "cnt_clm_id")
+
+
 def _scatters(**categories: DataFrame) -> DataFrame:
     """Per identifier and trait, the chance that two of its rows differ in their category."""
     rows = union_all(
@@ -101,6 +111,14 @@ def _scatters(**categories: DataFrame) -> DataFrame:
     return sizes.groupBy("tin").pivot("trait", list(categories)).agg(1 - alike)
 
 
+def _score(normal: DataFrame) -> Column:
+    """The mean departure, discounted where a handful of people could look scattered by chance."""
+    departures = _departures(normal)
+    evidence = F.least("cnt_bene_id", "cnt_clm_id")
+    confidence = F.sqrt(evidence / (evidence + PRIOR_EVIDENCE))
+    return confidence * reduce(add, departures) / len(departures)
+
+
 def _departures(normal: DataFrame) -> list[Column]:
     """Regress each trait on size, and return the expressions for its standardised residual."""
     size = F.log("cnt_bene_id")

@@ -1,15 +1,14 @@
 """What the supervised models share: a logistic model, and scoring on held-out rows."""
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimcloak.concurrency import side_by_side
 from claimcloak.operators.frames import union_all
 
 # Tasks finish in any order, which changes the last bits of a sum. Rounding hides that.
@@ -56,10 +55,8 @@ def cross_fit(
     """
     fold = F.pmod(F.xxhash64(unit), F.lit(folds))
 
-    @inheritable_thread_target(examples.sparkSession)
     def held_out(number: int) -> DataFrame:
         model = fit(examples.where(fold != number))
         return model.transform(examples.where(fold == number)).select(*examples.columns, output)
 
-    with ThreadPoolExecutor(folds) as pool:
-        return union_all(pool.map(held_out, range(folds)))
+    return union_all(side_by_side(examples.sparkSession, held_out, range(folds)))

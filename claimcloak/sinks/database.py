@@ -1,6 +1,6 @@
 """One catalog database: list its tables, read them, and replace them without risk."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Self
@@ -9,8 +9,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimcloak.concurrency import side_by_side
 from claimcloak.errors import ReleaseError
 from claimcloak.functions.names import quoted
+from claimcloak.sinks.filesystem import absolute
 
 VERSION_PROPERTY = "claimcloak.version"
 INPUT_PROPERTY = "claimcloak.input_version"
@@ -34,7 +36,7 @@ class Database:
         """Open the database, first creating it at the location if the catalog lacks it."""
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            {"name": name, "location": location},
+            {"name": name, "location": absolute(spark, location)},
         )
         return cls(spark, name)
 
@@ -54,7 +56,8 @@ class Database:
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table by name. Only schemas are looked up; no row is read."""
-        return {table: self.read(table) for table in self.table_names()}
+        names = self.table_names()
+        return dict(zip(names, side_by_side(self.spark, self.read, names), strict=True))
 
     def has(self, table: str) -> bool:
         """Whether the table exists."""
@@ -64,9 +67,14 @@ class Database:
         """The table's current rows."""
         return self.spark.table(self.qualified(table))
 
-    def attach(self, table: str, path: str) -> None:
-        """Make existing Parquet data a table, without copying it."""
-        self.spark.catalog.createTable(self.qualified(table), path=path, source="parquet")
+    def attach(self, paths: Mapping[str, str]) -> None:
+        """Make existing Parquet data into tables of the given names, without copying it."""
+
+        def register(table: str) -> None:
+            location = absolute(self.spark, paths[table])
+            self.spark.catalog.createTable(self.qualified(table), path=location, source="parquet")
+
+        side_by_side(self.spark, register, paths)
 
     def drop(self, table: str) -> None:
         """Remove the table from the catalog; an absent table is no error."""
@@ -113,6 +121,12 @@ class Database:
         )
         return self.read(table)
 
+    def replace_each(self, rows_by_table: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace several tables that don't depend on each other, side by side."""
+        items = rows_by_table.items()
+        saved = side_by_side(self.spark, lambda item: self.replace(*item), items)
+        return dict(zip(rows_by_table, saved, strict=True))
+
     def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add the rows whose key the table lacks, so that repeating a load adds nothing."""
         if not self.has(table):

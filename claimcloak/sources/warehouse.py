@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimcloak.sinks.filesystem import child_names
 from claimcloak.sources.discovery import Source, find_sources
 from claimcloak.sources.records import stack_records
 
@@ -46,6 +47,12 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def stored_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of all tables in the folder, standard or not."""
+    names = child_names(spark, data_dir)
+    return [name.removesuffix(".parquet") for name in names if name.endswith(".parquet")]
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a standard table with its declared schema, which needs no job to infer it."""
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))

@@ -13,6 +13,7 @@ from claimcloak.sinks.keyed_table import KeyedTable
 from claimcloak.sources.discovery import find_sources
 from claimcloak.sources.records import stack_records
 from claimcloak.sources.warehouse import CLAIM_TABLES
+from claimcloak.streaming.first_arrivals import first_arrivals
 from claimcloak.streaming.job import StreamJob, Streams, upsert_into
 
 
@@ -23,7 +24,7 @@ def running_counts(records: DataFrame, *by: str) -> DataFrame:
     large identifier is spread over all partitions, and a batch touches only its own entries.
     """
     ids = split_ids(records.select("tin", *by, "bene_id", "clm_id"))
-    return tally_ids(ids.dropDuplicates(), *by)
+    return tally_ids(first_arrivals(ids), *by)
 
 
 class TokenListStream(StreamJob):

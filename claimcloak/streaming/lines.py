@@ -10,6 +10,7 @@ from claimcloak.history import adjustments
 from claimcloak.operators.tokenize import with_tokens
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.sinks.keyed_table import KeyedTable
+from claimcloak.streaming.first_arrivals import first_arrivals
 from claimcloak.streaming.job import StreamJob, Streams
 
 
@@ -36,12 +37,12 @@ class TokenizedLinesStream(StreamJob):
         arrived = streams["carrier_lines"].withColumnRenamed("tax_num", "tin")
         lines = with_tokens(arrived, self.tokenizer)
         is_sentinel = self.policy.is_sentinel()
-        is_usable = self.tokenizer.has_token(F.col("tin"), F.col("vtin")) & ~is_sentinel
+        is_usable = F.col("vtin").isNotNull() & ~is_sentinel
         delivered = lines.where(is_usable).select("clm_id", "line_num", "bene_id", "vtin")
         reason = F.when(is_sentinel, "sentinel").otherwise(failure_reason(F.col("tin")))
         rejected = lines.where(~is_usable).withColumn("reject_reason", reason).drop("vtin")
         return {
-            "tokenized_lines": self._append(delivered.dropDuplicates(), "tokenized_lines"),
+            "tokenized_lines": self._append(first_arrivals(delivered), "tokenized_lines"),
             "quarantine": self._append(rejected, "quarantine"),
         }
 

@@ -39,8 +39,7 @@ def claims_database(
 ) -> Database:
     """A new database whose tables point at the files in the folder."""
     database = empty_database(spark)
-    for table in tables:
-        database.attach(table, table_path(data_dir, table))
+    database.attach({table: table_path(data_dir, table) for table in tables})
     return database
 
 

@@ -18,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.maxMetadataStringLength": "1000",
     }
     session = local_session(cores=4, memory="6g", **settings)
     session.sparkContext.setLogLevel("ERROR")

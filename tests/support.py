@@ -2,14 +2,18 @@
 
 from collections import Counter
 from collections.abc import Callable, Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimcloak.operators.frames import literal_frame
 from claimcloak.sources.warehouse import SCHEMAS, table_path
 from claimcloak.sql import COMMON, statement_for
+from tests.warehouses import arrow_schema
 
 RECORD_SCHEMA = "tin string, bene_id bigint, clm_id bigint"
 
@@ -54,6 +58,24 @@ def records_of(spark: SparkSession, people_by_tin: dict[str, Iterable[int | None
     return literal_frame(spark, rows, RECORD_SCHEMA)
 
 
+def table_of(spark: SparkSession, table: str, rows: Iterable[dict]) -> DataFrame:
+    """Rows in the schema of a warehouse table; fields that aren't given are null."""
+    names = arrow_schema(table).names
+    return literal_frame(spark, [tuple(map(row.get, names)) for row in rows], SCHEMAS[table])
+
+
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What `explain` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same frame, except that computing it fails."""
+    return rows.where(F.assert_true(F.hash("*").cast("string") == "never").isNull())
+
+
 def _columns(fields: Iterable[pa.Field]) -> list:
     """Names and types, without what differs harmlessly: nullability and names of list items."""
 
