@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcloak import trial
-from claimcloak.disclosure import cells, impact, linked_tables, noise, risk
+from claimcloak.disclosure import cells, impact, linkage, linked_tables, noise, risk
 from claimcloak.sources.warehouse import read_records, read_table
 
 CANDIDATE_THRESHOLDS = (0, 5, 10, 20, 50, 100)
@@ -53,6 +53,12 @@ def count_fingerprint_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.count_fingerprints(trial.id_list(spark, data_dir), ROUNDING_BASES)
 
 
+def provider_linkage_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which organisations an outsider could name from their published providers' enrollments."""
+    records = read_records(spark, data_dir, "npi")
+    return linkage.exposure_through_providers(records, read_table(spark, data_dir, "enrollments"))
+
+
 def payment_dominance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each identifier's payment total, and whether it mostly discloses two people's costs."""
     return risk.dominated_totals(read_table(spark, data_dir, "carrier_lines"))

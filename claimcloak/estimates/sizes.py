@@ -1,19 +1,22 @@
 """How large identifiers are, roughly."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.sources.discovery import Source
-from claimcloak.sources.records import identifier_values
+from claimcloak.sources.records import stack_records
 
 # 2^13 registers give a standard error of 1.2%. A sketch of few values stores them one by one, so
 # the many small identifiers cost a few bytes each and are all but exact.
 PREVIEW_LOG_REGISTERS = 13
 # The rank of a reported quantile is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
+# A frequent-items sketch with m counters is off by at most 3.5 / m of the rows.
+COUNTERS_PER_VALUE = 7
 
 
 def estimated_counts(records: DataFrame) -> DataFrame:
@@ -41,14 +44,19 @@ def size_quantiles(
 
 
 def frequent_values(sources: Sequence[Source], min_share: float = 0.004) -> DataFrame:
-    """The values that fill at least `min_share` of an identifier column, with their `est_rows`."""
+    """The values that fill about `min_share` or more of an identifier column, with `est_rows`.
+
+    Each task sends on one frequent-items sketch per column, whatever it reads. No estimate is off
+    by more than a quarter of `min_share` of the column.
+    """
     column_key = ["table_name", "column_name"]
-    values = identifier_values(sources, *column_key).where(F.col("tin").isNotNull())
-    counts = values.groupBy(*column_key, "tin").agg(F.count("*").alias("est_rows"))
-    # One row per identifier column, however many claims there are.
-    totals = F.broadcast(counts.groupBy(*column_key).agg(F.sum("est_rows").alias("filled")))
+    most_values = ceil(2 / min_share)
+    sketch = F.expr(f"approx_top_k(tin, {most_values}, {COUNTERS_PER_VALUE * most_values})")
     return (
-        counts.join(totals, column_key)
+        stack_records(sources, *column_key)
+        .groupBy(*column_key)
+        .agg(F.count("*").alias("filled"), sketch.alias("frequent"))
+        .select(*column_key, "filled", F.inline("frequent").alias("tin", "est_rows"))
         .where(F.col("est_rows") >= min_share * F.col("filled"))
         .drop("filled")
     )

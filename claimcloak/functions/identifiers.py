@@ -10,6 +10,7 @@ WELL_FORMED = r"\A[0-9]{9}\z"
 HYPHENATED = r"\A[0-9]{2}-[0-9]{7}\z"
 UP_TO_NINE_DIGITS = r"\A[0-9]{1,9}\z"
 ONLY_DIGITS = r"\A[0-9]+\z"
+ONE_BAD_CHARACTER = r"(?s)\A(?=.{9}\z)[0-9]*[^0-9][0-9]*\z"
 BLANK = r"\A *\z"
 MENTION = r"(?<![0-9])[0-9]{2}-?[0-9]{7}(?![0-9])"
 

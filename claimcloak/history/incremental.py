@@ -1,31 +1,43 @@
 """Keep the list up to date delivery by delivery, without reading earlier claims again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from claimcloak.errors import ReleaseError
-from claimcloak.operators.counts import SUMMARY_SCHEMA, split_ids, tally_ids
+from claimcloak.operators.counts import SUMMARY_SCHEMA, split_ids
 from claimcloak.policy import DEFAULT_POLICY, Policy
+from claimcloak.sinks.database import Database
 from claimcloak.sinks.keyed_table import KeyedTable
-from claimcloak.sinks.versions import VersionedFolder
+from claimcloak.sinks.ledger import Ledger
 
-ID_KEY = ("tin", "bene_id", "clm_id")
+LEDGER_TABLE = "seen_ids"
 
 
 class IncrementalList:
     """A list whose exact counts grow with each numbered delivery of claims.
 
-    The folder holds a ledger of which people and claims each identifier has had, with one version
-    per delivery, and the counts of all identifiers, suppressed ones too. The ledger is saved
-    first and the counts follow from it, so a run that stops in between loses nothing.
+    A ledger remembers which people and claims each identifier has had, so a delivery adds just
+    its new ones to the counts, and only the delivery is shuffled. Suppressed identifiers are
+    counted too, since they may pass later. The ledger is saved first and the counts follow from
+    it, so a run that stops in between loses nothing.
+
+    Args:
+        database: Keeps the ledger and the counts between runs.
+        policy: Which identifiers are listed.
+        buckets: See `Ledger`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
-        self.spark = spark
+    def __init__(
+        self, database: Database, policy: Policy = DEFAULT_POLICY, buckets: int | None = None
+    ) -> None:
         self.policy = policy
-        self.ledger = VersionedFolder(spark, f"{folder}/ledger")
+        self.ledger = Ledger(database, LEDGER_TABLE, buckets)
         self.counts = KeyedTable(
-            spark, f"{folder}/counts", f"{SUMMARY_SCHEMA}, listed_since int", key=["tin"]
+            database.spark,
+            f"{database.location}/{LEDGER_TABLE}.counts",
+            f"{SUMMARY_SCHEMA}, listed_since int",
+            key=["tin"],
         )
 
     def apply(self, delivery: int, records: DataFrame) -> None:
@@ -34,39 +46,45 @@ class IncrementalList:
         Raises:
             ReleaseError: If the delivery is new but has a lower number than one already applied.
         """
-        ids = split_ids(records.select(*ID_KEY)).dropna(how="all", subset=["bene_id", "clm_id"])
-        self._record_new_ids(delivery, ids)
+        recorded = self.ledger.parts()
+        if delivery not in recorded:
+            if delivery < max(recorded, default=0):
+                raise ReleaseError(f"Delivery {delivery} is out of order; renumber it.")
+            self.ledger.add(delivery, _ids(records))
+            recorded.append(delivery)
         counted = self.counts.last_batch()
-        for entry in reversed(list(self.ledger.newest_first())):
-            if counted is None or entry.number > counted:
-                new_ids = self.spark.read.schema(ids.schema).parquet(entry.path)
-                self.counts.upsert(self._changed_counts(entry.number, new_ids), entry.number)
+        for number in recorded:
+            if counted is None or number > counted:
+                self.counts.upsert(self._changed_counts(number), number)
 
     def id_list(self) -> DataFrame:
         """The listed identifiers with their counts and the delivery that first listed them."""
         return self.counts.read().where(self.policy.is_listed())
 
-    def _record_new_ids(self, delivery: int, ids: DataFrame) -> None:
-        earlier = {entry.number: entry.path for entry in self.ledger.newest_first()}
-        if delivery in earlier:
-            return
-        new_ids = ids.distinct()
-        if earlier:
-            if delivery < max(earlier):
-                raise ReleaseError(f"Delivery {delivery} comes after {max(earlier)}; renumber it.")
-            seen = self.spark.read.schema(ids.schema).parquet(*earlier.values())
-            same = [new_ids[column].eqNullSafe(seen[column]) for column in ID_KEY]
-            new_ids = new_ids.join(seen, same, "left_anti")
-        with self.ledger.new_version(delivery, "ids") as path:
-            new_ids.write.parquet(path)
-
-    def _changed_counts(self, delivery: int, new_ids: DataFrame) -> DataFrame:
-        gains = tally_ids(new_ids).toDF("tin", "new_people", "new_claims")
+    def _changed_counts(self, delivery: int) -> DataFrame:
+        is_person = F.col("is_person")
+        gains = (
+            self.ledger.read(delivery)
+            .groupBy("tin")
+            .agg(F.count_if(is_person).alias("people"), F.count_if(~is_person).alias("claims"))
+        )
         totals = gains.join(self.counts.read(), "tin", "left").withColumns(
             {
-                "cnt_bene_id": F.zeroifnull("cnt_bene_id") + F.col("new_people"),
-                "cnt_clm_id": F.zeroifnull("cnt_clm_id") + F.col("new_claims"),
+                "cnt_bene_id": F.zeroifnull("cnt_bene_id") + F.col("people"),
+                "cnt_clm_id": F.zeroifnull("cnt_clm_id") + F.col("claims"),
             }
         )
         listed_now = F.when(self.policy.is_listed(), delivery)
         return totals.withColumn("listed_since", F.coalesce("listed_since", listed_now))
+
+
+def _ids(records: DataFrame) -> DataFrame:
+    """One row per known person or claim of a record; `id` is text unless both ids are numbers.
+
+    The id comes first because the ledger is sorted by it far faster than by a repeated `tin`.
+    """
+    types = [records.schema[column].dataType for column in ("bene_id", "clm_id")]
+    id_type = "bigint" if all(isinstance(found, IntegralType) for found in types) else "string"
+    person, claim = F.col("bene_id").cast(id_type), F.col("clm_id").cast(id_type)
+    either = F.coalesce(person, claim).alias("id")
+    return split_ids(records).select(either, person.isNotNull().alias("is_person"), "tin").dropna()

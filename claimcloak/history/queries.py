@@ -9,7 +9,6 @@ from claimcloak import trial
 from claimcloak.functions.periods import midnight
 from claimcloak.history import adjustments, releases, windows
 from claimcloak.history.incremental import IncrementalList
-from claimcloak.sinks.scratch import scratch_path
 from claimcloak.sources.warehouse import DATA_YEAR, read_records, read_sources, read_table
 
 WAIT_DAYS = (0, 30, 90, 180)
@@ -20,10 +19,10 @@ def incremental_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(spark, data_dir, "load_ts")
     started = F.col("load_ts") >= midnight(date(DATA_YEAR, 1, 1))
     ended = F.col("load_ts") >= midnight(date(DATA_YEAR + 1, 1, 1))
-    folder = scratch_path(spark, "incremental-list")
+    database = trial.empty_database(spark)
     for delivery, loads in enumerate([~started, started & ~ended, ended], start=1):
-        IncrementalList(spark, folder).apply(delivery, records.where(loads))
-    return IncrementalList(spark, folder).id_list()
+        IncrementalList(database).apply(delivery, records.where(loads))
+    return IncrementalList(database).id_list()
 
 
 def merge_claim_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:

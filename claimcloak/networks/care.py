@@ -2,9 +2,9 @@
 
 This is affinity clustering (Bateni et al., NeurIPS 2017) on shared patients. First every
 organisation joins its closest partner. Then each network whose suppressed members are still a
-small group together joins its closest network, until none is left that has a neighbour. Closeness
-is the shared people over the geometric mean of the two sizes, so that a national laboratory,
-which shares a few people with everyone, is close to no one.
+small group together joins its closest network, if possible one whose pool is large enough, until
+none is left that has a neighbour. Closeness is the shared people over the geometric mean of the
+two sizes, so a national laboratory, which shares a few people with everyone, is close to no one.
 """
 
 from pyspark.sql import DataFrame
@@ -32,19 +32,21 @@ def group_into_networks(records: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     ties = materialize(_ties(panels, visits), "ties")
 
     members = panels.sizes.withColumn("network", F.col("tin"))
-    closeness = ties.toDF("network", "partner", "shared_people", "partner_size")
-    while True:
-        order = [F.desc(F.col("shared_people") / F.sqrt("partner_size")), "partner"]
-        closest = first_per_key(closeness, ["network"], order)
-        merged = connected_components(closest, "network", "partner")
-        if merged.isEmpty():
-            return _described(members, visits, policy)
+    choices = _closest(ties.withColumnRenamed("tin", "network"))
+    while not (merged := connected_components(choices, "network", "partner")).isEmpty():
         moved = lookup_join(members, merged.toDF("network", "merged"), "network", "left")
         members = materialize(
             moved.select("tin", "cnt_bene_id", F.coalesce("merged", "network").alias("network")),
             "network-members",
         )
-        closeness = _ties_of_unreportable(members, ties, suppressed_visits, policy)
+        choices = _choices_of_unreportable(members, ties, suppressed_visits, policy)
+    return _described(members, visits, policy)
+
+
+def _closest(ties: DataFrame, *first_by: Column) -> DataFrame:
+    """Each network's closest partner. Its own size is the same for all partners and drops out."""
+    closeness = F.col("shared_people") / F.sqrt("partner_size")
+    return first_per_key(ties, ["network"], [*first_by, F.desc(closeness), "partner"])
 
 
 def _ties(panels: Panels, visits: DataFrame) -> DataFrame:
@@ -78,28 +80,31 @@ def _ties(panels: Panels, visits: DataFrame) -> DataFrame:
     )
 
 
-def _ties_of_unreportable(
+def _choices_of_unreportable(
     members: DataFrame, ties: DataFrame, suppressed_visits: DataFrame, policy: Policy
 ) -> DataFrame:
-    """Sum the ties that lead from each network with too small a pool to each other network."""
+    """The network that each network with too small a pool should join, by their summed ties."""
     network_of = members.select("tin", "network")
-    too_small = (
+    pools = (
         lookup_join(suppressed_visits, network_of, "tin")
         .groupBy("network")
         .agg(F.count_distinct("bene_id").alias("pooled_people"))
-        .where(~policy.is_large("pooled_people"))
-    )
-    leaving = ties.join(network_of.join(too_small, "network", "left_semi"), "tin")
-    sizes = members.groupBy(F.col("network").alias("partner")).agg(
-        F.sum("cnt_bene_id").alias("partner_size")
+        .select("network", policy.is_large("pooled_people").alias("reportable"))
     )
-    return (
-        leaving.join(network_of.toDF("partner", "partner_network"), "partner")
+    sizes = members.groupBy("network").agg(F.sum("cnt_bene_id").alias("size"))
+    networks = materialize(sizes.join(pools, "network", "left"), "network-pools")
+
+    too_small = networks.where(~F.col("reportable"))
+    unsettled = lookup_join(network_of, too_small, "network", "left_semi")
+    options = (
+        ties.join(unsettled, "tin")
+        .join(network_of.toDF("partner", "partner_network"), "partner")
         .where(F.col("network") != F.col("partner_network"))
         .groupBy("network", F.col("partner_network").alias("partner"))
         .agg(F.sum("shared_people").alias("shared_people"))
-        .join(sizes, "partner")
+        .join(networks.toDF("partner", "partner_size", "reportable"), "partner")
     )
+    return _closest(options, F.desc_nulls_last("reportable"))
 
 
 def _described(members: DataFrame, visits: DataFrame, policy: Policy) -> DataFrame:

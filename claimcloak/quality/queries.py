@@ -62,7 +62,17 @@ def repair_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repaired_list(read_records(spark, data_dir), trial.empty_database(spark))
 
 
+def suggest_identifier_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely organisation behind each identifier with one garbled digit, by its providers."""
+    return repair.suggested_corrections(read_records(spark, data_dir, "npi"))
+
+
 def scan_remarks_for_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw identifiers that clerks wrote into the remarks of facility claims."""
     claims = read_table(spark, data_dir, "facility_claims")
     return remarks.mentioned_identifiers(claims, read_records(spark, data_dir))
+
+
+def redact_remarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The remarks of facility claims with everything that looks like an identifier blanked."""
+    return remarks.redacted_text(read_table(spark, data_dir, "facility_claims"))

@@ -1,12 +1,14 @@
-"""Find raw identifiers in free text, which would undo the tokens if the text were released."""
+"""Find and blank raw identifiers in free text, which would undo the tokens if it were released."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcloak.functions.identifiers import mentions
+from claimcloak.functions.identifiers import MENTION, mentions
 from claimcloak.operators.counts import count_people
 from claimcloak.policy import DEFAULT_POLICY, Policy
 
+REDACTION = "[TIN]"
+
 
 def mentioned_identifiers(
     claims: DataFrame,
@@ -26,3 +28,15 @@ def mentioned_identifiers(
     )
     known = count_people(records.where(~policy.is_sentinel()))
     return written.join(known.select("tin", policy.is_large().alias("listed")), "tin")
+
+
+def redacted_text(claims: DataFrame, text_column: str = "remarks") -> DataFrame:
+    """Each text in full with every identifier-like number blanked, and the number of `redactions`.
+
+    Unknown numbers are blanked too, since they may be identifiers of organisations without claims.
+    """
+    return claims.where(F.col(text_column).isNotNull()).select(
+        "clm_id",
+        F.regexp_replace(text_column, MENTION, REDACTION).alias("redacted_text"),
+        F.regexp_count(text_column, F.lit(MENTION)).alias("redactions"),
+    )

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcloak.functions.identifiers import repaired
+from claimcloak.functions.identifiers import ONE_BAD_CHARACTER, TIN_DIGITS, repaired
+from claimcloak.operators.ranking import first_per_key
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.sinks.database import Database
+from claimcloak.sinks.scratch import materialize
 
 QUARANTINE_TABLE = "unrepairable_records"
 
@@ -30,3 +32,27 @@ def repaired_list(
         )
         .where(policy.is_listed())
     )
+
+
+def suggested_corrections(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Suggest the organisation behind each identifier in which one digit is garbled.
+
+    No rule can restore the digit, but the provider tells: of the up to ten organisations that
+    fit, the one wins whose own providers are on most of the garbled value's `records`. Values
+    meet on their provider and a pattern with one place blanked, so each has at most ten matches.
+    """
+    posts = materialize(records.groupBy("tin", "npi").count(), "posts")
+    garbled = posts.where(F.col("tin").rlike(ONE_BAD_CHARACTER))
+    blanked = [F.overlay("tin", F.lit("?"), place + 1) for place in range(TIN_DIGITS)]
+    staff = posts.where(policy.is_organisation()).select(
+        F.col("tin").alias("suggested_tin"), "npi", F.explode(F.array(*blanked)).alias("pattern")
+    )
+    support = (
+        garbled.withColumn("pattern", F.regexp_replace("tin", "[^0-9]", "?"))
+        .join(staff, ["npi", "pattern"])
+        .groupBy("tin", "suggested_tin")
+        .agg(F.sum("count").alias("supporting_records"))
+    )
+    best = first_per_key(support, ["tin"], [F.desc("supporting_records"), "suggested_tin"])
+    totals = garbled.groupBy("tin").agg(F.sum("count").alias("records"))
+    return best.join(totals, "tin").select("tin", "suggested_tin", "records", "supporting_records")

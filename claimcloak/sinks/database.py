@@ -1,6 +1,6 @@
 """One catalog database: list its tables, read them, and replace them without risk."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Self
@@ -49,6 +49,10 @@ class Database:
         """The table's full, quoted name."""
         return f"{self.name}.{quoted(table)}"
 
+    def fresh_folder(self, table: str) -> str:
+        """A path for new files of the table that nothing refers to yet."""
+        return f"{self.location}/{table}.versions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
+
     def table_names(self) -> list[str]:
         """The database's tables and views, without the session's temporary views."""
         listing = self.spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": self.name})
@@ -102,8 +106,7 @@ class Database:
             input_version: The version of the table that the rows come from; see `is_built_from`.
             check: Called with the written rows before the switch. If it raises, nothing changes.
         """
-        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
-        path = f"{self.location}/{table}.versions/{version}"
+        path = self.fresh_folder(table)
         rows.write.parquet(path)
         schema = rows.schema.toNullable()
         if check is not None:
@@ -115,7 +118,7 @@ class Database:
             {
                 "table": self.qualified(table),
                 "path": path,
-                "version": version,
+                "version": path.rpartition("/")[2],
                 "input": input_version or "",
             },
         )
@@ -127,29 +130,26 @@ class Database:
         saved = side_by_side(self.spark, lambda item: self.replace(*item), items)
         return dict(zip(rows_by_table, saved, strict=True))
 
-    def append_new(self, table: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Add the rows whose key the table lacks, so that repeating a load adds nothing."""
-        if not self.has(table):
-            return self.replace(table, rows)
-        saved = self.read(table)
-        fresh = rows.join(saved, list(key), "left_anti").select(*map(quoted, saved.columns))
-        fresh.write.insertInto(self.qualified(table))
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add rows to an existing table, matching columns by name, and return the table."""
+        rows.select(*map(quoted, self.read(table).columns)).write.insertInto(self.qualified(table))
         return self.read(table)
 
     def version(self, table: str) -> str | None:
         """What identifies the table's latest write; None if it is absent or made by other means."""
-        return self._properties(table).get(VERSION_PROPERTY)
+        return self.properties(table).get(VERSION_PROPERTY)
 
     def input_version(self, table: str) -> str | None:
         """The version of the table that this one was built from, if that was recorded."""
-        return self._properties(table).get(INPUT_PROPERTY) or None
+        return self.properties(table).get(INPUT_PROPERTY) or None
 
     def is_built_from(self, table: str, input_table: str) -> bool:
         """Whether a table exists and comes from the current version of its input."""
         current = self.version(input_table)
         return current is not None and self.input_version(table) == current
 
-    def _properties(self, table: str) -> dict[str, str]:
+    def properties(self, table: str) -> dict[str, str]:
+        """What the catalog has noted about the table; nothing if it is absent."""
         if not self.has(table):
             return {}
         listing = self.spark.sql(

@@ -62,17 +62,22 @@ def load_lines(lines: DataFrame, database: Database, layout: Layout = DEFAULT_LA
     """
     parsed = materialize(parse_lines(lines, layout), "parsed-lines")
     rejected = F.col("reject_reason").isNotNull()
-    accepted = database.append_new(
-        ACCEPTED_TABLE, parsed.where(~rejected).drop("reject_reason", "raw_line"), LINE_KEY
-    )
-    quarantined = database.append_new(
-        QUARANTINE_TABLE,
-        parsed.where(rejected).select(*LINE_KEY, "raw_line", "reject_reason"),
-        LINE_KEY,
-    )
+    typed = parsed.where(~rejected).drop("reject_reason", "raw_line")
+    raw = parsed.where(rejected).select(*LINE_KEY, "raw_line", "reject_reason")
+    accepted = _add_new_lines(typed, database, ACCEPTED_TABLE)
+    quarantined = _add_new_lines(raw, database, QUARANTINE_TABLE)
     return accepted.unionByName(quarantined.drop("raw_line"), allowMissingColumns=True)
 
 
+def _add_new_lines(lines: DataFrame, database: Database, table: str) -> DataFrame:
+    """Lines are compared only with saved lines of the same files, which are few or none."""
+    if not database.has(table):
+        return database.replace(table, lines)
+    files = materialize(lines.select("file_name").distinct(), "file-names")
+    loaded = lookup_join(database.read(table).select(*LINE_KEY), files, "file_name", "left_semi")
+    return database.append(table, lines.join(loaded, LINE_KEY, "left_anti"))
+
+
 def _usable_headers(lines: DataFrame, layout: Layout) -> DataFrame:
     """Per file with a sound header: its number of fields and where each wanted column stands."""
     names = F.col("names")

@@ -65,11 +65,23 @@ class StreamJob(ABC):
         """The saved result as of the last finished batch."""
 
     @contextmanager
-    def running(self, streams: Streams, **trigger: Any) -> Iterator[list[StreamingQuery]]:
-        """Run the job's queries for the length of the block; `trigger` is Spark's."""
+    def running(
+        self, streams: Streams, state_partitions: int | None = None, **trigger: Any
+    ) -> Iterator[list[StreamingQuery]]:
+        """Run the job's queries for the length of the block.
+
+        Args:
+            streams: The job's `tables` as streams.
+            state_partitions: How many ways the state is split. The first start fixes this for
+                good; by default it is the session's number of shuffle partitions.
+            trigger: Spark's trigger, such as `processingTime="5 minutes"`.
+        """
+        settings = {name: self.spark.conf.get(name, ours) for name, ours in STATE_SETTINGS.items()}
+        if state_partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         queries = []
         try:
-            with _default_settings(self.spark, STATE_SETTINGS):
+            with _temporarily(self.spark, settings):
                 for name, writer in self.writers(streams).items():
                     writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                     queries.append((writer.trigger(**trigger) if trigger else writer).start())
@@ -101,13 +113,16 @@ def upsert_into(table: KeyedTable, updates: DataFrame) -> DataStreamWriter:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for a while. A query keeps those that it was started with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a while. A query keeps those that it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -12,22 +12,22 @@ from tests.support import records_of, rows_of, select
 
 
 def test_deliveries_count_once_through_repeats_and_a_stop_before_the_counts(
-    spark, tmp_path, monkeypatch
+    spark, database, monkeypatch
 ):
     deliveries = {
         1: records_of(spark, {"early": range(11), "late": [*range(6), None]}),
         2: records_of(spark, {"early": range(5, 15), "late": range(10)}),
         4: records_of(spark, {"late": [10], "000000000": range(30)}),
     }
-    IncrementalList(spark, str(tmp_path)).apply(1, deliveries[1])
+    IncrementalList(database, buckets=3).apply(1, deliveries[1])
 
-    stopped = IncrementalList(spark, str(tmp_path))
+    stopped = IncrementalList(database)
     monkeypatch.setattr(stopped.counts, "upsert", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
         stopped.apply(2, deliveries[2])
 
     for number in (4, 4, 2, 1):
-        restarted = IncrementalList(spark, str(tmp_path))
+        restarted = IncrementalList(database)
         restarted.apply(number, deliveries[number])
         assert rows_of(restarted.id_list()) == [("early", 15, 15, 1), ("late", 11, 11, 4)]
     with pytest.raises(ReleaseError, match="renumber"):

@@ -10,6 +10,7 @@ from claimcloak.operators.frames import literal_frame
 from claimcloak.sinks.database import Database
 from claimcloak.sinks.filesystem import stored_within
 from claimcloak.sinks.keyed_table import KeyedTable
+from claimcloak.sinks.ledger import Ledger
 from claimcloak.sinks.scratch import cached, materialize, scratch_path
 from claimcloak.sinks.versions import VersionedFolder
 from tests.support import failing, plan_of, rows_of
@@ -68,6 +69,19 @@ def test_upserts_equal_a_dictionary_across_merges_and_replays(spark, tmp_path):
     assert plan_of(table.read()).count("FileScan") == 2
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_ledger_keeps_each_row_once_and_is_never_shuffled(spark, database):
+    ledger = Ledger(database, "seen")
+    ledger.add(1, spark.range(50).selectExpr("id % 20 AS value"))
+    ledger.add(10, spark.range(15, 23).toDF("value"))
+    assert ledger.parts() == [1, 10] and database.table_names() == ["seen"]
+    assert rows_of(ledger.read(10)) == [(20,), (21,), (22,)]
+
+    unseen = ledger.unseen(spark.range(100).selectExpr("id % 25 AS value"))
+    assert plan_of(unseen).count("Exchange") == 1 and "Bucketed: true" in plan_of(unseen)
+    assert rows_of(unseen) == [(23,), (24,)]
+
+
 def test_materialized_rows_lie_in_the_shared_folder_without_their_lineage(spark):
     rows = materialize(spark.range(5).groupBy("id").count(), "counts")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -31,6 +31,8 @@ MALFORMED = [
     " 000000004",
     "１２３４５６７８９",
     "0000000001",
+    "00000000X",
+    "0000000\U0001f6001",
     "UNKNOWN",
     "unknown",
     "\U0001f600",
