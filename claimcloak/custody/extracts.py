@@ -40,8 +40,10 @@ def release_per_state(
         .withColumn("state_key", tokenizer.recipient_key(F.col("state_cd")))
         .select("state_cd", token.alias("vtin"), "cnt_bene_id", "cnt_clm_id")
     )
-    # The folder is named by a copy of the state, since folder names can't hold every value.
-    addressed = lists.withColumn("recipient", F.col("state_cd")).orderBy("recipient", "vtin")
+    # The folder is named by a copy of the state, since folder names can't hold every value. The
+    # copy is never null, or the writer would sort anew and lose the order that hides the raw one.
+    recipient = F.coalesce("state_cd", F.lit(""))
+    addressed = lists.withColumn("recipient", recipient).orderBy("recipient", "vtin")
     return _write_partitioned(addressed, "recipient", folder).drop("recipient")
 
 

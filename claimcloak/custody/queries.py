@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimcloak import trial
 from claimcloak.custody import extracts, keys, registry
 from claimcloak.functions.tokens import FULL_MODULUS, Tokenizer
-from claimcloak.plans.tables import TOKEN_LIST_TABLE
-from claimcloak.sinks.scratch import scratch_path
+from claimcloak.sinks.scratch import materialize, scratch_path
 from claimcloak.sources.warehouse import read_records, read_sources, read_table
 
 CANDIDATE_MODULI = (10**3, 10**6, 10**9, 10**12, FULL_MODULUS)
@@ -32,7 +31,7 @@ def recipient_releases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_claim_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every claim row with released tokens in place of its identifiers."""
-    tokens = trial.saved_token_list(spark, data_dir).read(TOKEN_LIST_TABLE)
+    tokens = materialize(trial.token_list(spark, data_dir).select("tin", "vtin"), "tokens")
     folder = scratch_path(spark, "extract")
     return extracts.claim_extract(read_sources(spark, data_dir), tokens, folder)
 

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcloak.functions.periods import days_after_quarter, quarter_start
-from claimcloak.operators.counts import split_ids, sum_counts, tally_ids
+from claimcloak.operators.counts import split_ids
 from claimcloak.operators.sightings import with_previous
 from claimcloak.policy import DEFAULT_POLICY, Policy
 
@@ -19,29 +19,37 @@ def rolling_lists(
 ) -> DataFrame:
     """For each month with claims, the list over that month and those just before it.
 
-    Records aren't copied into every period that holds them. Each sighting of an id counts from
-    the month in which its previous sighting ages out until it ages out itself. Sightings are
-    summed by those two months, and only the sums are spread over the periods.
+    Records aren't copied into every period that holds them. A sighting of an id enters the count
+    when its previous sighting ages out, and leaves when it ages out itself. These entries and
+    exits are summed per identifier and month, and their running total is the distinct count.
     """
     service_day = F.col("clm_thru_dt")
     month = (F.year(service_day) - FIRST_MONTH.year) * 12 + F.month(service_day) - 1
     dated = records.where(service_day.isNotNull()).withColumn("month", month)
 
-    sightings = with_previous(split_ids(dated), ["tin", "bene_id", "clm_id"], "month").withColumns(
+    enters = F.greatest("month", F.col("previous") + months)
+    leaves = F.col("month") + months
+    moves = with_previous(split_ids(dated), ["tin", "bene_id", "clm_id"], "month").select(
+        "*", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("since", "step")
+    )
+    changes = moves.groupBy("tin", "since").agg(
+        F.sum(F.nvl2("bene_id", "step", F.lit(0))).alias("people"),
+        F.sum(F.nvl2("clm_id", "step", F.lit(0))).alias("claims"),
+    )
+    in_order = Window.partitionBy("tin").orderBy("since")
+    standings = changes.withColumns(
         {
-            "first": F.greatest("month", F.col("previous") + months),
-            "last": F.col("month") + months - 1,
+            "cnt_bene_id": F.sum("people").over(in_order),
+            "cnt_clm_id": F.sum("claims").over(in_order),
+            "until": F.lead("since").over(in_order) - 1,
         }
     )
-    spread = tally_ids(sightings, "first", "last").withColumn(
-        "month", F.explode(F.sequence("first", "last"))
-    )
     # The calendar bounds this side: twelve rows for each year.
     months_with_claims = F.broadcast(dated.select("month").distinct())
     end_month = F.add_months(F.lit(FIRST_MONTH), F.col("month")).alias("end_month")
     return (
-        sum_counts(spread, "month")
-        .where(policy.is_listed())
+        standings.where(policy.is_listed())
+        .withColumn("month", F.explode(F.sequence("since", "until")))
         .join(months_with_claims, "month", "left_semi")
         .select("tin", end_month, "cnt_bene_id", "cnt_clm_id")
     )

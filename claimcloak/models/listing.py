@@ -22,7 +22,7 @@ def train_forecast(
     """Learn from a finished year, and save the model as a new version of the folder."""
     undecided = early_features(records, year, policy).where(~policy.is_large("early_people"))
     model = fit_logistic(materialize(undecided, "examples"), FEATURES, "listed")
-    with VersionedFolder(records.sparkSession, model_folder).new_version(kind="model") as path:
+    with VersionedFolder(records.sparkSession, model_folder).new_version() as path:
         model.save(path)
 
 

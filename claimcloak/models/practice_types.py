@@ -15,7 +15,8 @@ from claimcloak.sinks.database import Database
 from claimcloak.sinks.scratch import cached, materialize
 
 TYPES_TABLE = "practice_types"
-PROFILES_PER_PARTITION = 100_000
+PROFILES_PER_PARTITION = 50_000
+MIN_PARTITIONS = 8
 MAX_STARTS = 10
 # Shares on this grid add up without rounding, so the order of tasks can't change the means.
 GRID = 2.0**20
@@ -63,13 +64,13 @@ def _fit_kmeans(profiles: DataFrame, types: int) -> KMeansModel:
     with cached(profiles.groupBy("on_grid").count()) as weighted:
         distinct = weighted.count()
         # The seeded start picks rows by position, so the layout must follow from the data alone.
-        partitions = ceil(distinct / PROFILES_PER_PARTITION)
+        partitions = max(MIN_PARTITIONS, ceil(distinct / PROFILES_PER_PARTITION))
         laid_out = weighted.repartition(partitions, "on_grid").sortWithinPartitions("on_grid")
         kmeans = KMeans(
             k=types, maxIter=50, tol=1e-4, weightCol="count", predictionCol="practice_type"
         )
         for seed in range(MAX_STARTS):
-            model = kmeans.setSeed(seed).fit(_with_features(laid_out))
+            model = kmeans.setSeed(seed).setInitSteps(2 + seed).fit(_with_features(laid_out))
             if sum(size > 0 for size in model.summary.clusterSizes) == min(types, distinct):
                 break
     return model

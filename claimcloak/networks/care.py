@@ -2,12 +2,12 @@
 
 This is affinity clustering (Bateni et al., NeurIPS 2017) on shared patients. First every
 organisation joins its closest partner. Then each network whose suppressed members are still a
-small group together joins its closest network, if possible one whose pool is large enough, until
-none is left that has a neighbour. Closeness is the shared people over the geometric mean of the
-two sizes, so a national laboratory, which shares a few people with everyone, is close to no one.
+small group together joins its closest network, if possible one that adds to its pool, until none
+is left that has a neighbour. Closeness is the shared people over the geometric mean of the two
+sizes, so a national laboratory, which shares a few people with everyone, is close to no one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.operators.components import connected_components
@@ -104,7 +104,8 @@ def _choices_of_unreportable(
         .agg(F.sum("shared_people").alias("shared_people"))
         .join(networks.toDF("partner", "partner_size", "reportable"), "partner")
     )
-    return _closest(options, F.desc_nulls_last("reportable"))
+    # A network without suppressed members has no pool, and joining it would settle nothing.
+    return _closest(options, F.col("reportable").isNull())
 
 
 def _described(members: DataFrame, visits: DataFrame, policy: Policy) -> DataFrame:

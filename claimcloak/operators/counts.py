@@ -66,13 +66,6 @@ def tally_ids(distinct_ids: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def sum_counts(counts: DataFrame, *by: str) -> DataFrame:
-    """Add up counts of people and claims that are known not to overlap."""
-    return counts.groupBy("tin", *by).agg(
-        F.sum("cnt_bene_id").alias("cnt_bene_id"), F.sum("cnt_clm_id").alias("cnt_clm_id")
-    )
-
-
 def surviving_list(summary: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Drop placeholders and small groups, and add the still blank token column."""
     listed = summary.where(policy.is_listed())

@@ -10,16 +10,13 @@ from claimcloak.operators.frames import empty_frame, union_all
 from claimcloak.operators.ranking import first_per_key
 from claimcloak.sinks.versions import Version, VersionedFolder
 
-FULL = "full"
-CHANGES = "changes"
-
 
 class KeyedTable:
     """One current row per key, in a versioned Parquet folder.
 
-    An upsert writes only its own rows, so its cost follows the batch and not the table. Reading
-    picks the newest row of each key. Every `merge_every` batches the table is written out whole,
-    which bounds the number of folders that a reader merges.
+    An upsert writes its own rows and not the table, and reading picks the newest row of each key.
+    Whenever `fan_in` versions of one level have gathered, they are saved as one of the next level.
+    So after n batches a row has been rewritten, and a reader merges, only about log n versions.
 
     Args:
         spark: The session to read with.
@@ -28,7 +25,7 @@ class KeyedTable:
         key: The columns that identify a row. A batch holds at most one row per key.
         newest_by: Columns whose greatest values win, whichever batch brought them. By default,
             and in a tie, the later batch wins.
-        merge_every: The most folders that make up the current table.
+        fan_in: How many versions are merged at a time; at least 2.
     """
 
     def __init__(
@@ -38,18 +35,18 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         newest_by: Sequence[str] = (),
-        merge_every: int = 16,
+        fan_in: int = 8,
     ) -> None:
         self.spark = spark
         self.versions = VersionedFolder(spark, folder)
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
         self.newest_by = list(newest_by)
-        self.merge_every = merge_every
+        self.fan_in = fan_in
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._newest([self._stored(version) for version in self._live_versions()])
+        return self._newest([self._stored(version) for version in self.versions.in_use()])
 
     def last_batch(self) -> int | None:
         """The number of the latest batch that was applied, if any."""
@@ -62,25 +59,17 @@ class KeyedTable:
         Batch numbers rise from one batch to the next, so one that is no higher than the last is
         a replay and changes nothing.
         """
-        live = self._live_versions()
-        if live and batch <= live[0].number:
+        in_use = list(self.versions.in_use())
+        if in_use and batch <= in_use[0].number:
             return False
-        rows = changes.to(self.schema)
-        write_whole = not live or len(live) >= self.merge_every
-        if write_whole:
-            rows = self._newest([rows, *map(self._stored, live)])
-        with self.versions.new_version(batch, FULL if write_whole else CHANGES) as path:
-            rows.write.parquet(path)
+        level = 0
+        while sum(version.level == level for version in in_use) + 1 >= max(self.fan_in, 2):
+            level += 1
+        absorbed = [self._stored(version) for version in in_use if version.level < level]
+        with self.versions.new_version(batch, level) as path:
+            self._newest([changes.to(self.schema), *absorbed]).write.parquet(path)
         return True
 
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in self.versions.newest_first():
-            live.append(version)
-            if version.kind == FULL:
-                break
-        return live
-
     def _stored(self, version: Version) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(version.path)
 

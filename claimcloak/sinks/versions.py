@@ -12,15 +12,15 @@ from claimcloak.errors import ReleaseError
 from claimcloak.sinks import filesystem
 
 COMMIT_MARKER = "_COMMITTED"
-VERSION_NAME = re.compile(r"(?P<number>\d{10})-(?P<kind>[a-z]+)-[0-9a-f]+")
+VERSION_NAME = re.compile(r"(?P<number>\d{10})-(?P<level>\d+)-[0-9a-f]+")
 
 
 @dataclass(frozen=True)
 class Version:
-    """One complete write to a versioned folder."""
+    """One complete write. It stands in for all earlier versions of a lower `level`."""
 
     number: int
-    kind: str
+    level: int
     path: str
 
 
@@ -35,17 +35,21 @@ class VersionedFolder:
         self.spark = spark
         self.root = root
 
-    def newest_first(self) -> Iterator[Version]:
-        """The committed versions, from the latest backwards."""
+    def in_use(self) -> Iterator[Version]:
+        """The committed versions that no later one stands in for, from the latest backwards."""
+        level = 0
         for name in reversed(filesystem.child_names(self.spark, self.root)):
             parts = VERSION_NAME.fullmatch(name)
+            if not parts or int(parts["level"]) < level:
+                continue
             path = f"{self.root}/{name}"
-            if parts and filesystem.exists(self.spark, f"{path}/{COMMIT_MARKER}"):
-                yield Version(int(parts["number"]), parts["kind"], path)
+            if filesystem.exists(self.spark, f"{path}/{COMMIT_MARKER}"):
+                level = int(parts["level"])
+                yield Version(int(parts["number"]), level, path)
 
     def latest(self) -> Version | None:
         """The version that readers should use, if there is one."""
-        return next(self.newest_first(), None)
+        return next(self.in_use(), None)
 
     def current_path(self) -> str:
         """The path of the latest version, which must exist."""
@@ -55,11 +59,11 @@ class VersionedFolder:
         return latest.path
 
     @contextmanager
-    def new_version(self, number: int | None = None, kind: str = "full") -> Iterator[str]:
+    def new_version(self, number: int | None = None, level: int = 0) -> Iterator[str]:
         """Yield a fresh path to write to, and commit it if the block ends without an error."""
         if number is None:
             latest = self.latest()
             number = latest.number + 1 if latest else 1
-        path = f"{self.root}/{number:010d}-{kind}-{uuid4().hex}"
+        path = f"{self.root}/{number:010d}-{level}-{uuid4().hex}"
         yield path
         filesystem.create_marker(self.spark, f"{path}/{COMMIT_MARKER}")

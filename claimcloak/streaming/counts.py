@@ -5,16 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimcloak.functions.periods import days_after_quarter, quarter_start
-from claimcloak.functions.tokens import Tokenizer
 from claimcloak.operators.counts import LIST_SCHEMA, split_ids, tally_ids
 from claimcloak.operators.tokenize import with_tokens
 from claimcloak.policy import DEFAULT_POLICY, Policy
-from claimcloak.sinks.keyed_table import KeyedTable
 from claimcloak.sources.discovery import find_sources
 from claimcloak.sources.records import stack_records
 from claimcloak.sources.warehouse import CLAIM_TABLES
 from claimcloak.streaming.first_arrivals import first_arrivals
-from claimcloak.streaming.job import StreamJob, Streams, upsert_into
+from claimcloak.streaming.job import StreamJob, Streams, TokenizingJob, upsert_into
 
 
 def running_counts(records: DataFrame, *by: str) -> DataFrame:
@@ -27,29 +25,17 @@ def running_counts(records: DataFrame, *by: str) -> DataFrame:
     return tally_ids(first_arrivals(ids), *by)
 
 
-class TokenListStream(StreamJob):
+class TokenListStream(TokenizingJob):
     """Keeps the token list current. An identifier is saved only once it passes the threshold."""
 
     tables = CLAIM_TABLES
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        tokenizer: Tokenizer,
-        policy: Policy = DEFAULT_POLICY,
-    ) -> None:
-        super().__init__(spark, folder, policy)
-        self.tokenizer = tokenizer
-        self.table = KeyedTable(spark, f"{folder}/token_list", LIST_SCHEMA, key=["tin"])
+    schema = LIST_SCHEMA
+    key = ("tin",)
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
         counts = running_counts(stack_records(find_sources(streams)))
         listed = with_tokens(counts.where(self.policy.is_listed()), self.tokenizer)
-        return {"token_list": upsert_into(self.table, listed)}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        return {"token_list": upsert_into(self.saved, listed)}
 
 
 class QuarterlyCountsStream(StreamJob):
@@ -60,6 +46,8 @@ class QuarterlyCountsStream(StreamJob):
     """
 
     tables = ("carrier_lines",)
+    schema = "tin string, service_quarter date, cnt_bene_id bigint, cnt_clm_id bigint"
+    key = ("tin", "service_quarter")
 
     def __init__(
         self,
@@ -70,12 +58,6 @@ class QuarterlyCountsStream(StreamJob):
     ) -> None:
         super().__init__(spark, folder, policy)
         self.grace_days = grace_days
-        self.table = KeyedTable(
-            spark,
-            f"{folder}/quarterly_counts",
-            "tin string, service_quarter date, cnt_bene_id bigint, cnt_clm_id bigint",
-            key=["tin", "service_quarter"],
-        )
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
         lines = streams["carrier_lines"].dropna(subset=["tax_num", "clm_thru_dt"])
@@ -86,9 +68,6 @@ class QuarterlyCountsStream(StreamJob):
         )
         listed = running_counts(records, "service_quarter").where(self.policy.is_listed())
         return {
-            "quarterly_counts": upsert_into(self.table, listed),
+            "quarterly_counts": upsert_into(self.saved, listed),
             "late_lines": self._append(lines.where(is_late), "late_lines"),
         }
-
-    def result(self) -> DataFrame:
-        return self.table.read()

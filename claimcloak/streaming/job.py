@@ -1,19 +1,28 @@
 """What all streaming jobs share: their input, their folder, and how they start and restart."""
 
+import hashlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from claimcloak.errors import TokenKeyError
+from claimcloak.functions.tokens import Tokenizer
 from claimcloak.policy import DEFAULT_POLICY, Policy
+from claimcloak.sinks import filesystem
 from claimcloak.sinks.keyed_table import KeyedTable
 from claimcloak.sources.warehouse import SCHEMAS
 
 Streams = Mapping[str, DataFrame]
 
+# Any well-formed value will do to tell two keys apart by its token.
+PROBE_TIN = "123456789"
+
 # Exact distinct counts remember every id, which outgrows the heap. These settings keep the state
 # on the executors' disks, and are used unless the session has its own.
 STATE_SETTINGS = {
@@ -47,9 +56,15 @@ class StreamJob(ABC):
 
     Attributes:
         tables: The warehouse tables that the job expects as streams.
+        schema: The columns of the saved result, as DDL.
+        key: The columns by which the result is upserted.
+        newest_by: See `KeyedTable`.
     """
 
     tables: tuple[str, ...]
+    schema: str
+    key: Sequence[str]
+    newest_by: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
         self.spark = spark
@@ -60,9 +75,15 @@ class StreamJob(ABC):
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
         """The job's streaming queries, under names that stay the same across restarts."""
 
-    @abstractmethod
+    @cached_property
+    def saved(self) -> KeyedTable:
+        """The table that the job upserts its result into."""
+        folder = f"{self.folder}/result"
+        return KeyedTable(self.spark, folder, self.schema, self.key, self.newest_by)
+
     def result(self) -> DataFrame:
         """The saved result as of the last finished batch."""
+        return self.saved.read()
 
     @contextmanager
     def running(
@@ -101,6 +122,27 @@ class StreamJob(ABC):
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
 
 
+class TokenizingJob(StreamJob):
+    """A job that issues tokens. Its folder is bound to the key that it is first opened with."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        tokenizer: Tokenizer,
+        policy: Policy = DEFAULT_POLICY,
+    ) -> None:
+        super().__init__(spark, folder, policy)
+        self.tokenizer = tokenizer
+        probe = spark.range(1, numPartitions=1).select(tokenizer.token(F.lit(PROBE_TIN)))
+        fingerprint = hashlib.sha256(str(probe.first()[0]).encode()).hexdigest()
+        known = filesystem.child_names(spark, f"{folder}/key_fingerprint")
+        if not known:
+            filesystem.create_marker(spark, f"{folder}/key_fingerprint/{fingerprint}")
+        elif known != [fingerprint]:
+            raise TokenKeyError(f"{folder} holds tokens of another key. Use a new folder.")
+
+
 def upsert_into(table: KeyedTable, updates: DataFrame) -> DataStreamWriter:
     """Save the rows that a stateful query changes in each batch."""
 

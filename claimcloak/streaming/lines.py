@@ -1,20 +1,17 @@
 """Row-level streams: pseudonymise claim lines, and keep the last decision about each."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimcloak.functions.identifiers import failure_reason
-from claimcloak.functions.tokens import Tokenizer
 from claimcloak.history import adjustments
 from claimcloak.operators.tokenize import with_tokens
-from claimcloak.policy import DEFAULT_POLICY, Policy
-from claimcloak.sinks.keyed_table import KeyedTable
 from claimcloak.streaming.first_arrivals import first_arrivals
-from claimcloak.streaming.job import StreamJob, Streams
+from claimcloak.streaming.job import StreamJob, Streams, TokenizingJob
 
 
-class TokenizedLinesStream(StreamJob):
+class TokenizedLinesStream(TokenizingJob):
     """Appends each claim line once to `tokenized_lines`, with a token for its identifier.
 
     Copies are recognised by the token, so not even the state holds a raw identifier. Lines
@@ -22,16 +19,7 @@ class TokenizedLinesStream(StreamJob):
     """
 
     tables = ("carrier_lines",)
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        tokenizer: Tokenizer,
-        policy: Policy = DEFAULT_POLICY,
-    ) -> None:
-        super().__init__(spark, folder, policy)
-        self.tokenizer = tokenizer
+    schema = "clm_id bigint, line_num int, bene_id bigint, vtin string"
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
         arrived = streams["carrier_lines"].withColumnRenamed("tax_num", "tin")
@@ -47,8 +35,7 @@ class TokenizedLinesStream(StreamJob):
         }
 
     def result(self) -> DataFrame:
-        schema = "clm_id bigint, line_num int, bene_id bigint, vtin string"
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/tokenized_lines")
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/tokenized_lines")
 
 
 class AdjustmentStream(StreamJob):
@@ -60,17 +47,12 @@ class AdjustmentStream(StreamJob):
     """
 
     tables = ("claim_adjustments",)
-
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
-        super().__init__(spark, folder, policy)
-        self.table = KeyedTable(
-            spark,
-            f"{folder}/decisions",
-            "clm_id bigint, line_num int, adj_id bigint, deleted boolean, bene_id bigint, "
-            "tax_num string, adj_ts timestamp_ntz",
-            key=adjustments.LINE_KEY,
-            newest_by=adjustments.DECISION_ORDER,
-        )
+    schema = (
+        "clm_id bigint, line_num int, adj_id bigint, deleted boolean, bene_id bigint, "
+        "tax_num string, adj_ts timestamp_ntz"
+    )
+    key = adjustments.LINE_KEY
+    newest_by = adjustments.DECISION_ORDER
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
         feed = streams["claim_adjustments"]
@@ -80,7 +62,7 @@ class AdjustmentStream(StreamJob):
         }
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("adj_ts")
+        return self.saved.read().drop("adj_ts")
 
     def _save(self, feed: DataFrame, batch: int) -> None:
         deleted = F.col("action_cd") == adjustments.DELETE
@@ -91,4 +73,4 @@ class AdjustmentStream(StreamJob):
                 "tax_num": F.when(~deleted, F.col("new_tax_num")),
             }
         )
-        self.table.upsert(decisions, batch)
+        self.saved.upsert(decisions, batch)

@@ -1,13 +1,11 @@
 """Watch the arriving claims: when identifiers become publishable, and how clean they are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimcloak.functions.identifiers import is_well_formed
 from claimcloak.operators.ranking import first_per_key
-from claimcloak.policy import DEFAULT_POLICY, Policy
-from claimcloak.sinks.keyed_table import KeyedTable
 from claimcloak.sources.discovery import find_sources
 from claimcloak.sources.records import identifier_values
 from claimcloak.sources.warehouse import CLAIM_TABLES
@@ -23,16 +21,11 @@ class ThresholdCrossingStream(StreamJob):
     """
 
     tables = ("carrier_lines",)
-
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
-        super().__init__(spark, folder, policy)
-        self.table = KeyedTable(
-            spark,
-            f"{folder}/crossings",
-            "tin string, first_ts timestamp_ntz, crossed_ts timestamp_ntz, "
-            "arrivals array<struct<load_ts: timestamp_ntz, bene_id: bigint>>",
-            key=["tin"],
-        )
+    schema = (
+        "tin string, first_ts timestamp_ntz, crossed_ts timestamp_ntz, "
+        "arrivals array<struct<load_ts: timestamp_ntz, bene_id: bigint>>"
+    )
+    key = ("tin",)
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
         visits = (
@@ -43,7 +36,7 @@ class ThresholdCrossingStream(StreamJob):
         return {"crossings": visits.writeStream.foreachBatch(self._save)}
 
     def result(self) -> DataFrame:
-        return self.table.read().where(F.col("crossed_ts").isNotNull()).drop("arrivals")
+        return self.saved.read().where(F.col("crossed_ts").isNotNull()).drop("arrivals")
 
     def _save(self, visits: DataFrame, batch: int) -> None:
         needed = self.policy.threshold + 1
@@ -53,7 +46,7 @@ class ThresholdCrossingStream(StreamJob):
             .groupBy("tin")
             .agg(F.collect_list(F.struct("load_ts", "bene_id")).alias("arrived"))
         )
-        known = self.table.read().select("tin", F.col("arrivals").alias("known"))
+        known = self.saved.read().select("tin", F.col("arrivals").alias("known"))
         in_order = F.sort_array(F.concat("arrived", F.coalesce("known", F.array())))
         first_of_each = F.filter(
             "in_order",
@@ -67,23 +60,18 @@ class ThresholdCrossingStream(StreamJob):
             .where(~F.col("arrivals").eqNullSafe(F.col("known")))
             .withColumns({"first_ts": F.get(times, 0), "crossed_ts": F.get(times, needed - 1)})
         )
-        self.table.upsert(changes, batch)
+        self.saved.upsert(changes, batch)
 
 
 class WeeklyQualityStream(StreamJob):
     """Counts missing, placeholder, valid and malformed identifiers per column and load week."""
 
     tables = CLAIM_TABLES
-
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY) -> None:
-        super().__init__(spark, folder, policy)
-        self.table = KeyedTable(
-            spark,
-            f"{folder}/weekly_quality",
-            "table_name string, column_name string, week_start date, row_count bigint, "
-            "null_ids bigint, sentinel_ids bigint, valid_ids bigint, malformed_ids bigint",
-            key=["table_name", "column_name", "week_start"],
-        )
+    schema = (
+        "table_name string, column_name string, week_start date, row_count bigint, "
+        "null_ids bigint, sentinel_ids bigint, valid_ids bigint, malformed_ids bigint"
+    )
+    key = ("table_name", "column_name", "week_start")
 
     def writers(self, streams: Streams) -> dict[str, DataStreamWriter]:
         values = identifier_values(find_sources(streams), "table_name", "column_name", "load_ts")
@@ -96,7 +84,4 @@ class WeeklyQualityStream(StreamJob):
             F.count_if(~is_sentinel & is_well_formed(tin)).alias("valid_ids"),
             F.count_if(~is_sentinel & ~is_well_formed(tin)).alias("malformed_ids"),
         )
-        return {"weekly_quality": upsert_into(self.table, figures)}
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+        return {"weekly_quality": upsert_into(self.saved, figures)}

@@ -13,6 +13,7 @@ from claimcloak.operators.frames import literal_frame
 from claimcloak.plans.tables import TOKEN_LIST_TABLE
 from claimcloak.sources.warehouse import CLAIM_TABLES, read_sources
 from tests.support import records_of, rows_of
+from tests.warehouses import WELL_FORMED
 
 TINS = ["000000001", "000000002", "000000003"]
 
@@ -57,7 +58,7 @@ def test_a_refused_rotation_changes_nothing(released, old, new, error):
 def test_each_recipient_folder_holds_its_own_rows_under_its_own_key(spark, tmp_path):
     homes = ["S1"] * 11 + ["S2"] * 12 + ["S3"] * 10 + [None] * 11
     members = literal_frame(spark, enumerate(homes), "bene_id bigint, state_cd string")
-    records = records_of(spark, dict.fromkeys([TINS[0], "000000000", "junk"], range(60)))
+    records = records_of(spark, dict.fromkeys([*WELL_FORMED, "000000000", "junk"], range(60)))
     extracts.release_per_state(records, members, Tokenizer("key"), str(tmp_path))
 
     found = {
@@ -65,8 +66,8 @@ def test_each_recipient_folder_holds_its_own_rows_under_its_own_key(spark, tmp_p
         for path in tmp_path.glob("*/*/*.parquet")
     }
     assert found == {
-        "recipient=S1": [("S1", token(TINS[0], "key/S1"), 11, 11)],
-        "recipient=S2": [("S2", token(TINS[0], "key/S2"), 12, 12)],
+        f"recipient={name}": sorted((name, token(tin, f"key/{name}"), n, n) for tin in WELL_FORMED)
+        for name, n in (("S1", 11), ("S2", 12))
     }
 
 

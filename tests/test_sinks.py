@@ -53,15 +53,16 @@ def test_only_committed_versions_count(spark, tmp_path):
     with pytest.raises(ZeroDivisionError), folder.new_version() as abandoned:
         spark.range(2).write.parquet(abandoned)
         raise ZeroDivisionError
-    assert [version.path for version in folder.newest_first()] == [first]
+    assert [version.path for version in folder.in_use()] == [first]
 
 
 def test_upserts_equal_a_dictionary_across_merges_and_replays(spark, tmp_path):
     schema = "name string, value int"
-    table = KeyedTable(spark, str(tmp_path), schema, key=["name"], merge_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, key=["name"], fan_in=2)
     assert table.read().isEmpty()
     expected = {}
-    for batch, changes in enumerate([{"a": 1, "b": 1}, {"a": None}, {}, {"c": 3, "b": 0}]):
+    batches = [{"a": 1, "b": 1}, {"a": None}, {}, {"c": 3, "b": 0}, {"a": 5}, {"c": 6}]
+    for batch, changes in enumerate(batches):
         assert table.upsert(literal_frame(spark, changes.items(), schema), batch)
         assert not table.upsert(literal_frame(spark, [("a", 99)], schema), batch)
         expected |= changes

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from claimcloak.errors import TokenKeyError
 from claimcloak.functions.portable_token import python_token
 from claimcloak.functions.tokens import FULL_MODULUS, Tokenizer
 from claimcloak.streaming.counts import QuarterlyCountsStream, TokenListStream
@@ -90,6 +91,13 @@ def test_token_list(run):
     assert 0 < len(midway) < len(final) and all(row[2] > 10 for row in midway)
 
 
+def test_a_restart_under_another_key_is_refused(spark, tmp_path):
+    TokenListStream(spark, str(tmp_path), Tokenizer("key"))
+    for other in (Tokenizer("another key"), Tokenizer("key", modulus=1000)):
+        with pytest.raises(TokenKeyError):
+            TokenListStream(spark, str(tmp_path), other)
+
+
 def test_quarterly_counts(run, spark, tmp_path):
     on_time, late = [], 0
     for row in LINES:
