@@ -57,8 +57,7 @@ def rotate_key(database: Database, old: Tokenizer, new: Tokenizer) -> DataFrame:
             raise TokenKeyError(f"The old key doesn't reproduce {foreign} saved tokens.")
         if lost:
             raise TokenKeyError(f"The new key gives no token for {lost} released identifiers.")
-        require_unique_tokens(reissued, "old_vtin")
-        require_unique_tokens(reissued, "vtin")
+        require_unique_tokens(reissued, ["old_vtin", "vtin"])
 
         bridge = reissued.where(F.col("old_vtin").isNotNull()).select(
             "old_vtin", F.col("vtin").alias("new_vtin"), "cnt_bene_id", "cnt_clm_id"

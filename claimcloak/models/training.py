@@ -13,6 +13,10 @@ from claimcloak.operators.frames import union_all
 
 # Tasks finish in any order, which changes the last bits of a sum. Rounding hides that.
 SCORE_DIGITS = 6
+# The penalty on large weights counts as much as a few examples, so it steadies small training sets
+# and fades on large ones. Its floor keeps the fit solvable when features repeat each other.
+PRIOR_EXAMPLES = 3
+MIN_PENALTY = 1e-4
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: str) -> PipelineModel:
@@ -24,8 +28,9 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: str) ->
     total, positive = examples.agg(F.count("*"), F.count_if(outcome)).first()
     if positive in (0, total):
         return constant_model(f"CAST({(positive + 1) / (total + 2)} AS DOUBLE) AS chance")
+    penalty = max(PRIOR_EXAMPLES / total, MIN_PENALTY)
     regression = GeneralizedLinearRegression(
-        family="binomial", regParam=1e-3, tol=1e-3, predictionCol="chance"
+        family="binomial", regParam=penalty, tol=1e-3, predictionCol="chance"
     )
     steps = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression])
     return steps.fit(examples.withColumn("label", F.col(outcome).cast("double")))

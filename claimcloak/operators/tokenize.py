@@ -1,5 +1,7 @@
 """Fill a list's token column, and the views and figures that describe the result."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,9 +63,9 @@ def coverage(token_list: DataFrame) -> DataFrame:
     )
 
 
-def require_unique_tokens(rows: DataFrame, column: str = "vtin") -> None:
+def require_unique_tokens(rows: DataFrame, columns: Sequence[str] = ("vtin",)) -> None:
     """Raise if two rows, each of which stands for one identifier, have the same token."""
-    repeats = rows.agg(F.count(column) - F.count_distinct(column)).first()[0]
+    repeats = max(rows.agg(*[F.count(name) - F.count_distinct(name) for name in columns]).first())
     if repeats:
         raise TokenCollisionError(
             f"{repeats} identifiers repeat the token of another. Use a larger modulus."

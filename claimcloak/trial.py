@@ -6,6 +6,7 @@ under a public key, and whatever the job saves goes to scratch space. A real rel
 same jobs with its own key and databases.
 """
 
+import atexit
 from collections.abc import Iterable
 from uuid import uuid4
 
@@ -30,8 +31,11 @@ REPORTER = Reporter(show_identifiers=True)
 
 
 def empty_database(spark: SparkSession) -> Database:
-    """A new database in scratch space."""
-    return Database.create(spark, f"trial_{uuid4().hex[:12]}", scratch_path(spark, "database"))
+    """A new database in scratch space. A lasting catalog is rid of it when the program ends."""
+    database = Database.create(spark, f"trial_{uuid4().hex}", scratch_path(spark, "database"))
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(_discard, database)
+    return database
 
 
 def claims_database(
@@ -65,3 +69,9 @@ def saved_token_list(spark: SparkSession, data_dir: str) -> Database:
     database = empty_database(spark)
     database.replace(TOKEN_LIST_TABLE, token_list(spark, data_dir))
     return database
+
+
+def _discard(database: Database) -> None:
+    """Its tables are all external, so attached files are not touched."""
+    if SparkSession.getActiveSession() is not None:
+        database.spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": database.name})

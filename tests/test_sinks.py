@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from claimcloak import trial
 from claimcloak.errors import ReleaseError
 from claimcloak.operators.frames import literal_frame
 from claimcloak.sinks.database import Database
@@ -13,6 +14,7 @@ from claimcloak.sinks.keyed_table import KeyedTable
 from claimcloak.sinks.ledger import Ledger
 from claimcloak.sinks.scratch import cached, materialize, scratch_path
 from claimcloak.sinks.versions import VersionedFolder
+from tests import warehouses
 from tests.support import failing, plan_of, rows_of
 
 
@@ -44,6 +46,20 @@ def test_creating_refuses_an_existing_table_and_dropping_an_absent_one_is_fine(s
     assert not database.has("once")
 
 
+def test_trial_databases_are_discarded_but_attached_files_stay(spark, tmp_path, monkeypatch):
+    at_exit = []
+    monkeypatch.setattr(trial.atexit, "register", lambda *call: at_exit.append(call))
+    setting = spark.conf.get
+    pretended = {"spark.sql.catalogImplementation": "hive"}
+    monkeypatch.setattr(spark.conf, "get", lambda *args: pretended.get(args[0]) or setting(*args))
+    database = trial.claims_database(spark, warehouses.write(tmp_path), ["members"])
+
+    ((discard, argument),) = at_exit
+    discard(argument)
+    assert not spark.catalog.databaseExists(database.name)
+    assert (tmp_path / "members.parquet").exists()
+
+
 def test_only_committed_versions_count(spark, tmp_path):
     folder = VersionedFolder(spark, str(tmp_path))
     with pytest.raises(ReleaseError):
