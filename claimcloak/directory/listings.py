@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.functions.tokens import Tokenizer
-from claimcloak.operators.counts import count_people, count_people_and_claims
+from claimcloak.operators.counts import count_people, count_people_and_claims, with_margin
+from claimcloak.operators.joins import lookup_join
 from claimcloak.operators.tokenize import tokenized, with_tokens
 from claimcloak.policy import DEFAULT_POLICY, Policy
+from claimcloak.sinks.scratch import materialize
 from claimcloak.sinks.versions import VersionedFolder
 
 PAIRS_TABLE = "vtin_provider_pairs"
@@ -36,22 +38,20 @@ def main_organisations(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> D
     organisations, and `people_share` is the main one's part of all the provider's people.
     """
     billed = records.where(policy.is_organisation() & F.col("npi").isNotNull())
-    preference = F.struct(-F.col("cnt_bene_id"), -F.col("cnt_clm_id"), "tin")
-    main = (
-        count_people_and_claims(billed, "npi")
-        .groupBy("npi")
+    # The rows without an identifier count the provider's people under all of them together.
+    counts = count_people_and_claims(with_margin(billed, "tin", "clm_id"), "npi")
+    is_pair = F.col("tin").isNotNull()
+    best_first = F.struct(-F.col("cnt_bene_id"), -F.col("cnt_clm_id"), "tin")
+    main_people = F.max(F.when(is_pair, F.col("cnt_bene_id")))
+    return (
+        counts.groupBy("npi")
         .agg(
-            F.min(preference)["tin"].alias("tin"),
-            F.max("cnt_bene_id").alias("cnt_bene_id"),
-            F.count("*").alias("tins"),
+            F.min(F.when(is_pair, best_first))["tin"].alias("tin"),
+            main_people.alias("cnt_bene_id"),
+            F.count("tin").alias("tins"),
+            F.try_divide(main_people, F.max("cnt_bene_id")).alias("people_share"),
         )
-    )
-    reach = billed.groupBy("npi").agg(F.count_distinct("bene_id").alias("all_people"))
-    return (
-        main.where(policy.is_large())
-        .join(reach, "npi")
-        .withColumn("people_share", F.col("cnt_bene_id") / F.col("all_people"))
-        .drop("all_people")
+        .where(policy.is_large())
     )
 
 
@@ -63,17 +63,20 @@ def directory_documents(
     Claims are reduced to publishable pairs before anything is nested, so a document grows with
     the organisation's staff and not with its claims.
     """
-    pairs = count_people(records.where(F.col("npi").isNotNull()), "npi").where(policy.is_listed())
-    entry = F.struct("npi", "prvdr_name", "cnt_bene_id")
-    staff = (
-        pairs.join(providers.select("npi", "prvdr_name"), "npi", "left")
+    # The row without a provider counts all the organisation's people.
+    counts = count_people(with_margin(records, "npi"), "npi").where(policy.is_listed())
+    entry = F.when(F.col("npi").isNotNull(), F.struct("npi", "prvdr_name", "cnt_bene_id"))
+    names = providers.select("npi", "prvdr_name")
+    documents = (
+        lookup_join(materialize(counts, "directory-counts"), names, "npi", "left")
         .groupBy("tin")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    )
-    released = tokenized(with_tokens(count_people(records).where(policy.is_listed()), tokenizer))
-    return released.join(staff, "tin", "left").select(
-        "vtin", "cnt_bene_id", F.coalesce("entries", F.array()).alias("provider_list")
+        .agg(
+            F.max("cnt_bene_id").alias("cnt_bene_id"),
+            F.sort_array(F.collect_list(entry)).alias("provider_list"),
+        )
     )
+    released = tokenized(with_tokens(documents, tokenizer))
+    return released.select("vtin", "cnt_bene_id", "provider_list")
 
 
 def export_documents(documents: DataFrame, folder: str) -> DataFrame:

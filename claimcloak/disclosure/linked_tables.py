@@ -5,19 +5,21 @@ cells shown in others. People aren't summed across identifiers, so no margin lin
 and each identifier's cells can be protected on their own.
 """
 
+from collections.abc import Callable
+
+import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.disclosure import hiding
 from claimcloak.disclosure.cells import in_each_period, quarters_seen, with_home_state
-from claimcloak.operators.counts import panel_sizes
+from claimcloak.operators.counts import panel_sizes, with_margin
 from claimcloak.policy import DEFAULT_POLICY, Policy
 
 # Sent with each task, so that executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(hiding)
 
-PROTECTED_SCHEMA = "tin string, state_cd string, period string, cnt_bene_id bigint, hidden boolean"
 ALL_STATES = "*"
 
 
@@ -36,18 +38,19 @@ def protected_cells(
     # An identifier has at most one cell per state and period. The number of partitions is spelled
     # out because the search costs far more than the few bytes by which Spark would size it.
     partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cells = (
-        by_state.repartition(partitions, "tin")
-        .withColumn("state_cd", F.explode(F.array("state_cd", F.lit(None))))
+    cell = F.struct("cnt_bene_id", "state_cd", "period")
+    tables = (
+        with_margin(by_state.repartition(partitions, "tin"), "state_cd")
         .groupBy("tin", "state_cd", "period")
         .agg(F.sum("cnt_bene_id").alias("cnt_bene_id"))
-        .withColumn("total", F.max("cnt_bene_id").over(Window.partitionBy("tin")))
+        .groupBy("tin")
+        .agg(F.max("cnt_bene_id").alias("total"), F.sort_array(F.collect_list(cell)).alias("cells"))
         .where(policy.is_large("total"))
-        .drop("total")
+        .select("tin", "cells.state_cd", "cells.period", "cells.cnt_bene_id")
     )
-    threshold = policy.threshold
-    protected = cells.groupBy("tin").applyInArrow(
-        lambda table: hiding.with_hidden_flags(table, threshold), PROTECTED_SCHEMA
+    hidden = _hiding_udf(policy.threshold)("state_cd", "period", "cnt_bene_id")
+    protected = tables.withColumn("hidden", hidden).select(
+        "tin", F.inline(F.arrays_zip("state_cd", "period", "cnt_bene_id", "hidden"))
     )
     status = F.when(~policy.is_large(), "primary").when(F.col("hidden"), "secondary")
     return protected.select(
@@ -57,3 +60,14 @@ def protected_cells(
         status.otherwise("shown").alias("status"),
         F.when(~F.col("hidden"), F.col("cnt_bene_id")).alias("cnt_bene_id"),
     )
+
+
+def _hiding_udf(threshold: int) -> Callable[..., Column]:
+    """Each row holds one identifier's cells as arrays, so many identifiers share an Arrow batch."""
+
+    @F.pandas_udf("array<boolean>")
+    def hidden_cells(states: pd.Series, periods: pd.Series, counts: pd.Series) -> pd.Series:
+        tables = zip(states, periods, counts, strict=True)
+        return pd.Series([hiding.hidden_flags(*table, threshold) for table in tables])
+
+    return hidden_cells

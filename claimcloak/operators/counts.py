@@ -59,6 +59,16 @@ def split_ids(records: DataFrame) -> DataFrame:
     )
 
 
+def with_margin(records: DataFrame, *columns: str) -> DataFrame:
+    """Repeat each record with the columns null, so one pass counts both with and without them."""
+    is_detail = F.col("_is_detail")
+    return (
+        records.withColumn("_is_detail", F.explode(F.lit([True, False])))
+        .withColumns({column: F.when(is_detail, F.col(column)) for column in columns})
+        .drop("_is_detail")
+    )
+
+
 def tally_ids(distinct_ids: DataFrame, *by: str) -> DataFrame:
     """Count people and claims from `split_ids` rows that hold each id once per group."""
     return distinct_ids.groupBy("tin", *by).agg(

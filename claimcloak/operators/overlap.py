@@ -98,7 +98,8 @@ def _pairs_by_block(visits: DataFrame, block_size: int) -> DataFrame:
     )
     left = placed.toDF("bene_id", "tin_a", "block_a", "block_b")
     right = placed.toDF("bene_id", "tin_b", "block_b", "block_a")
-    tiles = left.join(right, ["bene_id", "block_a", "block_b"])
+    # Spark would broadcast by the size before the explode, and leave the work in a few tasks.
+    tiles = left.join(right.hint("merge"), ["bene_id", "block_a", "block_b"])
     return tiles.where(F.col("tin_a") < F.col("tin_b")).select(*PAIR)
 
 

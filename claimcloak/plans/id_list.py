@@ -89,7 +89,9 @@ def build_id_list(
 
 def summarize(sources: Sequence[Source]) -> DataFrame:
     """Stack the sources, offer their records as a session view, and count them per identifier."""
-    return count_people_and_claims(offer_as_view(stack_records(sources)))
+    records = stack_records(sources)
+    offer_as_view(records)
+    return count_people_and_claims(records)
 
 
 def save_id_list(output: Database, policy: Policy = DEFAULT_POLICY) -> DataFrame:

@@ -22,8 +22,8 @@ def repaired_list(
     fixed = repaired(F.col("tin"))
     quarantine.replace(QUARANTINE_TABLE, records.where(fixed.isNull()))
     return (
-        records.where(fixed.isNotNull())
-        .withColumns({"spelling": F.col("tin"), "tin": fixed})
+        records.withColumns({"spelling": F.col("tin"), "tin": fixed})
+        .where(F.col("tin").isNotNull())
         .groupBy("tin")
         .agg(
             F.count_distinct("bene_id").alias("cnt_bene_id"),
