@@ -1,5 +1,6 @@
 """Keyed tokens that stand in for tax identifiers."""
 
+import inspect
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
@@ -20,7 +21,7 @@ TOKEN_DIGITS = 19
 TOKEN_BITS = 60
 FULL_MODULUS = 2**TOKEN_BITS
 
-TokenFunction = Callable[[str, Any, Any], str | None]
+TokenFunction = Callable[..., str | None]
 
 # Sent with each task, so that executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(portable_token)
@@ -34,8 +35,8 @@ class Tokenizer:
         key: The secret. Whoever holds it can recompute every token.
         modulus: The number of possible tokens; n identifiers give about n² / (2 × modulus)
             colliding pairs.
-        function: A caller's own algorithm, called as `function(tin, key, modulus)` in place of
-            the built-in one. Key and modulus may then be of any type that it understands.
+        function: A caller's own algorithm in place of the built-in one. It takes the identifier,
+            key and modulus in that order, under any names, and decides what types they have.
     """
 
     key: Any = field(repr=False)
@@ -46,8 +47,7 @@ class Tokenizer:
         if self.key in (None, "", b"") or self.modulus is None:
             raise TokenKeyError("Both a key and a modulus are required.")
         if self.function is not None:
-            if not callable(self.function):
-                raise TokenKeyError("The token function must be callable.")
+            _called_in_order(self.function)
         elif not isinstance(self.key, str | bytes):
             raise TokenKeyError("The key must be text or bytes.")
         elif not isinstance(self.modulus, int) or not 2 <= self.modulus <= FULL_MODULUS:
@@ -56,7 +56,7 @@ class Tokenizer:
     def token(self, tin: Column) -> Column:
         """The token of each identifier, or null where it can't have one."""
         if self.function is not None:
-            return _guarded_udf(self.function, self.key, self.modulus)(tin)
+            return _guarded_udf(_called_in_order(self.function), self.key, self.modulus)(tin)
         return self._built_in(self.key, tin)
 
     def recipient_key(self, recipient: Column) -> Column:
@@ -81,6 +81,26 @@ def token_number(key: str | bytes | Column, tin: Column) -> Column:
     return hex_number(hmac_sha256(key, tin), 1, TOKEN_BITS // 4)
 
 
+def _called_in_order(function: TokenFunction) -> TokenFunction:
+    """Make keyword-only parameters take their values by position too.
+
+    A function that can't take the three values is refused here, since on the executors that
+    mistake would just turn every token into null.
+    """
+    try:
+        signature = inspect.signature(function)
+        keywords = [
+            name
+            for name, parameter in signature.parameters.items()
+            if parameter.kind is parameter.KEYWORD_ONLY and parameter.default is parameter.empty
+        ][:3]
+        split = 3 - len(keywords)
+        signature.bind(*range(split), **dict.fromkeys(keywords))
+    except (TypeError, ValueError) as error:
+        raise TokenKeyError("A token function takes an identifier, a key and a modulus.") from error
+    return lambda *values: function(*values[:split], **dict(zip(keywords, values[split:])))
+
+
 def _guarded_udf(function: TokenFunction, key: Any, modulus: Any) -> Callable[[Column], Column]:
     """Run a function on Arrow batches so that an error costs only its own row.
 

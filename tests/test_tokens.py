@@ -82,9 +82,21 @@ def test_a_supplied_function_fails_only_its_own_rows_and_never_sees_null(spark):
     }
 
 
+def test_a_supplied_function_may_have_keyword_only_parameters_of_any_name(spark):
+    def legacy(number, *, secret, size, prefix="T"):
+        return f"{prefix}-{number}-{secret}-{size}"
+
+    assert tokens_of(spark, Tokenizer("k", 9, legacy), ["1"]) == {"1": "T-1-k-9"}
+
+
+@pytest.mark.parametrize("function", ["text", lambda tin: tin, lambda *, a, b, c, d: a])
+def test_a_function_that_cannot_take_the_three_values_is_refused_at_once(function):
+    with pytest.raises(TokenKeyError):
+        Tokenizer("k", 9, function)
+
+
 @pytest.mark.parametrize(
-    "arguments",
-    [(None,), ("",), (b"",), (5,), ("k", None), ("k", 1), ("k", 2**60 + 1), ("k", 9, "text")],
+    "arguments", [(None,), ("",), (b"",), (5,), ("k", None), ("k", 1), ("k", 2**60 + 1)]
 )
 def test_unusable_keys_are_refused_at_once(arguments):
     with pytest.raises(TokenKeyError):
