@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.operators.counts import count_people
+from claimcloak.operators.joins import lookup_join
 from claimcloak.policy import DEFAULT_POLICY, Policy
+from claimcloak.sinks.scratch import materialize
 
 
 def exposure_through_providers(
@@ -18,7 +20,7 @@ def exposure_through_providers(
     for that, so a stronger token wouldn't help; leaving those providers out would.
     """
     billed = records.where(policy.is_organisation() & F.col("npi").isNotNull())
-    published = count_people(billed, "npi").where(policy.is_large())
+    published = materialize(count_people(billed, "npi").where(policy.is_large()), "pairs")
     single_employer = (
         enrollments.where(policy.is_organisation("ein"))
         .groupBy("npi")
@@ -29,7 +31,7 @@ def exposure_through_providers(
         return F.zeroifnull(F.max(F.when(condition, F.col("count"))))
 
     return (
-        published.join(single_employer, "npi", "left")
+        lookup_join(published, materialize(single_employer, "employers"), "npi", "left")
         .groupBy("tin", "guess")
         .count()
         .groupBy("tin")

@@ -55,9 +55,11 @@ def _ties(panels: Panels, visits: DataFrame) -> DataFrame:
     Most pairs share a single person. Among those an organisation's closest is the smallest one,
     so it is enough to tie each person's organisations to the smallest of them.
     """
-    smallest = first_per_key(visits, ["bene_id"], ["cnt_bene_id", "tin"])
+    smallest = first_per_key(visits, ["bene_id"], ["cnt_bene_id", "tin"]).select(
+        "bene_id", F.col("tin").alias("smallest")
+    )
     through_one = (
-        panels.visits.join(smallest.select("bene_id", F.col("tin").alias("smallest")), "bene_id")
+        lookup_join(panels.visits, materialize(smallest, "smallest"), "bene_id")
         .where(F.col("tin") != F.col("smallest"))
         .select(
             F.least("tin", "smallest").alias("tin_a"),
