@@ -140,7 +140,8 @@ def _stream(options: Namespace) -> None:
         with job.running(streams, processingTime=options.every):
             spark.streams.awaitAnyTermination()
     else:
-        _reporter(options).table("Caught up:", job.catch_up(streams))
+        job.catch_up(streams)
+        _reporter(options).table("Caught up:", job.result())
 
 
 def _query(options: Namespace) -> None:

@@ -111,12 +111,11 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def catch_up(self, streams: Streams) -> DataFrame:
-        """Process everything that has arrived, stop, and return the result."""
-        with self.running(streams, availableNow=True) as queries:
+    def catch_up(self, streams: Streams, state_partitions: int | None = None) -> None:
+        """Start from the checkpoint, process everything that has arrived, and stop."""
+        with self.running(streams, state_partitions, availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
-        return self.result()
 
     def _append(self, rows: DataFrame, name: str) -> DataStreamWriter:
         return rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")

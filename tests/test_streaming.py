@@ -5,7 +5,7 @@ The key and all rows are made up for the tests.
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -52,9 +52,9 @@ def run(spark, tmp_path):
                 pq.write_table(delivery, folder / f"{number}.parquet")
             for commit in tmp_path.glob("job/checkpoints/*/commits/*"):
                 commit.unlink()
-            streams = open_streams(spark, str(tmp_path / "inbox"), job.tables)
-            results.append(rows_of(job.catch_up(streams)))
-        assert not spark.streams.active
+            job.catch_up(open_streams(spark, str(tmp_path / "inbox"), job.tables), 2)
+            results.append(rows_of(job.result()))
+        assert not spark.streams.active and spark.conf.get("spark.sql.shuffle.partitions") == "4"
         assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
         return results
 
@@ -98,6 +98,23 @@ def test_a_restart_under_another_key_is_refused(spark, tmp_path):
             TokenListStream(spark, str(tmp_path), other)
 
 
+def test_a_running_job_picks_up_each_new_file(spark, tmp_path):
+    job = AdjustmentStream(spark, str(tmp_path / "job"))
+    inbox = tmp_path / "claim_adjustments"
+    inbox.mkdir()
+    change = {"clm_id": 1, "line_num": 1, "adj_ts": datetime(2025, 1, 1)}
+    streams = open_streams(spark, str(tmp_path), job.tables)
+    with job.running(streams, processingTime="200 milliseconds") as queries:
+        for adj_id, action, winner in [(5, "U", 5), (7, "D", 7), (6, "U", 7)]:
+            row = {**change, "adj_id": adj_id, "action_cd": action}
+            delivery = pa.Table.from_pylist([row], arrow_schema("claim_adjustments"))
+            pq.write_table(delivery, tmp_path / "upload")
+            (tmp_path / "upload").rename(inbox / f"{adj_id}.parquet")
+            for query in queries:
+                query.processAllAvailable()
+            assert [row.adj_id for row in job.result().collect()] == [winner]
+
+
 def test_quarterly_counts(run, spark, tmp_path):
     on_time, late = [], 0
     for row in LINES:
