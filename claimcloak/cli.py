@@ -1,4 +1,4 @@
-"""The command line. Release commands only preview their work unless `--write` is given."""
+"""Build pseudonymised releases from claims. Without `--write`, the stages only preview."""
 
 import inspect
 import pkgutil
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from claimcloak import trial
 from claimcloak.custody.keys import rotate_key
+from claimcloak.custody.registry import resolve
+from claimcloak.disclosure.audit import audit_submission
 from claimcloak.errors import ReleaseError, TokenKeyError
 from claimcloak.functions.periods import in_year
 from claimcloak.functions.tokens import FULL_MODULUS, Tokenizer
@@ -26,7 +28,8 @@ from claimcloak.query_index import ready_made_queries
 from claimcloak.reporting import Reporter
 from claimcloak.session import job_session
 from claimcloak.sinks.database import Database
-from claimcloak.sources.discovery import DEFAULT_LAYOUT, Layout
+from claimcloak.sources.discovery import DEFAULT_LAYOUT, Layout, find_sources
+from claimcloak.sources.records import stack_records
 from claimcloak.sources.warehouse import stored_tables
 from claimcloak.streaming.counts import QuarterlyCountsStream, TokenListStream
 from claimcloak.streaming.job import open_streams
@@ -127,6 +130,25 @@ def _rotate(options: Namespace) -> None:
     _reporter(options).table("Saved the bridge:", rotate_key(_output(options), old, new))
 
 
+def _resolve(options: Namespace) -> None:
+    """Turn a Parquet file of tokens (`vtin`) back into the released identifiers."""
+    requests = job_session().read.parquet(options.requests)
+    answers = resolve(requests, _output(options).read(TOKEN_LIST_TABLE), _policy(options))
+    answers.write.parquet(options.save_to)
+
+
+def _audit(options: Namespace) -> None:
+    """Check a saved list against the claims; any finding makes the command fail."""
+    sources = find_sources(_claims(options).tables(), _layout(options))
+    if options.year:
+        sources = [source.where(_data_year(options)) for source in sources]
+    submission, reporter = job_session().table(options.submission), _reporter(options)
+    audit = audit_submission(submission, stack_records(sources), _policy(options), reporter)
+    if not audit.passed:
+        reporter.table("Findings:", audit.findings)
+        raise ReleaseError(f"{options.submission} must not be published.")
+
+
 def _stream(options: Namespace) -> None:
     """Run a streaming job on the files that have arrived, once or at an interval."""
     spark, policy = job_session(), _policy(options)
@@ -211,7 +233,6 @@ def _add_input_options(parser: ArgumentParser) -> None:
     parser.add_argument("--person-column", default=DEFAULT_LAYOUT.person_column)
     parser.add_argument("--claim-column", default=DEFAULT_LAYOUT.claim_column)
     parser.add_argument("--ignore-case", action="store_true", help="when matching column names")
-    parser.add_argument("--output-location", help="create the output database here if it is absent")
 
 
 def _add_output_option(parser: ArgumentParser) -> None:
@@ -220,6 +241,7 @@ def _add_output_option(parser: ArgumentParser) -> None:
 
 def _add_write_option(parser: ArgumentParser) -> None:
     parser.add_argument("--write", action="store_true", help="save the tables; default: dry run")
+    parser.add_argument("--output-location", help="create the output database here if it is absent")
 
 
 def _add_key_options(parser: ArgumentParser) -> None:
@@ -254,6 +276,11 @@ def _parser() -> ArgumentParser:
     add("resume", _resume, output, key, policy)
     add("publish", _publish, output, policy).add_argument("--folder", required=True)
     add("rotate", _rotate, output, key).add_argument("--new-key-file", type=Path, required=True)
+    add("audit", _audit, inputs, policy).add_argument("--submission", required=True, help="a table")
+
+    resolving = add("resolve", _resolve, output, policy)
+    resolving.add_argument("--requests", required=True)
+    resolving.add_argument("--save-to", required=True, help="a new folder for the answers")
 
     stream = add("stream", _stream, key, policy)
     stream.add_argument("job", choices=[*KEYED_STREAMS, *PLAIN_STREAMS])

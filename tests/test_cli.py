@@ -38,7 +38,7 @@ def published_under(data_dir, key):
     return sorted(select(data_dir, statement))
 
 
-def test_preview_release_rotate_and_publish(spark, command, key_file, awkward_dir, tmp_path):
+def test_the_life_of_a_release(spark, command, key_file, awkward_dir, tmp_path):
     name, public = f"release_{uuid4().hex}", tmp_path / "public"
     output, key = ("--output", name), ("--key-file", key_file)
     claims = ("--claims-folder", awkward_dir, "--tables", *CLAIM_TABLES)
@@ -55,6 +55,14 @@ def test_preview_release_rotate_and_publish(spark, command, key_file, awkward_di
     own_function = ("--token-function", "claimcloak.functions.portable_token:python_token")
     assert "Saved" in command("tokenize", *output, *key, *own_function, "--write")
 
+    audit = ("audit", *claims, "--submission", f"{name}.puf_vtin_list")
+    assert "Audit passed" in command(*audit)
+    assert "wrong_count" in command(*audit, "--year", 2025, status=1)
+    requests, answers = str(tmp_path / "requests"), str(tmp_path / "answers")
+    read_publication(spark, str(public)).select("vtin").write.parquet(requests)
+    command("resolve", *output, "--requests", requests, "--save-to", answers)
+    assert spark.read.parquet(answers).dropna().count() == len(first)
+
     (tmp_path / "new-key").write_text("other-key")
     command("rotate", *output, *key, "--new-key-file", tmp_path / "new-key")
     command("publish", *output, "--folder", public)
