@@ -119,4 +119,5 @@ def _guarded_udf(function: TokenFunction, key: Any, modulus: Any) -> Callable[[C
     def supplied_token(tins: pd.Series) -> pd.Series:
         return pd.Series([None if pd.isna(tin) else attempt(tin) for tin in tins], dtype=object)
 
-    return supplied_token
+    # Otherwise a filter for tokenised rows would be pushed down and call it for every claim.
+    return supplied_token.asNondeterministic()

@@ -31,7 +31,9 @@ TRAITS = [
 ]
 # Keeps a trait on which all identifiers agree from blowing up a tiny departure.
 MIN_SPREAD = 0.05
+# With this many people and claims, a score counts √½ of its full value.
 PRIOR_EVIDENCE = 10
+# Identifiers that score below this are taken as real organisations to learn the norm from.
 ORDINARY_SCORE = 1.0
 
 

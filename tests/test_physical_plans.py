@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from claimcloak.operators.tokenize import tokenized
 from claimcloak.query_index import ready_made_queries
 from tests.support import plan_of
 
@@ -37,9 +38,10 @@ def test_tokens_are_hashed_in_the_jvm_and_only_after_counting(spark, sample_dir,
     assert "Python" not in plan
 
 
-def test_a_supplied_function_runs_once_on_arrow_batches(spark, sample_dir):
-    plan = plan_of(QUERIES["tokenize_with_supplied_function"](spark, sample_dir))
+def test_a_supplied_function_runs_once_on_arrow_batches_and_only_after_counting(spark, sample_dir):
+    plan = plan_of(tokenized(QUERIES["tokenize_with_supplied_function"](spark, sample_dir)))
     assert plan.count("ArrowEvalPython") == 1 and "BatchEvalPython" not in plan
+    assert plan.index("ArrowEvalPython") < plan.index("HashAggregate")
 
 
 def test_the_top_rows_need_no_global_sort(spark, sample_dir):
