@@ -5,9 +5,11 @@ from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from claimcloak.errors import SourceError
+from claimcloak.functions.names import quoted
 
 
 @dataclass(frozen=True)
@@ -77,10 +79,11 @@ def describe_sources(sources: Sequence[Source]) -> str:
 def _require_text(table: str, rows: DataFrame, id_columns: Sequence[str]) -> None:
     for column in id_columns:
         data_type = rows.schema[column].dataType
-        if not isinstance(data_type, StringType):
+        # A collation is refused too, since it would merge values that differ in case or padding.
+        if data_type != StringType():
             raise SourceError(
-                f"{table}.{column} is {data_type.simpleString()}, not text. "
-                "Declare its conversion with convert_numeric_ids."
+                f"{table}.{column} is {data_type.simpleString()}, not plain text. "
+                "For a number, declare its conversion with convert_numeric_ids."
             )
 
 
@@ -90,7 +93,7 @@ def _with_standard_ids(table: str, rows: DataFrame, layout: Layout) -> DataFrame
         if not found:
             raise SourceError(f"Table {table} has a tax identifier but no column {local}.")
         if found[0] != standard:
-            rows = rows.withColumnRenamed(found[0], standard)
+            rows = rows.withColumn(standard, F.col(quoted(found[0])))
     return rows
 
 

@@ -22,6 +22,25 @@ def test_names_match_exactly_unless_case_is_to_be_ignored(spark):
     assert rows_of(stack_records(sources)) == [("1", 2, 3)]
 
 
+def test_the_layout_wins_over_columns_that_merely_have_the_standard_names(spark):
+    schema = f"{PLAIN}, member bigint, tin string, table_name string"
+    tables = {"t": literal_frame(spark, [("1", 2, 3, 4, "other", "other")], schema)}
+    records = stack_records(find_sources(tables, Layout(person_column="member")), "table_name")
+    assert rows_of(records) == [("1", 4, 3, "t")]
+
+
+def test_views_and_partitioned_varchar_tables_are_sources(spark, database):
+    table, view = database.qualified("lines"), database.qualified("lines_again")
+    spark.sql(
+        f"CREATE TABLE {table} (tax_num varchar(9), bene_id int, clm_id bigint) "
+        "USING parquet PARTITIONED BY (clm_id)"
+    )
+    spark.sql(f"INSERT INTO {table} VALUES ('007', 1, 2)")
+    spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {table}")
+    records = stack_records(find_sources(database.tables()))
+    assert rows_of(database.replace("records", records)) == [("007", 1, 2)] * 2
+
+
 def test_temporary_views_are_not_tables_of_a_database(spark, database):
     literal_frame(spark, [], PLAIN).createOrReplaceTempView("stray_view")
     assert database.tables() == {}
@@ -33,6 +52,7 @@ def test_temporary_views_are_not_tables_of_a_database(spark, database):
         ("tax_num string, clm_id bigint", "odd .* no column bene_id"),
         ("tax_num string, bene_id bigint", "odd .* no column clm_id"),
         ("tax_num bigint, bene_id bigint, clm_id bigint", "odd.tax_num is bigint"),
+        (PLAIN.replace("string", "string collate UTF8_LCASE"), "odd.tax_num .* not plain text"),
         ("tax_num string, bene_id string, clm_id bigint", "bene_id is string in odd but"),
     ],
 )
