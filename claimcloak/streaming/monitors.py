@@ -48,6 +48,7 @@ class ThresholdCrossingStream(StreamJob):
         )
         known = self.saved.read().select("tin", F.col("arrivals").alias("known"))
         in_order = F.sort_array(F.concat("arrived", F.coalesce("known", F.array())))
+        # Positions count from 1 and indexes from 0, so this keeps each person's first arrival.
         first_of_each = F.filter(
             "in_order",
             lambda arrival, index: F.array_position("in_order.bene_id", arrival["bene_id"]) > index,
