@@ -10,6 +10,7 @@ sizes, so a national laboratory, which shares a few people with everyone, is clo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimcloak.functions.tokens import Tokenizer
 from claimcloak.operators.components import connected_components
 from claimcloak.operators.joins import lookup_join
 from claimcloak.operators.overlap import Panels
@@ -43,6 +44,27 @@ def group_into_networks(records: DataFrame, policy: Policy = DEFAULT_POLICY) ->
     return _described(members, visits, policy)
 
 
+def pooled_release(
+    networks: DataFrame, tokenizer: Tokenizer, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """One publishable row per reportable network: its suppressed `organisations` and their people.
+
+    The network's token is made under a key of its own. Under the release's key it would equal
+    the token of the member that the network is named after.
+    """
+    return (
+        networks.where(F.col("reportable") & ~policy.is_large())
+        .groupBy("network_tin", "pooled_people")
+        .agg(F.count("*").alias("organisations"))
+        .withColumn("network_key", tokenizer.recipient_key(F.lit("care networks")))
+        .select(
+            tokenizer.token_under("network_key", F.col("network_tin")).alias("network_vtin"),
+            "organisations",
+            F.col("pooled_people").alias("cnt_bene_id"),
+        )
+    )
+
+
 def _closest(ties: DataFrame, *first_by: Column) -> DataFrame:
     """Each network's closest partner. Its own size is the same for all partners and drops out."""
     closeness = F.col("shared_people") / F.sqrt("partner_size")

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from claimcloak import trial
 from claimcloak.networks import care, ownership, shared_patients, successors
 from claimcloak.sources.warehouse import read_records, read_table
 
@@ -35,3 +36,8 @@ def successor_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def care_networks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each organisation's local care network, under which suppressed ones can be pooled."""
     return care.group_into_networks(read_records(spark, data_dir))
+
+
+def network_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The suppressed organisations, published as pooled counts under a token for each network."""
+    return care.pooled_release(care_networks(spark, data_dir), trial.TOKENIZER)

@@ -1,4 +1,4 @@
-"""Successors, similar panels and care networks. All identifiers are made up for the tests."""
+"""Successors, similar panels and care networks. All keys and identifiers are made up."""
 
 import random
 from collections import Counter, defaultdict
@@ -6,8 +6,10 @@ from datetime import date, timedelta
 
 import pytest
 
+from claimcloak.functions.portable_token import python_token
+from claimcloak.functions.tokens import FULL_MODULUS, Tokenizer
 from claimcloak.networks import queries
-from claimcloak.networks.care import group_into_networks
+from claimcloak.networks.care import group_into_networks, pooled_release
 from claimcloak.networks.shared_patients import similar_panels
 from claimcloak.networks.successors import find_successors
 from claimcloak.operators.frames import literal_frame
@@ -72,9 +74,14 @@ def test_neither_a_national_laboratory_nor_a_traveller_merges_towns(spark):
 
 
 @pytest.fixture(scope="module")
-def networks(spark, sample_dir):
+def network_rows(spark, sample_dir):
+    return queries.care_networks(spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def networks(network_rows):
     members = defaultdict(list)
-    for row in queries.care_networks(spark, sample_dir).collect():
+    for row in network_rows.collect():
         members[row.network_tin].append(row)
     return members
 
@@ -109,3 +116,15 @@ def test_networks_are_local_although_they_never_saw_an_address(networks, sample_
     )
     assert at_home / total > 0.65
     assert max(map(len, networks.values())) < total / 10
+
+
+def test_the_pooled_release_covers_nearly_all_suppressed_organisations(network_rows, networks):
+    suppressed = {tin: sum(row.cnt_bene_id <= 10 for row in networks[tin]) for tin in networks}
+    expected = [
+        (python_token(tin, "key/care networks", FULL_MODULUS), suppressed[tin], first.pooled_people)
+        for tin, (first, *_) in networks.items()
+        if first.pooled_people > 10
+    ]
+    published = rows_of(pooled_release(network_rows, Tokenizer("key")))
+    assert published == sorted(expected)
+    assert sum(row[1] for row in published) > 0.95 * sum(suppressed.values())
