@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.functions.identifiers import is_well_formed
-from claimcloak.operators.counts import panel_sizes, split_ids
+from claimcloak.operators.counts import count_people, split_ids
 from claimcloak.operators.joins import lookup_join
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.sinks.scratch import materialize
@@ -55,10 +55,9 @@ def coverage_by_threshold(
     finds this size answers every threshold.
     """
     usable = records.select("tin", "bene_id", "clm_id").where(~policy.is_sentinel())
-    ids = materialize(split_ids(usable).distinct(), "ids")
-    sizes = materialize(panel_sizes(ids), "sizes")
+    sizes = materialize(count_people(usable), "sizes")
     largest = (
-        lookup_join(ids, sizes, "tin")
+        split_ids(lookup_join(usable, sizes, "tin"))
         .groupBy("bene_id", "clm_id")
         .agg(F.max("cnt_bene_id").alias("cnt_bene_id"))
     )

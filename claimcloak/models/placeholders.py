@@ -13,7 +13,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimcloak.operators.counts import count_people_and_claims, patient_panels
+from claimcloak.operators.counts import panel_sizes, patient_panels
 from claimcloak.operators.frames import union_all
 from claimcloak.operators.joins import lookup_join
 from claimcloak.operators.ranking import with_rank
@@ -80,14 +80,17 @@ def billing_traits(
         )
     )
     staff = lookup_join(posts, providers, "npi")
+    panels = materialize(patient_panels(records), "panels")
+    claims = records.groupBy("tin").agg(F.count_distinct("clm_id").alias("cnt_clm_id"))
     scatters = _scatters(
-        patient_scatter=patient_panels(records).join(members, "bene_id").select("tin", "state_cd"),
+        patient_scatter=lookup_join(panels, members, "bene_id").select("tin", "state_cd"),
         provider_scatter=staff.select("tin", "state_cd"),
         specialty_scatter=staff.select("tin", "specialty"),
     )
     return (
-        count_people_and_claims(records)
+        panel_sizes(panels)
         .where(policy.is_large())
+        .join(claims, "tin")
         .join(staffing, "tin", "left")
         .join(scatters, "tin", "left")
         .withColumn("providers_per_claim", _per_claim("providers"))

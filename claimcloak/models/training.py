@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from claimcloak.concurrency import side_by_side
 from claimcloak.operators.frames import union_all
+from claimcloak.sinks.scratch import cached
 
 # Tasks finish in any order, which changes the last bits of a sum. Rounding hides that.
 SCORE_DIGITS = 6
@@ -32,8 +33,10 @@ def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: str) ->
     regression = GeneralizedLinearRegression(
         family="binomial", regParam=penalty, tol=1e-3, predictionCol="chance"
     )
-    steps = Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), regression])
-    return steps.fit(examples.withColumn("label", F.col(outcome).cast("double")))
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
+    label = F.col(outcome).cast("double").alias("label")
+    with cached(assembler.transform(examples).select("features", label)) as training_rows:
+        return PipelineModel([assembler, regression.fit(training_rows)])
 
 
 def constant_model(expression: str) -> PipelineModel:
