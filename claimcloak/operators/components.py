@@ -6,6 +6,7 @@ constant share of the nodes whatever the shape of the graph (Bögeholz, Brand an
 logarithm of the largest component, not with its diameter, and the edges only ever get fewer.
 """
 
+from functools import partial
 from itertools import count
 
 from pyspark import cloudpickle
@@ -13,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.operators import stars
-from claimcloak.operators.frames import empty_frame
 from claimcloak.operators.joins import lookup_join
 from claimcloak.sinks.scratch import materialize
 
@@ -21,39 +21,46 @@ from claimcloak.sinks.scratch import materialize
 cloudpickle.register_pickle_by_value(stars)
 
 
-def connected_components(links: DataFrame, one_end: str, other_end: str) -> DataFrame:
+def connected_components(
+    links: DataFrame, one_end: str, other_end: str, *, task_edges: int = 1_000_000
+) -> DataFrame:
     """Give each linked `node` its `component`, named after an arbitrary one of its nodes.
 
     Direction and repeats don't matter. Links with a null end or from a node to itself are
-    ignored. The result is materialized.
+    ignored. A task holds about `task_edges` edges at a time. The result is materialized.
     """
     edges = links.select(F.col(one_end).alias("a"), F.col(other_end).alias("b"))
     merges = []
     for seed in count():
-        edges = materialize(_shortened(edges, seed), "edges")
-        if edges.isEmpty():
+        edges = materialize(_ranked(edges, seed), "edges")
+        if edges.count() <= task_edges:
             break
+        edges = materialize(_flattened(edges, task_edges), "stars")
         merges.append(materialize(_lowest_neighbours(edges), "merges"))
         edges = _renamed(_renamed(edges.select("a", "b"), "a", merges[-1]), "b", merges[-1])
 
-    if not merges:
-        schema = edges.select(F.col("a").alias("node"), F.col("b").alias("component")).schema
-        return materialize(empty_frame(links.sparkSession, schema), "components")
-    components = merges.pop()
+    # So few edges are left that one task turns each component into a single star.
+    last_stars = _flattened(edges.coalesce(1), task_edges)
+    components = materialize(_lowest_neighbours(last_stars), "components")
     while merges:
         components = materialize(_renamed(merges.pop(), "component", components), "components")
     return components
 
 
-def _shortened(edges: DataFrame, seed: int) -> DataFrame:
-    """Draw the priorities, and let each task flatten the paths that lie within its own edges."""
-    ranked = (
+def _ranked(edges: DataFrame, seed: int) -> DataFrame:
+    """Each edge once, with newly drawn priorities for its ends."""
+    return (
         edges.where(F.col("a") != F.col("b"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
         .withColumns({f"{end}_priority": F.xxhash64(F.lit(seed), end) for end in "ab"})
     )
-    return ranked.mapInArrow(stars.as_stars, ranked.schema.toNullable())
+
+
+def _flattened(edges: DataFrame, task_edges: int) -> DataFrame:
+    """Let each task flatten the paths that lie within its own edges."""
+    flatten = partial(stars.as_stars, edges_at_once=task_edges)
+    return edges.mapInArrow(flatten, edges.schema.toNullable())
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

@@ -1,22 +1,17 @@
 """The step of `connected_components` that runs inside a task."""
 
 from collections.abc import Iterator
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 
-# Bounds a task's memory: with Spark's default batch size, a million edges at a time.
-BATCHES_AT_ONCE = 100
 
-
-def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def as_stars(batches: Iterator[pa.RecordBatch], edges_at_once: int) -> Iterator[pa.RecordBatch]:
     """Replace edges by fewer that connect the same nodes directly to their lowest priority.
 
     Batches have the columns `a`, `b`, `a_priority` and `b_priority`, coming in and going out.
     """
-    for group in batched(batches, BATCHES_AT_ONCE):
-        edges = pa.Table.from_batches(group)
+    for edges in _gathered(batches, edges_at_once):
         ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
         codes = ends.indices.to_numpy()
         priority = np.empty(len(ends.dictionary), np.int64)
@@ -37,6 +32,19 @@ def as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Tables of whole batches, each closed as soon as it has so many rows."""
+    group, held = [], 0
+    for batch in batches:
+        group.append(batch)
+        held += len(batch)
+        if held >= rows:
+            yield pa.Table.from_batches(group)
+            group, held = [], 0
+    if group:
+        yield pa.Table.from_batches(group)
+
+
 def _lowest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest number that each is connected to."""
     root = np.arange(nodes)
