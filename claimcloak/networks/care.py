@@ -5,43 +5,58 @@ organisation joins its closest partner. Then each network whose suppressed membe
 small group together joins its closest network, if possible one that adds to its pool, until none
 is left that has a neighbour. Closeness is the shared people over the geometric mean of the two
 sizes, so a national laboratory, which shares a few people with everyone, is close to no one.
+
+Sizes and shared people are distinct counts, taken anew from each network's people at every step.
+Of equally close partners, the one with the smallest identifier wins.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.functions.tokens import Tokenizer
+from claimcloak.operators.cohorts import Cohorts, members_in_common
 from claimcloak.operators.components import connected_components
 from claimcloak.operators.joins import lookup_join
-from claimcloak.operators.overlap import Panels
+from claimcloak.operators.overlap import MAX_SPREAD, Panels, tiled_join
 from claimcloak.operators.ranking import first_per_key
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.sinks.scratch import materialize
 
 
-def group_into_networks(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def group_into_networks(
+    records: DataFrame, policy: Policy = DEFAULT_POLICY, max_spread: int = MAX_SPREAD
+) -> DataFrame:
     """Give every organisation that has a known patient its network.
 
+    People in more than `max_spread` networks are compared as `Cohorts`. That steers the plan only.
+
     Returns:
         Per `tin`: its `cnt_bene_id`; `network_tin`, the network's smallest identifier;
         `network_size` and `network_people`; `pooled_people`, the distinct people of the network's
         suppressed members; and `reportable`, whether that pooled count may be published.
     """
     panels = Panels.of(records.where(policy.is_organisation()))
-    visits = lookup_join(panels.visits, panels.sizes, "tin")
-    suppressed_visits = materialize(visits.where(~policy.is_large()), "suppressed-visits")
-    ties = materialize(_ties(panels, visits), "ties")
-
     members = panels.sizes.withColumn("network", F.col("tin"))
-    choices = _closest(ties.withColumnRenamed("tin", "network"))
-    while not (merged := connected_components(choices, "network", "partner")).isEmpty():
-        moved = lookup_join(members, merged.toDF("network", "merged"), "network", "left")
-        members = materialize(
-            moved.select("tin", "cnt_bene_id", F.coalesce("merged", "network").alias("network")),
-            "network-members",
-        )
-        choices = _choices_of_unreportable(members, ties, suppressed_visits, policy)
-    return _described(members, visits, policy)
+    people = lookup_join(panels.visits, members, "tin").select(
+        "network", "bene_id", (~policy.is_large()).alias("pooled")
+    )
+    networks = _described(members, people)
+    seeks, adds_nothing = F.lit(True), F.lit(False)
+    while not networks.where(seeks).isEmpty():
+        rated = networks.withColumns({"seeks": seeks, "adds_nothing": adds_nothing})
+        choices = _closest_partners(people.drop("pooled"), rated, max_spread)
+        merged = connected_components(choices, "network", "partner")
+        if merged.isEmpty():
+            break
+        members = materialize(_moved(members, merged), "network-members")
+        people = _moved(people, merged).groupBy("network", "bene_id")
+        people = materialize(people.agg(F.bool_or("pooled").alias("pooled")), "network-people")
+        networks = _described(members, people)
+        # A network without suppressed members has no pool, and joining it would settle nothing.
+        adds_nothing = F.col("pooled_people") == 0
+        seeks = ~adds_nothing & ~policy.is_large("pooled_people")
+    described = lookup_join(members, networks, "network").drop("network")
+    return described.withColumn("reportable", policy.is_large("pooled_people"))
 
 
 def pooled_release(
@@ -65,84 +80,54 @@ def pooled_release(
     )
 
 
-def _closest(ties: DataFrame, *first_by: Column) -> DataFrame:
-    """Each network's closest partner. Its own size is the same for all partners and drops out."""
-    closeness = F.col("shared_people") / F.sqrt("partner_size")
-    return first_per_key(ties, ["network"], [*first_by, F.desc(closeness), "partner"])
-
+def _closest_partners(people: DataFrame, networks: DataFrame, max_spread: int) -> DataFrame:
+    """The closest `partner` of each `network` that seeks one and shares a person with another."""
+    cohorts = Cohorts.of(people, "network", "bene_id", max_spread)
+    if cohorts.masks:
+        networks = materialize(cohorts.attach(networks), "network-cohorts")
+    else:
+        networks = networks.withColumn("cohort", F.lit(0))
+    seekers = networks.where("seeks").select("network", "cohort")
+    partners = networks.withColumnsRenamed({"network": "partner", "cohort": "partner_cohort"})
+    masked = members_in_common("cohort", "partner_cohort")
 
-def _ties(panels: Panels, visits: DataFrame) -> DataFrame:
-    """Each `tin` with a `partner`, their `shared_people` and the `partner_size`, both ways.
-
-    Most pairs share a single person. Among those an organisation's closest is the smallest one,
-    so it is enough to tie each person's organisations to the smallest of them.
-    """
-    smallest = first_per_key(visits, ["bene_id"], ["cnt_bene_id", "tin"]).select(
-        "bene_id", F.col("tin").alias("smallest")
-    )
-    through_one = (
-        lookup_join(panels.visits, materialize(smallest, "smallest"), "bene_id")
-        .where(F.col("tin") != F.col("smallest"))
-        .select(
-            F.least("tin", "smallest").alias("tin_a"),
-            F.greatest("tin", "smallest").alias("tin_b"),
-            F.lit(1).alias("shared_people"),
-        )
-    )
-    pairs = (
-        panels.overlapping_pairs(min_shared=2)
-        .select(*through_one.columns)
-        .unionByName(through_one)
-        .groupBy("tin_a", "tin_b")
-        .agg(F.max("shared_people").alias("shared_people"))
-    )
-    both_ways = F.stack(F.lit(2), "tin_a", "tin_b", "tin_b", "tin_a").alias("tin", "partner")
-    return (
-        pairs.select(both_ways, "shared_people")
-        .join(panels.sizes.toDF("partner", "partner_size"), "partner")
-        .select("tin", "partner", "shared_people", "partner_size")
+    seeking = lookup_join(cohorts.remaining, seekers, "network")
+    sought = cohorts.remaining.withColumnRenamed("network", "partner")
+    options = (
+        tiled_join(seeking, sought, ["bene_id"], max_spread)
+        .groupBy("network", "cohort", "partner")
+        .count()
+        .join(partners, "partner")
+        .withColumn("shared_people", F.col("count") + masked)
+        .drop("count")
     )
+    if cohorts.masks:
+        # Two of each cohort compete, since a network can't be its own partner.
+        smallest_first = ["adds_nothing", "network_people", "network_tin"]
+        delegates = first_per_key(partners, ["partner_cohort"], smallest_first, 2)
+        offers = cohorts.with_overlapping(delegates, "partner_cohort", "cohort")
+        offers = _closest(offers.withColumn("shared_people", masked), "cohort", 2)
+        options = options.unionByName(seekers.join(F.broadcast(offers), "cohort"))
+    return _closest(options.where(F.col("network") != F.col("partner")), "network")
 
 
-def _choices_of_unreportable(
-    members: DataFrame, ties: DataFrame, suppressed_visits: DataFrame, policy: Policy
-) -> DataFrame:
-    """The network that each network with too small a pool should join, by their summed ties."""
-    network_of = members.select("tin", "network")
-    pools = (
-        lookup_join(suppressed_visits, network_of, "tin")
-        .groupBy("network")
-        .agg(F.count_distinct("bene_id").alias("pooled_people"))
-        .select("network", policy.is_large("pooled_people").alias("reportable"))
-    )
-    sizes = members.groupBy("network").agg(F.sum("cnt_bene_id").alias("size"))
-    networks = materialize(sizes.join(pools, "network", "left"), "network-pools")
+def _closest(options: DataFrame, key: str, count: int = 1) -> DataFrame:
+    """A network's own size is the same for all its options and drops out; squares tie exactly."""
+    closeness = F.pow("shared_people", 2) / F.col("network_people")
+    return first_per_key(options, [key], ["adds_nothing", F.desc(closeness), "network_tin"], count)
 
-    too_small = networks.where(~F.col("reportable"))
-    unsettled = lookup_join(network_of, too_small, "network", "left_semi")
-    options = (
-        ties.join(unsettled, "tin")
-        .join(network_of.toDF("partner", "partner_network"), "partner")
-        .where(F.col("network") != F.col("partner_network"))
-        .groupBy("network", F.col("partner_network").alias("partner"))
-        .agg(F.sum("shared_people").alias("shared_people"))
-        .join(networks.toDF("partner", "partner_size", "reportable"), "partner")
-    )
-    # A network without suppressed members has no pool, and joining it would settle nothing.
-    return _closest(options, F.col("reportable").isNull())
 
+def _moved(rows: DataFrame, merged: DataFrame) -> DataFrame:
+    """Rename each row's `network` to the one that it has become part of."""
+    joined = lookup_join(rows, merged.toDF("network", "merged"), "network", "left")
+    return joined.withColumn("network", F.coalesce("merged", "network")).select(*rows.columns)
 
-def _described(members: DataFrame, visits: DataFrame, policy: Policy) -> DataFrame:
-    people = (
-        lookup_join(visits, members.select("tin", "network"), "tin")
-        .groupBy("network", "bene_id")
-        .agg(F.bool_or(~policy.is_large()).alias("pooled"))
-        .groupBy("network")
-        .agg(F.count("*").alias("network_people"), F.count_if("pooled").alias("pooled_people"))
-    )
+
+def _described(members: DataFrame, people: DataFrame) -> DataFrame:
     names = members.groupBy("network").agg(
         F.min("tin").alias("network_tin"), F.count("*").alias("network_size")
     )
-    networks = materialize(names.join(people, "network"), "networks")
-    described = lookup_join(members, networks, "network").drop("network")
-    return described.withColumn("reportable", policy.is_large("pooled_people"))
+    sizes = people.groupBy("network").agg(
+        F.count("*").alias("network_people"), F.count_if("pooled").alias("pooled_people")
+    )
+    return materialize(names.join(sizes, "network"), "networks")

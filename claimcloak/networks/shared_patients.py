@@ -5,7 +5,7 @@ from math import floor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimcloak.operators.overlap import Panels
+from claimcloak.operators.overlap import MAX_SPREAD, Panels
 from claimcloak.policy import DEFAULT_POLICY, Policy
 
 
@@ -16,12 +16,15 @@ def sharing_pairs(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 
 
 def similar_panels(
-    records: DataFrame, min_similarity: float = 0.5, policy: Policy = DEFAULT_POLICY
+    records: DataFrame,
+    min_similarity: float = 0.5,
+    policy: Policy = DEFAULT_POLICY,
+    max_spread: int = MAX_SPREAD,
 ) -> DataFrame:
     """Every pair of listed identifiers with a high Jaccard similarity of their people.
 
-    Such a pair may be one organisation published twice. The search is exact: listed panels have
-    a minimum size, so the similarity implies a minimum overlap to search for.
+    Such a pair may be one organisation published twice. The search is exact: the overlap of such
+    a pair is at least that share of each panel, which also limits how far their sizes can differ.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("The similarity must be above 0 and at most 1.")
@@ -31,8 +34,8 @@ def similar_panels(
     similarity = shared / (F.col("people_a") + F.col("people_b") - shared)
     return (
         Panels.of(records.where(~policy.is_sentinel()))
-        .overlapping_pairs(min_shared)
-        .where(policy.is_large("people_a") & policy.is_large("people_b"))
+        .where(policy.is_large())
+        .overlapping_pairs(min_shared, max_spread, min_share=min_similarity)
         .select("tin_a", "tin_b", similarity.alias("similarity"))
         .where(F.col("similarity") >= min_similarity)
     )

@@ -1,83 +1,106 @@
 """Find organisations that went on under a new identifier, by the staff who moved with them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.directory.affiliations import dated_billing
+from claimcloak.operators.cohorts import Cohorts, members_in_common
 from claimcloak.operators.joins import lookup_join
+from claimcloak.operators.overlap import MAX_SPREAD, tiled_join
 from claimcloak.operators.ranking import first_per_key
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.sinks.scratch import materialize
 
 RESULT_COLUMNS = ["old_tin", "new_tin", "gap_days", "shared_providers", "old_providers"]
+AS_OLD = {"tin": "old_tin", "staff": "old_providers", "cohort": "old_cohort"}
+AS_NEW = {"tin": "new_tin", "cohort": "new_cohort"}
 
 
 def find_successors(
-    records: DataFrame, max_gap_days: int = 90, policy: Policy = DEFAULT_POLICY
+    records: DataFrame,
+    max_gap_days: int = 90,
+    policy: Policy = DEFAULT_POLICY,
+    max_spread: int = MAX_SPREAD,
 ) -> DataFrame:
     """For each identifier, the one that starts soon after it ends with half or more of its staff.
 
     Of several, the one with most providers in common wins, then the earliest, then the smallest.
 
-    A provider number that is billed almost everywhere would pair every ending identifier with
-    every starting one. So an identifier's most widespread provider is left out of the search and
-    only looked up for the pairs found. Where that provider alone is half the staff, the best
-    match through it is simply the first to start, which needs no pairs either.
+    Providers who are billed almost everywhere would pair every ending identifier with every
+    starting one, so they are compared as `Cohorts`. Through them alone, only the smallest
+    identifier of a cohort and starting day can win. `max_spread` steers the plan only.
     """
-    roster = _roster(dated_billing(records, policy))
-    old = roster.withColumnsRenamed({"tin": "old_tin", "staff": "old_providers"}).drop("starts")
-    new = roster.select(F.col("tin").alias("new_tin"), "npi", "starts")
-    is_widest = F.col("npi") == F.col("widest")
-
-    has_widest = new.select("new_tin", F.col("npi").alias("widest"), F.lit(1).alias("extra"))
-    through_others = (
-        _starting_soon_after(old.where(~is_widest), new, max_gap_days)
-        .groupBy("old_tin", "new_tin", "gap_days", "old_providers", "widest")
-        .count()
-        .join(has_widest, ["new_tin", "widest"], "left")
-        .withColumn("shared_providers", F.col("count") + F.zeroifnull("extra"))
+    day = F.unix_date("clm_thru_dt")
+    posts = (
+        dated_billing(records, policy)
+        .groupBy("tin", "npi")
+        .agg(F.min(day).alias("first"), F.max(day).alias("last"))
     )
-    first_of_day = new.groupBy("npi", "starts").agg(F.min("new_tin").alias("new_tin"))
-    through_widest = _starting_soon_after(
-        old.where(is_widest & (F.col("old_providers") <= 2)), first_of_day, max_gap_days
-    ).withColumn("shared_providers", F.lit(1))
-
-    candidates = (
-        through_others.select(*RESULT_COLUMNS)
-        .unionByName(through_widest.select(*RESULT_COLUMNS))
-        .where(2 * F.col("shared_providers") >= F.col("old_providers"))
+    posts = materialize(posts, "posts")
+    cohorts = Cohorts.of(posts.select("tin", "npi"), "tin", "npi", max_spread)
+    lives = posts.groupBy("tin").agg(
+        F.min("first").alias("starts"), F.max("last").alias("ends"), F.count("*").alias("staff")
     )
-    best_first = [F.desc("shared_providers"), "gap_days", "new_tin"]
-    return first_per_key(candidates, ["old_tin"], best_first)
+    lives = materialize(cohorts.attach(lives), "lives")
 
+    roster = lookup_join(cohorts.remaining, lives, "tin")
+    candidates = _through_providers(roster, max_gap_days, max_spread)
+    if cohorts.masks:
+        candidates = candidates.union(_through_cohorts(lives, cohorts, max_gap_days))
+    return _best(candidates.where(_is_half_the_staff("shared_providers")), "old_tin")
 
-def _roster(billing: DataFrame) -> DataFrame:
-    """One row per identifier and provider, with the identifier's life, staff size and `widest`."""
-    day = F.unix_date("clm_thru_dt")
-    posts = materialize(
-        billing.groupBy("tin", "npi").agg(F.min(day).alias("first"), F.max(day).alias("last")),
-        "posts",
+
+def _through_providers(roster: DataFrame, max_gap_days: int, max_spread: int) -> DataFrame:
+    """The pairs that share an unmasked provider, with all that they share."""
+    old = _ending(roster.withColumnsRenamed(AS_OLD).drop("starts"), max_gap_days)
+    new = _starting(roster.withColumnsRenamed(AS_NEW).drop("ends", "staff"), max_gap_days)
+    masked = members_in_common("old_cohort", "new_cohort")
+    return (
+        _in_time(tiled_join(old, new, ["npi", "slot"], max_spread), max_gap_days)
+        .groupBy("old_tin", "new_tin", "gap_days", "old_providers")
+        .agg((F.count("*") + F.max(masked)).alias("shared_providers"))
+        .select(*RESULT_COLUMNS)
     )
-    spreads = materialize(posts.groupBy("npi").agg(F.count("*").alias("spread")), "spreads")
-    lives = (
-        lookup_join(posts, spreads, "npi")
-        .groupBy("tin")
-        .agg(
-            F.min("first").alias("starts"),
-            F.max("last").alias("ends"),
-            F.count("*").alias("staff"),
-            F.max(F.struct("spread", "npi"))["npi"].alias("widest"),
-        )
+
+
+def _through_cohorts(lives: DataFrame, cohorts: Cohorts, max_gap_days: int) -> DataFrame:
+    """Each identifier's best match by masked providers alone, found once per cohort and day."""
+    old = (
+        lives.withColumnsRenamed(AS_OLD)
+        .withColumn("masked", F.bit_count("old_cohort"))
+        .where(_is_half_the_staff("masked"))
+    )
+    endings = old.select("old_cohort", "ends").distinct()
+    endings = _ending(cohorts.with_overlapping(endings, "old_cohort", "new_cohort"), max_gap_days)
+    first_of_day = (
+        lives.withColumnsRenamed(AS_NEW)
+        .groupBy("new_cohort", "starts")
+        .agg(F.min("new_tin").alias("new_tin"))
     )
-    return lookup_join(posts.select("tin", "npi"), materialize(lives, "lives"), "tin")
+    matches = endings.join(_starting(first_of_day, max_gap_days), ["new_cohort", "slot"])
+    matches = matches.withColumn("shared_providers", members_in_common("old_cohort", "new_cohort"))
+    best = materialize(_best(_in_time(matches, max_gap_days), "old_cohort", "ends"), "best-matches")
+    return lookup_join(old.drop("starts"), best, ["old_cohort", "ends"]).select(*RESULT_COLUMNS)
 
 
-def _starting_soon_after(old: DataFrame, new: DataFrame, max_gap_days: int) -> DataFrame:
-    """Join on the provider and a slot of time; the allowed starts span at most two slots."""
+def _ending(old: DataFrame, max_gap_days: int) -> DataFrame:
+    """Time is cut into slots as long as the gap, so the allowed starts lie in two of them."""
     slot = F.floor(F.col("ends") / max_gap_days)
-    return (
-        old.withColumn("slot", F.explode(F.array(slot, slot + 1)))
-        .join(new.withColumn("slot", F.floor(F.col("starts") / max_gap_days)), ["npi", "slot"])
-        .withColumn("gap_days", F.col("starts") - F.col("ends"))
-        .where(F.col("gap_days").between(1, max_gap_days))
-    )
+    return old.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+
+
+def _starting(new: DataFrame, max_gap_days: int) -> DataFrame:
+    return new.withColumn("slot", F.floor(F.col("starts") / max_gap_days))
+
+
+def _in_time(pairs: DataFrame, max_gap_days: int) -> DataFrame:
+    gaps = pairs.withColumn("gap_days", F.col("starts") - F.col("ends"))
+    return gaps.where(F.col("gap_days").between(1, max_gap_days))
+
+
+def _is_half_the_staff(providers: str) -> Column:
+    return 2 * F.col(providers) >= F.col("old_providers")
+
+
+def _best(candidates: DataFrame, *key: str) -> DataFrame:
+    return first_per_key(candidates, key, [F.desc("shared_providers"), "gap_days", "new_tin"])

@@ -3,20 +3,19 @@
 Two identifiers become a candidate only through a person whom both serve. An ordinary person
 visits at most `max_spread` identifiers, so the work for them is linear in the input. Widespread
 people, such as a test id billed everywhere, would pair up everything and are handled by prefix
-filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): each identifier sets aside its
-`min_shared - 1` most widespread people. A qualifying pair still meets through someone else, and
-the people set aside are then looked up for just those pairs that they could lift over the bar.
+filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006): an identifier that needs an overlap of n sets
+aside its n - 1 most widespread people. A qualifying pair still meets through someone else, and the
+widespread people are then looked up for just those pairs that they could lift over the bar.
 """
 
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcloak.operators.counts import panel_sizes, patient_panels
 from claimcloak.operators.joins import lookup_join
-from claimcloak.operators.ranking import first_per_key
 from claimcloak.sinks.scratch import materialize
 
 MAX_SPREAD = 256
@@ -41,42 +40,79 @@ class Panels:
         visits = materialize(patient_panels(records), "visits")
         return cls(visits, materialize(panel_sizes(visits), "sizes"))
 
-    def overlapping_pairs(self, min_shared: int, max_spread: int = MAX_SPREAD) -> DataFrame:
-        """Every pair of identifiers with at least `min_shared` people in common.
+    def where(self, condition: Column) -> Self:
+        """The panels whose `tin` and `cnt_bene_id` meet a condition."""
+        sizes = self.sizes.where(condition)
+        return type(self)(lookup_join(self.visits, sizes, "tin", "left_semi"), sizes)
+
+    def overlapping_pairs(
+        self, min_shared: int, max_spread: int = MAX_SPREAD, *, min_share: float = 0.0
+    ) -> DataFrame:
+        """Every pair of identifiers with enough people in common.
 
         Args:
             min_shared: The smallest overlap to report; at least 1.
             max_spread: Where ordinary people end and widespread ones begin. It steers the plan
                 only; no result depends on it.
+            min_share: The overlap must also be at least this share of each of the two panels.
 
         Returns:
             `tin_a` before `tin_b`, their exact `shared_people`, and `people_a` and `people_b`.
         """
-        large_enough = self.sizes.where(F.col("cnt_bene_id") >= min_shared)
-        visits = lookup_join(self.visits, large_enough, "tin", "left_semi")
+        people = F.col("cnt_bene_id")
+        needed = F.greatest(F.lit(min_shared), F.ceil(F.round(people * min_share, 6)))
+        sizes = self.sizes.where(people >= min_shared).select(
+            "tin", people.alias("people"), needed.alias("needed")
+        )
+        visits = lookup_join(self.visits, sizes, "tin", "left_semi")
         spreads = self.visits.groupBy("bene_id").agg(F.count("*").alias("spread"))
         widespread = materialize(spreads.where(F.col("spread") > max_spread), "widespread")
 
         if widespread.isEmpty():
-            shared = _count_pairs(_pairs_by_list(visits))
+            shared = _summed(_pairs_by_list(visits))
         else:
             ordinary = lookup_join(visits, widespread, "bene_id", "left_anti")
             wide = materialize(lookup_join(visits, widespread, "bene_id"), "widespread-visits")
-            order = [F.desc("spread"), "bene_id"]
-            aside = materialize(first_per_key(wide, ["tin"], order, min_shared - 1), "set-aside")
-            kept = wide.join(aside, ["tin", "bene_id"], "left_anti")
-            met = _pairs_by_list(ordinary).unionByName(_pairs_by_block(kept, max_spread))
-            shared = _with_people_set_aside(_count_pairs(met), wide, aside, min_shared)
+            met = _pairs_by_list(ordinary).union(_pairs_by_prefix(wide, sizes, max_spread))
+            shared = _with_widespread_people(_summed(met), wide, sizes)
+        return (
+            _with_both_sides(shared.where(F.col("shared_people") >= min_shared), sizes)
+            .where(_is_enough(F.col("shared_people")))
+            .select(*PAIR, "shared_people", "people_a", "people_b")
+        )
+
+
+def tiled_join(left: DataFrame, right: DataFrame, key: list[str], block_size: int) -> DataFrame:
+    """Join on a key that many rows may share, in tiles that different tasks work on.
+
+    Both sides have the column `spread`: the most rows that either has for the row's key.
+    """
+    blocks = F.ceil(F.col("spread") / block_size)
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        with_own = rows.withColumn(own, F.pmod(F.xxhash64("*"), blocks))
+        return with_own.withColumn(other, F.explode(F.sequence(F.lit(0), blocks - 1)))
+
+    # Spark would broadcast by the size before the explode, and leave the work in a few tasks.
+    right = placed(right, "_column", "_row").drop("spread").hint("merge")
+    tiles = placed(left, "_row", "_column").join(right, [*key, "_row", "_column"])
+    return tiles.drop("_row", "_column")
+
+
+def _summed(meetings: DataFrame) -> DataFrame:
+    return meetings.groupBy(*PAIR).agg(F.sum("shared_people").alias("shared_people"))
 
-        pairs = shared.where(F.col("shared_people") >= min_shared)
-        for side in "ab":
-            sizes = large_enough.toDF(f"tin_{side}", f"people_{side}")
-            pairs = pairs.join(sizes, f"tin_{side}")
-        return pairs.select(*PAIR, "shared_people", "people_a", "people_b")
 
+def _is_enough(overlap: Column) -> Column:
+    return overlap >= F.greatest("needed_a", "needed_b")
 
-def _count_pairs(meetings: DataFrame) -> DataFrame:
-    return meetings.groupBy(*PAIR).agg(F.count("*").alias("shared_people"))
+
+def _side(rows: DataFrame, side: str, *common: str) -> DataFrame:
+    return rows.toDF(*[name if name in common else f"{name}_{side}" for name in rows.columns])
+
+
+def _with_both_sides(pairs: DataFrame, by_tin: DataFrame) -> DataFrame:
+    return pairs.join(_side(by_tin, "a"), "tin_a").join(_side(by_tin, "b"), "tin_b")
 
 
 def _pairs_by_list(visits: DataFrame) -> DataFrame:
@@ -84,50 +120,40 @@ def _pairs_by_list(visits: DataFrame) -> DataFrame:
     lists = visits.groupBy("bene_id").agg(F.sort_array(F.collect_list("tin")).alias("tins"))
     later = F.slice("tins", F.col("position") + 2, F.size("tins"))
     firsts = lists.select("tins", F.posexplode("tins").alias("position", "tin_a"))
-    return firsts.select("tin_a", F.explode(later).alias("tin_b"))
+    return firsts.select("tin_a", F.explode(later).alias("tin_b"), F.lit(1).alias("shared_people"))
 
 
-def _pairs_by_block(visits: DataFrame, block_size: int) -> DataFrame:
-    """The meetings through widespread people, cut into tiles that different tasks work on."""
-    blocks = F.ceil(F.col("spread") / block_size)
-    placed = visits.select(
-        "bene_id",
-        "tin",
-        F.pmod(F.xxhash64("tin"), blocks).alias("own_block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
+def _pairs_by_prefix(wide: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
+    """The pairs that meet through a widespread person whom neither sets aside, not yet counted."""
+    widest_first = Window.partitionBy("tin").orderBy(F.desc("spread"), "bene_id")
+    kept = (
+        lookup_join(wide, sizes, "tin")
+        .withColumn("place", F.row_number().over(widest_first))
+        .where(F.col("place") >= F.col("needed"))
     )
-    left = placed.toDF("bene_id", "tin_a", "block_a", "block_b")
-    right = placed.toDF("bene_id", "tin_b", "block_b", "block_a")
-    # Spark would broadcast by the size before the explode, and leave the work in a few tasks.
-    tiles = left.join(right.hint("merge"), ["bene_id", "block_a", "block_b"])
-    return tiles.where(F.col("tin_a") < F.col("tin_b")).select(*PAIR)
-
-
-def _with_people_set_aside(
-    shared: DataFrame, wide: DataFrame, aside: DataFrame, min_shared: int
-) -> DataFrame:
-    """Complete the counts of the pairs that may qualify with the people either side set aside."""
-    lists = materialize(aside.groupBy("tin").agg(F.collect_list("bene_id").alias("aside")), "lists")
-    for side in "ab":
-        shared = shared.join(lists.toDF(f"tin_{side}", f"aside_{side}"), f"tin_{side}", "left")
-    # The uncounted people are widespread people of both sides, and all are in one side's list.
-    most_uncounted = F.least(*[F.zeroifnull(F.array_size(f"aside_{side}")) for side in "ab"])
-    candidates = materialize(
-        shared.where(F.col("shared_people") + most_uncounted >= min_shared), "candidates"
+    left, right = (_side(kept, side, "bene_id", "spread") for side in "ab")
+    return (
+        tiled_join(left, right, ["bene_id"], block_size)
+        .where((F.col("tin_a") < F.col("tin_b")) & _is_enough(F.least("people_a", "people_b")))
+        .select(*PAIR, F.lit(0).alias("shared_people"))
     )
 
-    unsure = candidates.select(
-        *PAIR, "aside_a", F.explode(F.array_union("aside_a", "aside_b")).alias("bene_id")
-    )
-    known_to_a = F.array_contains("aside_a", F.col("bene_id"))
+
+def _with_widespread_people(shared: DataFrame, wide: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Complete the counts of the pairs that may qualify, from the side with fewer to look up."""
+    counts = sizes.join(wide.groupBy("tin").agg(F.count("*").alias("wide")), "tin", "left")
+    fewer = F.least("wide_a", "wide_b")
+    candidates = _with_both_sides(shared, materialize(counts.fillna(0), "widespread-counts"))
+    candidates = candidates.where(_is_enough(F.col("shared_people") + fewer))
+    candidates = materialize(candidates, "candidates")
+
+    tins = F.when(F.col("wide_a") == fewer, F.array(*PAIR)).otherwise(F.array(*PAIR[::-1]))
     confirmed = (
-        unsure.withColumn("tin", F.when(known_to_a, F.col("tin_b")).otherwise(F.col("tin_a")))
+        candidates.where(fewer > 0)
+        .select(*PAIR, tins[0].alias("tin"), tins[1].alias("other"))
+        .join(wide, "tin")
+        .select(*PAIR, F.col("other").alias("tin"), "bene_id")
         .join(wide, ["tin", "bene_id"], "left_semi")
-        .select(*PAIR, F.lit(1).alias("shared_people"))
-    )
-    return (
-        candidates.select(*PAIR, "shared_people")
-        .unionByName(confirmed)
-        .groupBy(*PAIR)
-        .agg(F.sum("shared_people").alias("shared_people"))
+        .select(*PAIR, F.lit(1))
     )
+    return _summed(candidates.select(*PAIR, "shared_people").union(confirmed))

@@ -7,10 +7,11 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from claimcloak.networks.shared_patients import sharing_pairs
+from claimcloak.networks.care import group_into_networks
+from claimcloak.networks.shared_patients import sharing_pairs, similar_panels
 from claimcloak.networks.successors import find_successors
 from claimcloak.streaming.first_arrivals import first_arrivals
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 ORGANISATIONS = 60_000
 
@@ -39,6 +40,43 @@ def test_a_provider_billed_by_every_organisation_leads_to_the_first_successor(sp
     assert dict(by_successor.collect()) == {f"{ORGANISATIONS + 1:09d}": ORGANISATIONS}
 
 
+def test_three_providers_billed_everywhere_lose_only_to_a_fourth_in_common(spark):
+    # Everyone has providers -1 to -3. Every other old identifier hands on its own provider too.
+    number, slot = F.floor(F.col("id") / 4), F.col("id") % 4
+    own = F.when(number % 2 == 0, number % ORGANISATIONS).otherwise(number)
+    day = F.when(number < ORGANISATIONS, date(2025, 1, 1)).otherwise(date(2025, 1, 8))
+    records = spark.range(8 * ORGANISATIONS).select(
+        as_tin(number).alias("tin"),
+        F.when(slot == 0, own).otherwise(-slot).alias("npi"),
+        day.alias("clm_thru_dt"),
+    )
+    by_overlap = find_successors(records).groupBy("shared_providers")
+    found = by_overlap.agg(F.count("*"), F.count_distinct("new_tin"))
+    half = ORGANISATIONS // 2
+    assert rows_of(found) == [(3, half, 1), (4, half, half)]
+
+
+def test_eight_people_billed_everywhere_do_not_pair_up_panels_of_forty(spark):
+    # The first two panels share 19 people of their own: 27 of 53 with the eight, 19 of 45 without.
+    number, slot = F.floor(F.col("id") / 40), F.col("id") % 40
+    is_shared = (slot < 8) | ((number < 2) & (slot < 27))
+    records = spark.range(40 * ORGANISATIONS).select(
+        as_tin(number).alias("tin"), F.when(is_shared, slot).otherwise(F.col("id")).alias("bene_id")
+    )
+    assert rows_of(similar_panels(records)) == [("000000001", "000000002", 27 / 53)]
+
+
+def test_three_people_billed_everywhere_do_not_tie_all_networks_together(spark):
+    # Neighbours share one person of their own, and together with the three have eleven.
+    number, slot = F.floor(F.col("id") / 8), F.col("id") % 8
+    local = F.floor(number / 2) * 8 + F.least(slot + 4 * (number % 2), F.lit(7))
+    records = spark.range(8 * ORGANISATIONS).select(
+        as_tin(number).alias("tin"), F.when(slot < 5, local).otherwise(-slot).alias("bene_id")
+    )
+    shapes = group_into_networks(records).groupBy("network_size", "pooled_people").count()
+    assert rows_of(shapes) == [(2, 11, ORGANISATIONS)]
+
+
 def test_copies_of_a_row_are_dropped_before_they_are_shuffled(spark):
     copies = spark.range(50_000).select(F.lit(None).cast("bigint").alias("a"), F.lit("").alias("b"))
     plan = plan_of(first_arrivals(copies))

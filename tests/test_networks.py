@@ -3,6 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -12,11 +14,13 @@ from claimcloak.networks import queries
 from claimcloak.networks.care import group_into_networks, pooled_release
 from claimcloak.networks.shared_patients import similar_panels
 from claimcloak.networks.successors import find_successors
+from claimcloak.operators import cohorts
 from claimcloak.operators.frames import literal_frame
 from tests.support import records_of, rows_of, select
 
 
-def test_successors_equal_a_search_of_all_pairs_when_some_providers_are_everywhere(spark):
+@pytest.mark.parametrize("max_spread", [3, 30, 256])
+def test_successors_equal_a_search_of_all_pairs_when_providers_are_everywhere(spark, max_spread):
     rng = random.Random(4)
     staff, starts = {}, {}
     for number in range(1, 150):
@@ -41,7 +45,70 @@ def test_successors_equal_a_search_of_all_pairs_when_some_providers_are_everywhe
             minus_shared, gap, new = min(fitting)
             expected.append((old, new, gap, -minus_shared, len(staff[old])))
     records = literal_frame(spark, billed, "tin string, npi bigint, clm_thru_dt date")
-    assert len(expected) > 50 and rows_of(find_successors(records)) == expected
+    found = find_successors(records, max_spread=max_spread)
+    assert len(expected) > 50 and rows_of(found) == expected
+
+
+def test_similar_panels_equal_all_pairs_when_many_people_are_widespread(spark):
+    rng = random.Random(5)
+    people = {
+        f"t{number:02d}": {person for person in range(70) if rng.random() < reach / (person + 1)}
+        for number, reach in enumerate([3, 6, 12, 30] * 12)
+    }
+    listed = {tin: panel for tin, panel in people.items() if len(panel) > 10}
+    scored = [
+        (a, b, len(listed[a] & listed[b]) / len(listed[a] | listed[b]))
+        for a, b in combinations(listed, 2)
+    ]
+    expected = [pair for pair in scored if pair[2] >= 0.5]
+    found = similar_panels(records_of(spark, people), max_spread=14)
+    assert len(expected) > 50 and rows_of(found) == expected
+
+
+def networks_from_all_pairs(panels):
+    def people(network, largest=float("inf")):
+        return set().union(*(panels[tin] for tin in network if len(panels[tin]) <= largest))
+
+    networks, is_first = {frozenset([tin]) for tin in panels}, True
+    while True:
+        everyone = {network: people(network) for network in networks}
+        pools = {network: len(people(network, largest=10)) for network in networks}
+        merged = {tin: network for network in networks for tin in network}
+        for network in networks:
+            options = [
+                (
+                    not is_first and not pools[other],
+                    -Fraction(shared**2, len(everyone[other])),
+                    min(other),
+                )
+                for other in networks - {network}
+                if (shared := len(everyone[network] & everyone[other]))
+            ]
+            if options and (is_first or 0 < pools[network] <= 10):
+                joined = merged[min(network)] | merged[min(options)[2]]
+                merged.update(dict.fromkeys(joined, joined))
+        if set(merged.values()) == networks:
+            return networks
+        networks, is_first = set(merged.values()), False
+
+
+def member_sets(rows):
+    members = defaultdict(set)
+    for row in rows.collect():
+        members[row.network_tin].add(row.tin)
+    return set(map(frozenset, members.values()))
+
+
+def test_networks_equal_all_pairs_when_there_are_too_many_cohorts(spark, monkeypatch):
+    monkeypatch.setattr(cohorts, "MAX_COHORTS", 8)
+    rng = random.Random(7)
+    panels = {
+        f"{number:09d}": {-person for person in range(1, 7) if rng.random() < 0.8 / person}
+        | set(rng.sample(range(600), rng.choice([1, 1, 2, 3, 12])))
+        for number in range(1, 120)
+    }
+    found = group_into_networks(records_of(spark, panels), max_spread=4)
+    assert member_sets(found) == networks_from_all_pairs(panels)
 
 
 def test_similarity_of_exactly_one_half_qualifies_between_listed_identifiers(spark):
@@ -86,12 +153,13 @@ def networks(network_rows):
     return members
 
 
-def test_network_figures_are_exact_and_only_isolated_pools_stay_small(networks, sample_dir):
+def test_networks_are_exact_and_only_isolated_pools_stay_small(network_rows, networks, sample_dir):
     panels = defaultdict(set)
     for tin, person in select(sample_dir, "SELECT tin, bene_id FROM organisation_records"):
         if person is not None:
             panels[tin].add(person)
     assert sorted(row.tin for rows in networks.values() for row in rows) == sorted(panels)
+    assert member_sets(network_rows) == networks_from_all_pairs(panels)
 
     for rows in networks.values():
         tins = {row.tin for row in rows}
