@@ -29,8 +29,9 @@ def protected_cells(
     """Each listed identifier's people by `state_cd` and `period`, margins included.
 
     The margins have the state `*` or the period `all`. `status` is `shown`, `primary` for a small
-    cell, or `secondary` for one that is hidden to protect it; hidden counts are null. Publish the
-    shown rows only, so that readers can't tell a hidden cell from an empty one.
+    cell, or `secondary` for one that is hidden to protect a small cell or a small difference of
+    two cells; hidden counts are null. Publish the shown rows only, so that readers can't tell a
+    hidden cell from an empty one.
     """
     known = records.where(F.col("bene_id").isNotNull() & ~policy.is_sentinel())
     people = with_home_state(quarters_seen(known, "bene_id"), members)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
 import pytest
@@ -94,6 +94,25 @@ def test_few_more_cells_are_hidden_than_in_the_best_pattern():
     assert 0 < fewest <= chosen <= 1.1 * fewest
 
 
+def small_differences(cells):
+    """What a reader of the shown rows gets by subtracting a cell from one that contains it."""
+    shown = {cell[:3]: cell.cnt_bene_id for cell in cells if cell.status == "shown"}
+    return [
+        (tin, state, period)
+        for (tin, state, period), people in shown.items()
+        for whole in product([tin], [state, "*"], [period, period[:4], "all"])
+        if 1 <= shown.get(whole, people) - people <= 10
+    ]
+
+
+def test_a_small_remainder_is_not_given_away_by_the_parts_of_a_hidden_cell():
+    # Three of the 37 didn't come in 2024, whose two quarters add up to it exactly.
+    people = [("A", ["2024-Q1", "2025-Q1"])] * 17 + [("A", ["2024-Q2"])] * 17
+    places, table = linked_table(tabulate(people + [("A", ["2025-Q1"])] * 3), threshold=10)
+    shown = {period for (_, period), hide in zip(places, table.safe_pattern()) if not hide}
+    assert "2024" not in shown and not {"2024-Q1", "2024-Q2"} <= shown
+
+
 @pytest.mark.parametrize("warehouse", ["sample_dir", "awkward_dir"])
 def test_shown_cells_are_true_and_no_margin_leaves_a_small_rest(spark, request, warehouse):
     data_dir = request.getfixturevalue(warehouse)
@@ -112,5 +131,6 @@ def test_shown_cells_are_true_and_no_margin_leaves_a_small_rest(spark, request,
             hidden_by_line[tin, "*", period] += people
     assert all((tin, "*", "all") in shown for tin, _, _ in truth)
     assert all(rest > 10 for margin, rest in hidden_by_line.items() if margin in shown)
+    assert not small_differences(cells)
     statuses = Counter(cell.status for cell in cells)
     assert 0 < statuses["secondary"] < statuses["shown"]
