@@ -24,11 +24,12 @@ def billing_spans(
     can be summed by day and previous day before the spans are known, and the window that finds
     the spans sees rows bounded by the calendar, however many claims a pair has.
     """
-    billing = dated_billing(records, policy).withColumnRenamed("clm_thru_dt", "day")
+    billing = dated_billing(records, policy).withColumn("day", F.unix_date("clm_thru_dt"))
     visits = (
         with_previous(billing, [*PAIR, "bene_id"], "day")
         .groupBy(*PAIR, "day", "previous")
         .agg(F.count("bene_id").alias("people"))
+        .withColumns({name: F.date_from_unix_date(name) for name in ("day", "previous")})
     )
     in_order = Window.partitionBy(*PAIR).orderBy("day")
     gap = F.col("gap")

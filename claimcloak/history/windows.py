@@ -10,6 +10,7 @@ from claimcloak.functions.periods import days_after_quarter, quarter_start
 from claimcloak.operators.counts import split_ids
 from claimcloak.operators.sightings import with_previous
 from claimcloak.policy import DEFAULT_POLICY, Policy
+from claimcloak.sinks.scratch import materialize
 
 FIRST_MONTH = date(1970, 1, 1)
 
@@ -29,13 +30,16 @@ def rolling_lists(
 
     enters = F.greatest("month", F.col("previous") + months)
     leaves = F.col("month") + months
-    moves = with_previous(split_ids(dated), ["tin", "bene_id", "clm_id"], "month").select(
+    ids = ["tin", "bene_id", "clm_id"]
+    moves = with_previous(split_ids(dated), ids, "month", horizon=months).select(
         "*", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("since", "step")
     )
     changes = moves.groupBy("tin", "since").agg(
         F.sum(F.nvl2("bene_id", "step", F.lit(0))).alias("people"),
         F.sum(F.nvl2("clm_id", "step", F.lit(0))).alias("claims"),
+        F.bool_or(F.col("step") < 0).alias("has_exit"),
     )
+    changes = materialize(changes, "monthly-changes")
     in_order = Window.partitionBy("tin").orderBy("since")
     standings = changes.withColumns(
         {
@@ -44,8 +48,9 @@ def rolling_lists(
             "until": F.lead("since").over(in_order) - 1,
         }
     )
-    # The calendar bounds this side: twelve rows for each year.
-    months_with_claims = F.broadcast(dated.select("month").distinct())
+    # Every month with claims causes exits later. The calendar bounds this side.
+    exits = changes.where("has_exit").select((F.col("since") - months).alias("month"))
+    months_with_claims = F.broadcast(exits.distinct())
     end_month = F.add_months(F.lit(FIRST_MONTH), F.col("month")).alias("end_month")
     return (
         standings.where(policy.is_listed())

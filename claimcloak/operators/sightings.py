@@ -1,21 +1,64 @@
-"""Count distinct ids over many overlapping periods while shuffling each id only once."""
+"""Count distinct ids over many overlapping periods without copying records into each period."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+MASK_BITS = 62
 
-def with_previous(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
+
+def with_previous(
+    rows: DataFrame, key: Sequence[str], time: str, horizon: int | None = None
+) -> DataFrame:
     """One row per key and `time` at which it was seen, with the `previous` such time or null.
 
     In any stretch of time, exactly one sighting of a key has its previous one outside the
     stretch. Counting those counts distinct keys, and unlike distinct counts such counts can be
-    summed. `time` is a day, month or quarter, so the calendar bounds a key's set of them.
+    summed. A key's times are gathered as bit masks, one for each block of periods, which Spark
+    aggregates in its fast hash table and which limit no range of dates.
+
+    Args:
+        rows: The sightings, with any number of repeats.
+        key: What is seen.
+        time: An integer column that numbers days, months or quarters, and is never null.
+        horizon: If given, a previous time further back than this may be reported as null. Blocks
+            then overlap instead of being put in order, which saves a shuffle.
     """
+    overlap = horizon if horizon is not None and horizon <= MASK_BITS // 2 else 0
+    stride, when = MASK_BITS - overlap, F.col(time).cast("long")
+    block = F.floor(when / stride)
+    if overlap:
+        block = F.explode(F.sequence(block, F.floor((when + overlap) / stride)))
+    origin, mask, bit = F.col("_block") * stride - overlap, F.col("_mask"), F.col("_bit")
+    masks = (
+        rows.withColumn("_block", block)
+        .groupBy(*key, "_block")
+        .agg(F.bit_or(_only_bit(when - origin)).alias("_mask"))
+    )
+
+    in_order = Window.partitionBy(*key).orderBy("_block")
+    earlier = F.lit(None) if overlap else F.lag(origin + _highest_bit(mask)).over(in_order)
+    own = mask.bitwiseAND(-1 << overlap)
+    below = mask.bitwiseAND(_only_bit(bit) - 1)
+    previous = F.when(below != 0, origin + _highest_bit(below)).otherwise(F.col("_earlier"))
     return (
-        rows.groupBy(*key)
-        .agg(F.sort_array(F.collect_set(time)).alias("_times"))
-        .select(*key, "_times", F.posexplode("_times").alias("_position", time))
-        .select(*key, time, F.get("_times", F.col("_position") - 1).alias("previous"))
+        masks.where(own != 0)
+        .withColumn("_earlier", earlier)
+        .withColumn("_bit", F.explode(F.sequence(_lowest_bit(own), _highest_bit(own))))
+        .where(F.bit_get(mask, bit) == 1)
+        .withColumns({time: (origin + bit).cast("int"), "previous": previous.cast("int")})
+        .select(*key, time, "previous")
     )
+
+
+def _only_bit(position: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
+def _lowest_bit(mask: Column) -> Column:
+    return F.bit_count(mask.bitwiseXOR(mask - 1)) - 1
+
+
+def _highest_bit(mask: Column) -> Column:
+    return F.octet_length(F.bin(mask)) - 1

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from claimcloak.history import windows
 from claimcloak.operators.tokenize import tokenized
 from claimcloak.query_index import ready_made_queries
+from claimcloak.sinks.scratch import materialize
 from tests.support import plan_of
 
 QUERIES = ready_made_queries()
@@ -57,3 +59,24 @@ def test_the_largest_payers_are_picked_before_the_shuffle_too(spark, sample_dir)
 def test_a_data_year_reaches_the_file_scans(spark, sample_dir):
     for scan in scans(plan_of(QUERIES["release_diff"](spark, sample_dir))):
         assert "GreaterThanOrEqual(clm_thru_dt" in scan
+
+
+@pytest.mark.parametrize("name", ["period_rollup_counts", "affiliation_spans"])
+def test_sightings_are_gathered_in_the_fast_hash_table(spark, sample_dir, name):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+
+
+def test_the_rolling_list_scans_claims_and_shuffles_ids_once(spark, sample_dir, monkeypatch):
+    plans = []
+
+    def noting_its_plan(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(windows, "materialize", noting_its_plan)
+    plans.append(plan_of(QUERIES["rolling_year_list"](spark, sample_dir)))
+    whole = "".join(plans)
+    assert sum(sample_dir in scan for scan in scans(whole)) == 3
+    assert len(re.findall(r"hashpartitioning\(.*bene_id", whole)) == 1
+    assert "ObjectHashAggregate" not in whole
