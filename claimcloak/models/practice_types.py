@@ -1,23 +1,28 @@
 """Sort organisations into practice types by their mix of services."""
 
+from collections.abc import Iterator
 from math import ceil
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimcloak.errors import ReleaseError
 from claimcloak.models.service_mix import lines_by_family
 from claimcloak.operators.counts import count_people
 from claimcloak.operators.joins import lookup_join
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.sinks.database import Database
-from claimcloak.sinks.scratch import cached, materialize
+from claimcloak.sinks.scratch import materialize
 
 TYPES_TABLE = "practice_types"
 PROFILES_PER_PARTITION = 50_000
 MIN_PARTITIONS = 8
 MAX_STARTS = 10
+FIRST_ITERATIONS = 50
+# The share of organisations for which no other type's mean may be nearer than their own.
+MIN_SETTLED_SHARE = 0.98
 # Shares on this grid add up without rounding, so the order of tasks can't change the means.
 GRID = 2.0**20
 
@@ -29,6 +34,9 @@ def cluster_practices(
 
     A profile is the share of an organisation's lines in each service family. The table
     `practice_types` gets each type's size and mean profile.
+
+    Raises:
+        ReleaseError: If no start uses every type and settles. Nothing is saved then.
     """
     coded = lines.withColumnRenamed("tax_num", "tin").where(F.col("service_cd") != "")
     mix, families = lines_by_family(coded, "tin")
@@ -39,41 +47,57 @@ def cluster_practices(
         .withColumn("on_grid", F.transform("profile", lambda share: F.rint(share * GRID) / GRID)),
         "profiles",
     )
-    if profiles.isEmpty():
-        typed = profiles.withColumn("practice_type", F.lit(0))
-    else:
-        typed = _fit_kmeans(profiles, types).transform(_with_features(profiles))
-
     means = [F.avg(F.col("profile")[position]) for position in range(len(families))]
-    saved = database.replace(
-        TYPES_TABLE,
-        typed.groupBy("practice_type").agg(
+    for typed, wanted in _clusterings(profiles, types):
+        described = typed.groupBy("practice_type").agg(
             F.count("*").alias("tins"),
             F.lit(families).cast("array<string>").alias("families"),
             F.array(*means).cast("array<double>").alias("mean_profile"),
-        ),
-    )
-    squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
-    return lookup_join(typed, saved, "practice_type").select(
-        "tin", "line_count", "practice_type", F.sqrt(_total(squares)).alias("distance")
-    )
+        )
+        described = materialize(described, "practice-types")
+        centres = [row.mean_profile for row in described.collect()]
+        placed = lookup_join(typed, described, "practice_type")
+        placed = placed.withColumn("distance", _distance_to(F.col("mean_profile")))
+        if len(centres) == wanted and _settled_share(placed, centres) >= MIN_SETTLED_SHARE:
+            database.replace(TYPES_TABLE, described)
+            return placed.select("tin", "line_count", "practice_type", "distance")
+    raise ReleaseError(f"None of {MAX_STARTS} starts settled into {wanted} practice types.")
 
 
-def _fit_kmeans(profiles: DataFrame, types: int) -> KMeansModel:
-    """Fit on the distinct profiles, weighted; start anew if a type ends up empty."""
-    with cached(profiles.groupBy("on_grid").count()) as weighted:
-        distinct = weighted.count()
-        # The seeded start picks rows by position, so the layout must follow from the data alone.
-        partitions = max(MIN_PARTITIONS, ceil(distinct / PROFILES_PER_PARTITION))
-        laid_out = weighted.repartition(partitions, "on_grid").sortWithinPartitions("on_grid")
+def _clusterings(profiles: DataFrame, types: int) -> Iterator[tuple[DataFrame, int]]:
+    """Typed profiles from ever longer fits, each with the number of types that it should use."""
+    weighted = materialize(profiles.groupBy("on_grid").count(), "distinct-profiles")
+    distinct = weighted.count()
+    if not distinct:
+        yield profiles.withColumn("practice_type", F.lit(0)), 0
+        return
+    # The seeded start picks rows by position, so the layout must follow from the data alone.
+    partitions = max(MIN_PARTITIONS, ceil(distinct / PROFILES_PER_PARTITION))
+    laid_out = weighted.repartition(partitions, "on_grid").sortWithinPartitions("on_grid")
+    for start in range(MAX_STARTS):
         kmeans = KMeans(
-            k=types, maxIter=50, tol=1e-4, weightCol="count", predictionCol="practice_type"
+            k=types,
+            seed=start,
+            initSteps=2 + start,
+            maxIter=FIRST_ITERATIONS * (1 + start),
+            tol=1e-4 / 10**start,
+            weightCol="count",
+            predictionCol="practice_type",
         )
-        for seed in range(MAX_STARTS):
-            model = kmeans.setSeed(seed).setInitSteps(2 + seed).fit(_with_features(laid_out))
-            if sum(size > 0 for size in model.summary.clusterSizes) == min(types, distinct):
-                break
-    return model
+        model = kmeans.fit(_with_features(laid_out))
+        yield model.transform(_with_features(profiles)), min(types, distinct)
+
+
+def _settled_share(placed: DataFrame, centres: list[list[float]]) -> float:
+    if len(centres) < 2:
+        return 1.0
+    nearest = F.least(*[_distance_to(F.lit(centre)) for centre in centres])
+    return placed.agg(F.avg((F.col("distance") <= nearest).cast("int"))).first()[0]
+
+
+def _distance_to(centre: Column) -> Column:
+    squares = F.zip_with("profile", centre, lambda own, mean: (own - mean) * (own - mean))
+    return F.sqrt(_total(squares))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from claimcloak.errors import ReleaseError
 from claimcloak.models import listing, placeholders, practice_types, queries, specialty
 from claimcloak.models.training import cross_fit, fit_logistic
 from claimcloak.operators.frames import literal_frame
@@ -133,6 +134,15 @@ def test_practice_types_are_a_settled_and_repeatable_clustering(spark, sample_di
     assert [row[2] for row in again] == list(types)
 
 
+def test_a_clustering_that_does_not_settle_is_refused(spark, sample_dir, database, monkeypatch):
+    monkeypatch.setattr(practice_types, "FIRST_ITERATIONS", 0)
+    monkeypatch.setattr(practice_types, "MAX_STARTS", 1)
+    monkeypatch.setattr(practice_types, "MIN_SETTLED_SHARE", 1.0)
+    with pytest.raises(ReleaseError, match="settled"):
+        practice_types.cluster_practices(read_table(spark, sample_dir, "carrier_lines"), database)
+    assert database.table_names() == []
+
+
 def test_a_placeholder_is_found_by_its_behaviour_whatever_it_is_called(spark, sample_dir):
     # The all-zero value is disguised as a made-up identifier that looks like any other.
     records = read_records(spark, sample_dir, "npi").replace("000000000", "314159265", "tin")
