@@ -7,9 +7,11 @@ from claimcloak.plans.token_list import build_token_list
 from claimcloak.policy import Policy
 from claimcloak.reporting import Reporter
 from claimcloak.sinks.database import Database
+from claimcloak.sources.catalog import ColumnMetadata
 from claimcloak.sources.discovery import Layout
 
 __all__ = [
+    "ColumnMetadata",
     "Database",
     "Layout",
     "Policy",

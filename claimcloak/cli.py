@@ -5,6 +5,7 @@ import pkgutil
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from contextvars import copy_context
 from pathlib import Path
 
 from pyspark.sql import Column
@@ -16,19 +17,23 @@ from claimcloak.custody.registry import resolve
 from claimcloak.disclosure.audit import audit_submission
 from claimcloak.errors import ReleaseError, TokenKeyError
 from claimcloak.functions.periods import in_year
-from claimcloak.functions.tokens import FULL_MODULUS, Tokenizer
+from claimcloak.functions.tokens import FULL_MODULUS, TokenFunction, Tokenizer
 from claimcloak.operators.ranking import by_volume
 from claimcloak.plans.id_list import build_id_list
 from claimcloak.plans.publication import publish
 from claimcloak.plans.release import resume_release, run_release
-from claimcloak.plans.tables import TOKEN_LIST_TABLE, Status
+from claimcloak.plans.run_record import saved_policy
+from claimcloak.plans.service_payments import publish_payments
+from claimcloak.plans.tables import RELEASE_TABLES, TOKEN_LIST_TABLE, Status
 from claimcloak.plans.token_list import build_token_list
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.query_index import ready_made_queries
 from claimcloak.reporting import Reporter
 from claimcloak.session import job_session
 from claimcloak.sinks.database import Database
-from claimcloak.sources.discovery import DEFAULT_LAYOUT, Layout, find_sources
+from claimcloak.sinks.inventory import take_inventory
+from claimcloak.sources.catalog import ColumnMetadata, open_sources
+from claimcloak.sources.discovery import DEFAULT_LAYOUT, Layout
 from claimcloak.sources.records import stack_records
 from claimcloak.sources.warehouse import stored_tables
 from claimcloak.streaming.counts import QuarterlyCountsStream, TokenListStream
@@ -64,6 +69,7 @@ def _count(options: Namespace) -> None:
         _output(options),
         dry_run=not options.write,
         where=_data_year(options),
+        metadata=_metadata(options),
         layout=_layout(options),
         policy=_policy(options),
         reporter=reporter,
@@ -96,6 +102,7 @@ def _release(options: Namespace) -> None:
         dry_run=not options.write,
         where=_data_year(options),
         token_function=tokenizer.function,
+        metadata=_metadata(options),
         layout=_layout(options),
         policy=_policy(options),
         reporter=reporter,
@@ -107,21 +114,34 @@ def _release(options: Namespace) -> None:
 
 
 def _resume(options: Namespace) -> None:
-    """Finish a release that stopped, without reading the claims again."""
-    tokenizer = _tokenizer(options, options.key_file)
+    """Finish a release that stopped, under its own policy and without reading the claims."""
     resume_release(
         _output(options),
-        tokenizer.key,
-        tokenizer.modulus,
-        token_function=tokenizer.function,
-        policy=_policy(options),
+        _key(options.key_file),
+        options.modulus,
+        token_function=_token_function(options),
         reporter=_reporter(options),
     )
 
 
 def _publish(options: Namespace) -> None:
     """Write the public file of a saved release."""
-    publish(_output(options).read(TOKEN_LIST_TABLE), options.folder, _policy(options))
+    publish(_output(options).read(TOKEN_LIST_TABLE), options.folder, _release_policy(options))
+
+
+def _payments(options: Namespace) -> None:
+    """Write the use and payment file: lines and payments per token and service."""
+    lines, tokenizer = job_session().table(options.lines), _tokenizer(options, options.key_file)
+    published = publish_payments(lines, tokenizer, options.folder, _policy(options))
+    _reporter(options).table("Published:", published)
+
+
+def _inventory(options: Namespace) -> None:
+    """Compare the tables of a release with what can be read from storage, after any drops."""
+    output = _output(options)
+    for table in options.drop:
+        output.drop(table)
+    _reporter(options).table(f"{output.name}:", take_inventory(output, RELEASE_TABLES))
 
 
 def _rotate(options: Namespace) -> None:
@@ -133,13 +153,13 @@ def _rotate(options: Namespace) -> None:
 def _resolve(options: Namespace) -> None:
     """Turn a Parquet file of tokens (`vtin`) back into the released identifiers."""
     requests = job_session().read.parquet(options.requests)
-    answers = resolve(requests, _output(options).read(TOKEN_LIST_TABLE), _policy(options))
+    answers = resolve(requests, _output(options).read(TOKEN_LIST_TABLE), _release_policy(options))
     answers.write.parquet(options.save_to)
 
 
 def _audit(options: Namespace) -> None:
     """Check a saved list against the claims; any finding makes the command fail."""
-    sources = find_sources(_claims(options).tables(), _layout(options))
+    sources = open_sources(_claims(options), _layout(options), _metadata(options))
     if options.year:
         sources = [source.where(_data_year(options)) for source in sources]
     submission, reporter = job_session().table(options.submission), _reporter(options)
@@ -168,7 +188,9 @@ def _stream(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Try a ready-made query on a folder of warehouse tables, under a public trial key."""
-    rows = ready_made_queries()[options.name](job_session(), options.data)
+    context = copy_context()
+    context.run(trial.REPORTER.set, _reporter(options))
+    rows = context.run(ready_made_queries()[options.name], job_session(), options.data)
     if options.save_to:
         rows.write.parquet(options.save_to)
     else:
@@ -189,9 +211,17 @@ def _claims(options: Namespace) -> Database:
 
 
 def _output(options: Namespace) -> Database:
+    spark = job_session()
     if options.output_location and options.write:
-        return Database.create(job_session(), options.output, options.output_location)
-    return Database(job_session(), options.output)
+        return Database.create(spark, options.output, options.output_location, options.format)
+    return Database(spark, options.output, options.format)
+
+
+def _metadata(options: Namespace) -> ColumnMetadata | None:
+    if options.metadata is None:
+        return None
+    table, catalog, schema = options.metadata
+    return ColumnMetadata(job_session().table(table), catalog, schema)
 
 
 def _data_year(options: Namespace) -> Column | None:
@@ -211,16 +241,29 @@ def _policy(options: Namespace) -> Policy:
     return Policy(options.threshold, tuple(options.sentinels))
 
 
+def _release_policy(options: Namespace) -> Policy:
+    """The policy that the token table was saved under. The options serve a table without one."""
+    return saved_policy(_output(options), TOKEN_LIST_TABLE) or _policy(options)
+
+
 def _reporter(options: Namespace) -> Reporter:
     return Reporter(show_identifiers=options.show_identifiers)
 
 
 def _tokenizer(options: Namespace, key_file: Path | None) -> Tokenizer:
+    modulus = FULL_MODULUS if options.modulus is None else options.modulus
+    return Tokenizer(_key(key_file), modulus, _token_function(options))
+
+
+def _key(key_file: Path | None) -> str:
     """Keys come from files, because arguments show up in process lists and shell histories."""
     if key_file is None or not key_file.exists():
         raise TokenKeyError("Name an existing file that holds the key.")
-    function = pkgutil.resolve_name(options.token_function) if options.token_function else None
-    return Tokenizer(key_file.read_text("utf-8").rstrip("\r\n"), options.modulus, function)
+    return key_file.read_text("utf-8").rstrip("\r\n")
+
+
+def _token_function(options: Namespace) -> TokenFunction | None:
+    return pkgutil.resolve_name(options.token_function) if options.token_function else None
 
 
 def _add_input_options(parser: ArgumentParser) -> None:
@@ -228,6 +271,12 @@ def _add_input_options(parser: ArgumentParser) -> None:
     source.add_argument("--claims", help="the catalog database with the claim tables")
     source.add_argument("--claims-folder", help="a folder with one <table>.parquet per table")
     parser.add_argument("--tables", nargs="+", help="the folder's tables to use; default: all")
+    parser.add_argument(
+        "--metadata",
+        nargs=3,
+        metavar=("TABLE", "CATALOG", "SCHEMA"),
+        help="open only the sources that this column-metadata table lists for that database",
+    )
     parser.add_argument("--year", type=int, help="use only the claims served in this year")
     parser.add_argument("--id-columns", nargs="+", default=DEFAULT_LAYOUT.id_columns)
     parser.add_argument("--person-column", default=DEFAULT_LAYOUT.person_column)
@@ -237,6 +286,7 @@ def _add_input_options(parser: ArgumentParser) -> None:
 
 def _add_output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", required=True, help="the catalog database of the release")
+    parser.add_argument("--format", help="of the tables to save; default: the catalog's own")
 
 
 def _add_write_option(parser: ArgumentParser) -> None:
@@ -246,7 +296,7 @@ def _add_write_option(parser: ArgumentParser) -> None:
 
 def _add_key_options(parser: ArgumentParser) -> None:
     parser.add_argument("--key-file", type=Path, help="a file that holds the token key")
-    parser.add_argument("--modulus", type=int, default=FULL_MODULUS, help="default: 2^60")
+    parser.add_argument("--modulus", type=int, help="default: 2^60, or that of a stopped run")
     parser.add_argument("--token-function", help="your own algorithm, as module:function")
 
 
@@ -273,11 +323,18 @@ def _parser() -> ArgumentParser:
     add("count", _count, inputs, output, write, policy)
     add("tokenize", _tokenize, output, write, key)
     add("release", _release, inputs, output, write, key, policy).add_argument("--publish-to")
-    add("resume", _resume, output, key, policy)
+    add("resume", _resume, output, key)
     add("publish", _publish, output, policy).add_argument("--folder", required=True)
     add("rotate", _rotate, output, key).add_argument("--new-key-file", type=Path, required=True)
     add("audit", _audit, inputs, policy).add_argument("--submission", required=True, help="a table")
 
+    inventory = add("inventory", _inventory, output)
+    inventory.add_argument("--drop", nargs="+", choices=RELEASE_TABLES, default=())
+
+    payments = add("payments", _payments, key, policy)
+    payments.add_argument("--lines", required=True, help="the table of claim lines")
+    payments.add_argument("--folder", required=True)
+
     resolving = add("resolve", _resolve, output, policy)
     resolving.add_argument("--requests", required=True)
     resolving.add_argument("--save-to", required=True, help="a new folder for the answers")

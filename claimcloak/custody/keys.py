@@ -40,12 +40,13 @@ def rotate_key(database: Database, old: Tokenizer, new: Tokenizer) -> DataFrame:
     """Reissue the saved token list under a new key, and return the saved bridge between the two.
 
     The bridge maps `old_vtin` to `new_vtin` and holds no identifier. It is saved first, so a
-    rotation that stops halfway can be run again.
+    rotation that stops halfway can be run again. The retired tokens are deleted with their table.
 
     Raises:
         TokenKeyError: If `old` doesn't reproduce the saved tokens, or `new` would lose some.
         TokenCollisionError: If two identifiers share a token under either key.
     """
+    database.recover(TOKEN_LIST_TABLE)
     saved = database.read(TOKEN_LIST_TABLE)
     with cached(with_tokens(saved.withColumn("old_vtin", F.col("vtin")), new)) as reissued:
         faults = reissued.select(
@@ -63,9 +64,6 @@ def rotate_key(database: Database, old: Tokenizer, new: Tokenizer) -> DataFrame:
             "old_vtin", F.col("vtin").alias("new_vtin"), "cnt_bene_id", "cnt_clm_id"
         )
         saved_bridge = database.replace(BRIDGE_TABLE, bridge.orderBy("old_vtin"))
-        database.replace(
-            TOKEN_LIST_TABLE,
-            reissued.drop("old_vtin"),
-            input_version=database.input_version(TOKEN_LIST_TABLE),
-        )
+        notes = database.properties(TOKEN_LIST_TABLE)
+        database.replace(TOKEN_LIST_TABLE, reissued.drop("old_vtin"), **notes)
     return saved_bridge

@@ -15,3 +15,15 @@ class TokenKeyError(ReleaseError):
 
 class TokenCollisionError(ReleaseError):
     """Two identifiers would be released under one token."""
+
+
+class TokenFunctionError(ReleaseError):
+    """A caller's token function gave no token at all.
+
+    Attributes:
+        outcomes: The number of identifiers for each class of error, and for `null_result`.
+    """
+
+    def __init__(self, message: str, outcomes: dict[str, int]) -> None:
+        super().__init__(message)
+        self.outcomes = outcomes

@@ -1,8 +1,8 @@
 """Keyed tokens that stand in for tax identifiers."""
 
-import inspect
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from inspect import Parameter, Signature, signature
 from typing import Any
 
 import pandas as pd
@@ -22,6 +22,11 @@ TOKEN_BITS = 60
 FULL_MODULUS = 2**TOKEN_BITS
 
 TokenFunction = Callable[..., str | None]
+ARGUMENTS = ("tin", "key", "modulus")
+
+# How a call ended, unless it raised an error, whose class name is then the outcome.
+TOKEN_OUTCOME = "token"
+NULL_OUTCOME = "null_result"
 
 # Sent with each task, so that executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(portable_token)
@@ -36,7 +41,8 @@ class Tokenizer:
         modulus: The number of possible tokens; n identifiers give about n² / (2 × modulus)
             colliding pairs.
         function: A caller's own algorithm in place of the built-in one. It takes the identifier,
-            key and modulus in that order, under any names, and decides what types they have.
+            key and modulus, and decides what types they have. Parameters called `tin`, `key` or
+            `modulus` get those values wherever they stand; the others get the rest in that order.
     """
 
     key: Any = field(repr=False)
@@ -56,9 +62,16 @@ class Tokenizer:
     def token(self, tin: Column) -> Column:
         """The token of each identifier, or null where it can't have one."""
         if self.function is not None:
-            return _guarded_udf(_called_in_order(self.function), self.key, self.modulus)(tin)
+            return self.attempt(tin)["vtin"]
         return self._built_in(self.key, tin)
 
+    def attempt(self, tin: Column) -> Column:
+        """A struct of each identifier's `vtin` and the `outcome` of the one call that made it."""
+        if self.function is not None:
+            return _guarded_udf(_called_in_order(self.function), self.key, self.modulus)(tin)
+        outcome = F.when(is_well_formed(tin), TOKEN_OUTCOME).otherwise(NULL_OUTCOME)
+        return F.struct(self._built_in(self.key, tin).alias("vtin"), outcome.alias("outcome"))
+
     def recipient_key(self, recipient: Column) -> Column:
         """The key `<key>/<recipient>`, under which no other recipient's tokens can be matched."""
         if self.function is not None:
@@ -82,42 +95,65 @@ def token_number(key: str | bytes | Column, tin: Column) -> Column:
 
 
 def _called_in_order(function: TokenFunction) -> TokenFunction:
-    """Make keyword-only parameters take their values by position too.
+    """Let any function take the identifier, key and modulus by position, in that order.
 
     A function that can't take the three values is refused here, since on the executors that
     mistake would just turn every token into null.
     """
     try:
-        signature = inspect.signature(function)
-        keywords = [
-            name
-            for name, parameter in signature.parameters.items()
-            if parameter.kind is parameter.KEYWORD_ONLY and parameter.default is parameter.empty
-        ][:3]
-        split = 3 - len(keywords)
-        signature.bind(*range(split), **dict.fromkeys(keywords))
+        declared = signature(function)
+        positional, by_keyword = _argument_places(declared)
+        declared.bind(*positional, **by_keyword)
     except (TypeError, ValueError) as error:
         raise TokenKeyError("A token function takes an identifier, a key and a modulus.") from error
-    return lambda *values: function(*values[:split], **dict(zip(keywords, values[split:])))
+    return lambda *values: function(
+        *[values[index] for index in positional],
+        **{name: values[index] for name, index in by_keyword.items()},
+    )
+
+
+def _argument_places(declared: Signature) -> tuple[list[int], dict[str, int]]:
+    """Which of the three arguments go by position, and which under what keyword."""
+    places = {Parameter.VAR_POSITIONAL: len(ARGUMENTS), Parameter.VAR_KEYWORD: 0}
+    slots = [slot for slot in declared.parameters.values() for _ in range(places.get(slot.kind, 1))]
+
+    def is_optional(position: int) -> bool:
+        slot = slots[position]
+        has_default = slot.default is not Parameter.empty and slot.name not in ARGUMENTS
+        return has_default or slot.kind is Parameter.VAR_POSITIONAL
+
+    filled = sorted(sorted(range(len(slots)), key=is_optional)[: len(ARGUMENTS)])
+    names = [slots[position].name for position in filled]
+    unnamed = iter([index for index, name in enumerate(ARGUMENTS) if name not in names])
+    positional, by_keyword = [], {}
+    for position, name in zip(filled, names, strict=True):
+        index = ARGUMENTS.index(name) if name in ARGUMENTS else next(unnamed)
+        if position == len(positional) and slots[position].kind is not Parameter.KEYWORD_ONLY:
+            positional.append(index)
+        else:
+            by_keyword[name] = index
+    return positional, by_keyword | {ARGUMENTS[index]: index for index in unnamed}
 
 
 def _guarded_udf(function: TokenFunction, key: Any, modulus: Any) -> Callable[[Column], Column]:
     """Run a function on Arrow batches so that an error costs only its own row.
 
-    The error's text is dropped because it may quote the identifier.
+    Only the error's class is kept, because its text may quote the identifier or the key.
     """
 
-    def attempt(tin: str) -> str | None:
+    def attempt(tin: str | None) -> tuple[str | None, str]:
         try:
-            token = function(tin, key, modulus)
+            token = None if pd.isna(tin) else function(tin, key, modulus)
+            if token is None:
+                return None, NULL_OUTCOME
             # Text that isn't valid Unicode must fail here rather than with its whole batch.
-            return None if token is None else str(token).encode().decode()
-        except Exception:
-            return None
+            return str(token).encode().decode(), TOKEN_OUTCOME
+        except BaseException as error:
+            return None, type(error).__name__
 
-    @F.pandas_udf("string")
-    def supplied_token(tins: pd.Series) -> pd.Series:
-        return pd.Series([None if pd.isna(tin) else attempt(tin) for tin in tins], dtype=object)
+    @F.pandas_udf("vtin string, outcome string")
+    def supplied_token(tins: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(map(attempt, tins), columns=["vtin", "outcome"], dtype=object)
 
     # Otherwise a filter for tokenised rows would be pushed down and call it for every claim.
     return supplied_token.asNondeterministic()

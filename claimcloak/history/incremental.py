@@ -10,6 +10,7 @@ from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.sinks.database import Database
 from claimcloak.sinks.keyed_table import KeyedTable
 from claimcloak.sinks.ledger import Ledger
+from claimcloak.sinks.scratch import materialize
 
 LEDGER_TABLE = "seen_ids"
 
@@ -68,7 +69,8 @@ class IncrementalList:
             .groupBy("tin")
             .agg(F.count_if(is_person).alias("people"), F.count_if(~is_person).alias("claims"))
         )
-        totals = gains.join(self.counts.read(), "tin", "left").withColumns(
+        gains = materialize(gains, "gains")
+        totals = gains.join(self.counts.lookup(gains), "tin", "left").withColumns(
             {
                 "cnt_bene_id": F.zeroifnull("cnt_bene_id") + F.col("people"),
                 "cnt_clm_id": F.zeroifnull("cnt_clm_id") + F.col("claims"),

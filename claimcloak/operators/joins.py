@@ -2,9 +2,12 @@
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from claimcloak.sinks.filesystem import stored_within
 
@@ -13,6 +16,7 @@ from claimcloak.sinks.filesystem import stored_within
 SPREAD = 1000
 PROBE_FRACTION = 0.01
 MIN_PROBE_HITS = 10
+MAX_RANGES = 16
 
 
 def lookup_join(
@@ -61,6 +65,25 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [value for value, count in hits.items() if count >= max(total / SPREAD, MIN_PROBE_HITS)]
 
 
+def narrowed_to(history: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave out, without a shuffle, rows of a large table that equal none of the wanted ones.
+
+    The ranges that the first column of the stored `wanted` rows occupies reach the file scan. If
+    those rows are measured to be small they are also broadcast, and then only matches remain.
+    """
+    leading = F.col(wanted.columns[0])
+    ranges = [wanted.agg(F.min(leading), F.max(leading)).first()]
+    low, high = ranges[0]
+    if isinstance(wanted.schema[0].dataType, IntegralType) and low != high:
+        stretch = F.width_bucket(leading, F.lit(low), F.lit(high), MAX_RANGES - 1).alias("stretch")
+        occupied = wanted.groupBy(stretch).agg(F.min(leading), F.max(leading))
+        ranges = occupied.drop("stretch").collect()
+    in_range = history.where(reduce(or_, [leading.between(*bounds) for bounds in ranges]))
+    if stored_within(wanted, _broadcast_limit(history.sparkSession)):
+        return in_range.join(F.broadcast(wanted), wanted.columns, "left_semi")
+    return in_range
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's own limit for broadcasts, in bytes; negative if they are turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -20,6 +20,13 @@ def with_tokens(id_list: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return id_list.withColumn("vtin", tokenizer.token(F.col("tin")))
 
 
+def with_outcomes(id_list: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """Set `vtin`, and add the `outcome` of the same call: `token`, `null_result` or an error."""
+    attempted = id_list.withColumn("_attempt", tokenizer.attempt(F.col("tin")))
+    unpacked = {name: F.col("_attempt")[name] for name in ("vtin", "outcome")}
+    return attempted.withColumns(unpacked).drop("_attempt")
+
+
 def tokenized(token_list: DataFrame) -> DataFrame:
     """The rows that got a token."""
     return token_list.where(F.col("vtin").isNotNull())

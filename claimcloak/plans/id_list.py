@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
+from claimcloak.functions.tokens import Tokenizer
 from claimcloak.operators.counts import (
     LIST_SCHEMA,
     SUMMARY_SCHEMA,
@@ -13,17 +14,13 @@ from claimcloak.operators.counts import (
 )
 from claimcloak.operators.frames import empty_frame
 from claimcloak.operators.ranking import by_volume
+from claimcloak.plans.run_record import RunRecord
 from claimcloak.plans.tables import ID_LIST_TABLE, SUMMARY_TABLE, Status
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.reporting import CONSOLE, Reporter
 from claimcloak.sinks.database import Database
-from claimcloak.sources.discovery import (
-    DEFAULT_LAYOUT,
-    Layout,
-    Source,
-    describe_sources,
-    find_sources,
-)
+from claimcloak.sources.catalog import ColumnMetadata, open_sources
+from claimcloak.sources.discovery import DEFAULT_LAYOUT, Layout, Source, describe_sources
 from claimcloak.sources.records import offer_as_view, stack_records
 
 
@@ -35,11 +32,13 @@ class IdListResult:
         status: Whether the stage wrote, only previewed, or found no source.
         summary: Every identifier with its counts, before suppression.
         id_list: The surviving identifiers, with a blank token.
+        sources: The tables and columns that were counted.
     """
 
     status: Status
     summary: DataFrame
     id_list: DataFrame
+    sources: Sequence[Source] = ()
 
 
 def build_id_list(
@@ -48,8 +47,10 @@ def build_id_list(
     *,
     dry_run: bool = True,
     where: Column | None = None,
+    metadata: ColumnMetadata | None = None,
     layout: Layout = DEFAULT_LAYOUT,
     policy: Policy = DEFAULT_POLICY,
+    tokenizer: Tokenizer | None = None,
     reporter: Reporter = CONSOLE,
 ) -> IdListResult:
     """Run stage one on every table of a database that carries a tax identifier.
@@ -61,11 +62,13 @@ def build_id_list(
         output: Where `x_tin_list` and `puf_tin_list` are replaced.
         dry_run: Unless this is turned off, nothing is written.
         where: A condition on the source rows, such as a data year.
+        metadata: Chooses the sources, so that no other table of the database is opened.
         layout: What the warehouse calls its columns.
         policy: Which identifiers survive.
+        tokenizer: What stage two is going to use. A restart then refuses any other.
         reporter: Receives progress notes and the head of the list.
     """
-    sources = find_sources(claims.tables(), layout)
+    sources = open_sources(claims, layout, metadata)
     if not sources:
         reporter.note(f"No table of {claims.name} has a tax identifier; nothing was written.")
         spark = claims.spark
@@ -79,12 +82,13 @@ def build_id_list(
     if dry_run:
         reporter.note(f"Dry run: would replace {SUMMARY_TABLE}, {ID_LIST_TABLE} in {output.name}.")
         summary = summarize(sources)
-        return IdListResult(Status.PREVIEWED, summary, surviving_list(summary, policy))
+        return IdListResult(Status.PREVIEWED, summary, surviving_list(summary, policy), sources)
 
+    RunRecord.begin(output, policy, tokenizer)
     summary = output.replace(SUMMARY_TABLE, summarize(sources))
     id_list = save_id_list(output, policy)
     reporter.table(f"Saved {output.name}.{ID_LIST_TABLE}, most people first:", by_volume(id_list))
-    return IdListResult(Status.SAVED, summary, id_list)
+    return IdListResult(Status.SAVED, summary, id_list, sources)
 
 
 def summarize(sources: Sequence[Source]) -> DataFrame:
@@ -100,4 +104,5 @@ def save_id_list(output: Database, policy: Policy = DEFAULT_POLICY) -> DataFrame
         ID_LIST_TABLE,
         surviving_list(output.read(SUMMARY_TABLE), policy),
         input_version=output.version(SUMMARY_TABLE),
+        policy=policy.to_text(),
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcloak.errors import ReleaseError
+from claimcloak.functions.identifiers import is_well_formed
 from claimcloak.operators.tokenize import require_unique_tokens, tokenized
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.reporting import CONSOLE, Reporter
@@ -27,7 +28,8 @@ def publish(
 
     Raises:
         TokenCollisionError: If two identifiers share a token.
-        ReleaseError: If a row breaks the policy, or the files don't hold the expected rows.
+        ReleaseError: If a row breaks the policy, no well-formed identifier has a token, or the
+            files don't hold the expected rows.
     """
     require_unique_tokens(token_list)
     has_token = F.col("vtin").isNotNull()
@@ -36,7 +38,10 @@ def publish(
         F.count_if(has_token).alias("expected"),
         F.count_if(~has_token).alias("withheld"),
         F.count_if(is_safe).alias("safe"),
+        F.count_if(is_well_formed(F.col("tin"))).alias("well_formed"),
     ).first()
+    if figures.well_formed and not figures.expected:
+        raise ReleaseError(f"None of {figures.well_formed} well-formed identifiers has a token.")
     if figures.safe != figures.expected:
         unsafe = figures.expected - figures.safe
         raise ReleaseError(f"{unsafe} rows are small groups, placeholders or not pseudonymised.")

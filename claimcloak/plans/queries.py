@@ -1,16 +1,21 @@
 """Trial runs of the release on a folder of warehouse tables; see `claimcloak.trial`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcloak import trial
+from claimcloak.functions.periods import midnight
 from claimcloak.operators import tokenize
 from claimcloak.operators.frames import union_all
-from claimcloak.plans import id_list, publication, release, token_list
-from claimcloak.plans.tables import SUMMARY_TABLE, TOKEN_LIST_TABLE
+from claimcloak.plans import id_list, publication, release, service_payments, token_list
+from claimcloak.plans.tables import ID_LIST_TABLE, RELEASE_TABLES, SUMMARY_TABLE, TOKEN_LIST_TABLE
 from claimcloak.reporting import SILENT
+from claimcloak.sinks.database import Database
+from claimcloak.sinks.inventory import take_inventory
 from claimcloak.sinks.scratch import cached, materialize, scratch_path
-from claimcloak.sources.warehouse import CLAIM_TABLES, read_sources
+from claimcloak.sources.warehouse import CLAIM_TABLES, DATA_YEAR, read_sources, read_table
 
 
 def count_per_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,20 +33,22 @@ def create_table_as(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage one: the saved list of identifiers that serve more than ten people."""
     claims, output = trial.claims_database(spark, data_dir), trial.empty_database(spark)
-    return id_list.build_id_list(claims, output, dry_run=False, reporter=trial.REPORTER).id_list
+    reporter = trial.REPORTER.get()
+    return id_list.build_id_list(claims, output, dry_run=False, reporter=reporter).id_list
 
 
 def build_token_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage two: the saved list with a token for each well-formed identifier."""
-    output = trial.saved_id_list(spark, data_dir)
-    result = token_list.build_token_list(output, trial.KEY, dry_run=False, reporter=trial.REPORTER)
+    output, reporter = trial.saved_id_list(spark, data_dir), trial.REPORTER.get()
+    result = token_list.build_token_list(output, trial.KEY, dry_run=False, reporter=reporter)
     return result.token_list
 
 
 def run_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both stages: every identifier with its counts, its token and what became of it."""
     claims, output = trial.claims_database(spark, data_dir), trial.empty_database(spark)
-    result = release.run_release(claims, output, trial.KEY, dry_run=False, reporter=trial.REPORTER)
+    reporter = trial.REPORTER.get()
+    result = release.run_release(claims, output, trial.KEY, dry_run=False, reporter=reporter)
     return result.outcomes()
 
 
@@ -54,8 +61,8 @@ def dry_run_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dry_run_token_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rows and examples that stage two would save. No token table is written."""
-    output = trial.saved_id_list(spark, data_dir)
-    result = token_list.build_token_list(output, trial.KEY, dry_run=True, reporter=trial.REPORTER)
+    output, reporter = trial.saved_id_list(spark, data_dir), trial.REPORTER.get()
+    result = token_list.build_token_list(output, trial.KEY, dry_run=True, reporter=reporter)
     return tokenize.preview(result.token_list)
 
 
@@ -91,3 +98,28 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("total_records"))
         for name, rows in output.tables().items()
     )
+
+
+def managed_release_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release, replace in another format, then purge, and count what each phase leaves stored."""
+    claims = trial.claims_database(spark, data_dir, CLAIM_TABLES)
+    output = trial.empty_database(spark)
+
+    def inventory(phase: str) -> DataFrame:
+        return take_inventory(output, RELEASE_TABLES).select(F.lit(phase).alias("phase"), "*")
+
+    in_time = F.col("load_ts") < midnight(date(DATA_YEAR + 1, 1, 1))
+    release.run_release(claims, output, trial.KEY, dry_run=False, where=in_time, reporter=SILENT)
+    first = inventory("first")
+    as_orc = Database(spark, output.name, table_format="orc")
+    release.run_release(claims, as_orc, trial.KEY, dry_run=False, reporter=SILENT)
+    replaced = inventory("replaced")
+    output.drop(SUMMARY_TABLE)
+    output.drop(ID_LIST_TABLE)
+    return union_all([first, replaced, inventory("purged")])
+
+
+def publish_service_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The use and payment file per token and service, as read back from its folder."""
+    lines, folder = read_table(spark, data_dir, "carrier_lines"), scratch_path(spark, "payments")
+    return service_payments.publish_payments(lines, trial.TOKENIZER, folder)

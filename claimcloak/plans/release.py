@@ -1,5 +1,6 @@
 """Both stages as one job, and its restart after a failure."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -10,12 +11,21 @@ from claimcloak.errors import ReleaseError
 from claimcloak.functions.tokens import FULL_MODULUS, TokenFunction, Tokenizer
 from claimcloak.operators.tokenize import with_tokens
 from claimcloak.plans.id_list import build_id_list, save_id_list
-from claimcloak.plans.tables import ID_LIST_TABLE, SUMMARY_TABLE, TOKEN_LIST_TABLE, Status
-from claimcloak.plans.token_list import build_token_list
+from claimcloak.plans.run_record import RunRecord
+from claimcloak.plans.tables import (
+    ID_LIST_TABLE,
+    RELEASE_TABLES,
+    SUMMARY_TABLE,
+    TOKEN_LIST_TABLE,
+    Status,
+)
+from claimcloak.plans.token_list import build_token_list, save_token_list
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.reporting import CONSOLE, Reporter
 from claimcloak.sinks.database import Database
-from claimcloak.sources.discovery import DEFAULT_LAYOUT, Layout
+from claimcloak.sources.catalog import ColumnMetadata
+from claimcloak.sources.discovery import DEFAULT_LAYOUT, Layout, Source
+from claimcloak.sources.records import identifier_values
 
 
 @dataclass(frozen=True)
@@ -26,6 +36,7 @@ class Release:
     summary: DataFrame
     token_list: DataFrame
     policy: Policy
+    sources: Sequence[Source]
 
     def outcomes(self) -> DataFrame:
         """Account for every identifier: its counts, its token if any, and what became of it."""
@@ -35,6 +46,15 @@ class Release:
             "tin", "vtin", "cnt_bene_id", "cnt_clm_id", outcome.alias("outcome")
         )
 
+    def with_source_counts(self) -> DataFrame:
+        """The token list, with the number of `sources` (table and column) that hold each value."""
+        if not self.sources:
+            return self.token_list.withColumn("sources", F.lit(0).cast("bigint"))
+        origin = ["table_name", "column_name"]
+        values = identifier_values(self.sources, *origin)
+        counts = values.groupBy("tin").agg(F.count_distinct(*origin).alias("sources"))
+        return self.token_list.join(counts, "tin")
+
     def table_sizes(self) -> DataFrame:
         """The number of rows in each of the three tables, from one pass over the summary."""
         listed = F.count_if(self.policy.is_listed())
@@ -55,6 +75,7 @@ def run_release(
     dry_run: bool = True,
     where: Column | None = None,
     token_function: TokenFunction | None = None,
+    metadata: ColumnMetadata | None = None,
     layout: Layout = DEFAULT_LAYOUT,
     policy: Policy = DEFAULT_POLICY,
     reporter: Reporter = CONSOLE,
@@ -71,8 +92,10 @@ def run_release(
         output,
         dry_run=dry_run,
         where=where,
+        metadata=metadata,
         layout=layout,
         policy=policy,
+        tokenizer=tokenizer,
         reporter=reporter,
     )
     if counted.status is Status.SKIPPED:
@@ -81,37 +104,44 @@ def run_release(
         reporter.note(f"Dry run: would replace {TOKEN_LIST_TABLE} in {output.name}.")
         token_list = with_tokens(counted.id_list, tokenizer)
     else:
-        token_list = _save_token_list(output, tokenizer, reporter)
-    return Release(counted.status, counted.summary, token_list, policy)
+        token_list = _run_stage_two(output, tokenizer, reporter)
+    return Release(counted.status, counted.summary, token_list, policy, counted.sources)
 
 
 def resume_release(
     output: Database,
     key: Any,
-    modulus: Any = FULL_MODULUS,
+    modulus: Any = None,
     *,
     token_function: TokenFunction | None = None,
-    policy: Policy = DEFAULT_POLICY,
     reporter: Reporter = CONSOLE,
 ) -> DataFrame:
-    """Finish a stopped release from its saved tables alone, and return the token list.
+    """Finish the latest release from what it saved alone, and return the token list.
 
-    Each table records the version of the table that it was built from. One that is missing or
-    left over from an earlier release is rebuilt; a finished release is not touched.
+    The policy and the modulus are those that the run recorded when it began. A table that is
+    missing or left over from an earlier release is rebuilt; a finished release is not touched.
+
+    Raises:
+        ReleaseError: If the run stopped before its counts were saved.
+        TokenKeyError: If tokens are still to be made, and the key, modulus or function differs
+            from the run's own.
     """
-    tokenizer = Tokenizer(key, modulus, token_function)
-    if output.has(SUMMARY_TABLE) and not output.is_built_from(ID_LIST_TABLE, SUMMARY_TABLE):
+    run = RunRecord.saved_in(output)
+    for table in RELEASE_TABLES:
+        output.recover(table)
+    has_summary = run is not None and run.has_replaced(output, SUMMARY_TABLE)
+    if has_summary and not output.is_built_from(ID_LIST_TABLE, SUMMARY_TABLE):
         reporter.note(f"Rebuilding {ID_LIST_TABLE} from {SUMMARY_TABLE}.")
-        save_id_list(output, policy)
-    if not output.has(ID_LIST_TABLE):
-        raise ReleaseError(f"{output.name} holds no counts to resume from. Run the release anew.")
+        save_id_list(output, Policy.from_text(run.policy))
+    if run is None or not run.has_replaced(output, ID_LIST_TABLE):
+        raise ReleaseError(f"{output.name} holds no counts of its latest run. Start it anew.")
     if output.is_built_from(TOKEN_LIST_TABLE, ID_LIST_TABLE):
         reporter.note(f"The release in {output.name} is already complete.")
         return output.read(TOKEN_LIST_TABLE)
-    return _save_token_list(output, tokenizer, reporter)
+    return _run_stage_two(output, run.tokenizer(key, modulus, token_function), reporter)
 
 
-def _save_token_list(output: Database, tokenizer: Tokenizer, reporter: Reporter) -> DataFrame:
+def _run_stage_two(output: Database, tokenizer: Tokenizer, reporter: Reporter) -> DataFrame:
     result = build_token_list(
         output,
         tokenizer.key,
@@ -125,6 +155,4 @@ def _save_token_list(output: Database, tokenizer: Tokenizer, reporter: Reporter)
     # Stage two alone keeps the old table when the list is empty. A whole release must not leave
     # the previous release's tokens beside its own counts.
     reporter.note(f"Saving an empty {TOKEN_LIST_TABLE} to match the list.")
-    return output.replace(
-        TOKEN_LIST_TABLE, result.token_list, input_version=output.version(ID_LIST_TABLE)
-    )
+    return save_token_list(output, result.token_list)

@@ -7,6 +7,7 @@ from enum import StrEnum
 SUMMARY_TABLE = "x_tin_list"
 ID_LIST_TABLE = "puf_tin_list"
 TOKEN_LIST_TABLE = "puf_vtin_list"
+RELEASE_TABLES = (SUMMARY_TABLE, ID_LIST_TABLE, TOKEN_LIST_TABLE)
 
 
 class Status(StrEnum):

@@ -1,15 +1,18 @@
 """Stage two: give every listed identifier a keyed token, and report how many got one."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 from typing import Any, Self
 
 from pyspark.sql import DataFrame
 
-from claimcloak.functions.tokens import FULL_MODULUS, TokenFunction, Tokenizer
+from claimcloak.errors import TokenFunctionError
+from claimcloak.functions.tokens import FULL_MODULUS, TOKEN_OUTCOME, TokenFunction, Tokenizer
 from claimcloak.operators import tokenize
 from claimcloak.operators.counts import LIST_COLUMNS
+from claimcloak.operators.frames import literal_frame
 from claimcloak.plans.tables import ID_LIST_TABLE, TOKEN_LIST_TABLE, Status
-from claimcloak.reporting import CONSOLE, Reporter
+from claimcloak.reporting import CONSOLE, SILENT, Reporter
 from claimcloak.sinks.database import Database
 from claimcloak.sinks.scratch import cached
 
@@ -31,6 +34,13 @@ class Coverage:
         """Count a token list in one pass."""
         return cls(**tokenize.coverage(token_list).first().asDict())
 
+    @classmethod
+    def of_outcomes(cls, outcomes: dict[str, int]) -> Self:
+        """Sum up the number of identifiers for each way in which tokenising ended."""
+        total, tokens = sum(outcomes.values()), outcomes.get(TOKEN_OUTCOME, 0)
+        percent = float(round(Fraction(100 * tokens, total), 1)) if total else None
+        return cls(total, tokens, total - tokens, percent)
+
     def __str__(self) -> str:
         rate = "" if self.success_pct is None else f" ({self.success_pct}% success)"
         return (
@@ -46,15 +56,21 @@ class TokenListResult:
     Attributes:
         status: Whether the stage wrote, only previewed, or had nothing to do.
         token_list: The listed identifiers with their tokens.
-        computed: The coverage before saving.
+        outcomes: The number of identifiers that got a `token`, a `null_result`, or an error of
+            each class.
         saved: The coverage counted again from storage; None if nothing was written.
     """
 
     status: Status
     token_list: DataFrame
-    computed: Coverage
+    outcomes: dict[str, int]
     saved: Coverage | None = None
 
+    @property
+    def computed(self) -> Coverage:
+        """The coverage before saving."""
+        return Coverage.of_outcomes(self.outcomes)
+
 
 def build_token_list(
     database: Database,
@@ -82,34 +98,77 @@ def build_token_list(
     Raises:
         TokenKeyError: If the key or modulus is missing, before anything is read.
         TokenCollisionError: If two identifiers share a token. The earlier table stays.
+        TokenFunctionError: If a caller's function gave no token at all. The earlier table stays.
     """
     tokenizer = Tokenizer(key, modulus, token_function)
-    list_version = database.version(ID_LIST_TABLE)
     id_list = database.read(ID_LIST_TABLE).select(*LIST_COLUMNS)
     target = f"{database.name}.{TOKEN_LIST_TABLE}"
 
-    with cached(tokenize.with_tokens(id_list, tokenizer)) as token_list:
-        computed = Coverage.of(token_list)
-        if not computed.total_records:
+    attempts = tokenize.with_outcomes(id_list, tokenizer)
+    # A cache is recomputed if an executor is lost, and a caller's function may not repeat itself.
+    can_repeat = dry_run or token_function is None
+    holding = cached(attempts) if can_repeat else database.working_copy(TOKEN_LIST_TABLE, attempts)
+    with holding as held:
+        outcomes = dict(sorted(held.groupBy("outcome").count().collect()))
+        if not outcomes:
             reporter.note(f"{ID_LIST_TABLE} is empty; {target} was not written.")
-            return TokenListResult(Status.SKIPPED, token_list, computed)
-        reporter.note(f"Computed: {computed}.")
+            return TokenListResult(Status.SKIPPED, id_list, outcomes)
+        token_list = held.drop("outcome")
+        by_outcome = ", ".join(f"{count} {outcome}" for outcome, count in outcomes.items())
+        reporter.note(f"Computed: {Coverage.of_outcomes(outcomes)}. By outcome: {by_outcome}.")
         reporter.table("Examples:", tokenize.crosswalk(token_list), tokenize.EXAMPLE_ROWS)
         if dry_run:
             title = f"Dry run: would replace {target} with rows such as these:"
             reporter.table(title, token_list.orderBy("tin"), tokenize.PREVIEW_ROWS)
-            return TokenListResult(Status.PREVIEWED, token_list, computed)
-        stored = database.replace(
-            TOKEN_LIST_TABLE,
-            token_list,
-            input_version=list_version,
-            check=None if allow_collisions else tokenize.require_unique_tokens,
-        )
+            return TokenListResult(Status.PREVIEWED, token_list, outcomes)
+        if token_function is not None and TOKEN_OUTCOME not in outcomes:
+            message = f"The token function gave no token ({by_outcome}); {target} was not written."
+            raise TokenFunctionError(message, outcomes)
+        stored = save_token_list(database, token_list, allow_collisions=allow_collisions)
 
     saved = Coverage.of(stored)
     reporter.note(f"Saved {target}: {saved}.")
     reporter.table("Largest tokenised rows:", tokenize.largest_tokenized(stored))
-    return TokenListResult(Status.SAVED, stored, computed, saved)
+    return TokenListResult(Status.SAVED, stored, outcomes, saved)
+
+
+def save_token_list(
+    database: Database, token_list: DataFrame, *, allow_collisions: bool = False
+) -> DataFrame:
+    """Replace the token table, noting the saved list that it comes from and that list's policy."""
+    id_list = database.properties(ID_LIST_TABLE)
+    return database.replace(
+        TOKEN_LIST_TABLE,
+        token_list,
+        check=None if allow_collisions else tokenize.require_unique_tokens,
+        input_version=id_list.get("version"),
+        policy=id_list.get("policy"),
+    )
+
+
+def diagnose_tokens(
+    database: Database, key: Any, modulus: Any, token_function: TokenFunction
+) -> DataFrame:
+    """Run stage two with a caller's function, and tell how its calls ended, even if all failed.
+
+    Returns:
+        Per `outcome`, the number of `tins`; whether the token table was `saved`; and the
+        `saved_tokens` that it now holds. No identifier, key or error message appears.
+    """
+    try:
+        result = build_token_list(
+            database, key, modulus, dry_run=False, token_function=token_function, reporter=SILENT
+        )
+        outcomes, saved = result.outcomes, result.status is Status.SAVED
+    except TokenFunctionError as failure:
+        outcomes, saved = failure.outcomes, False
+    has_table = database.has(TOKEN_LIST_TABLE)
+    saved_tokens = Coverage.of(database.read(TOKEN_LIST_TABLE)).non_null_vtins if has_table else 0
+    return literal_frame(
+        database.spark,
+        [(outcome, tins, saved, saved_tokens) for outcome, tins in outcomes.items()],
+        "outcome string, tins bigint, saved boolean, saved_tokens bigint",
+    )
 
 
 def save_apart(token_list: DataFrame, database: Database) -> DataFrame:

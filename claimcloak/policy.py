@@ -1,6 +1,8 @@
 """The disclosure rule that decides which identifiers and cells may be released."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +28,16 @@ class Policy:
         if isinstance(self.sentinels, str):
             raise ValueError("Give the sentinels as a tuple of strings, not as one string.")
 
+    def to_text(self) -> str:
+        """The policy as it is saved with a release."""
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_text(cls, text: str) -> Self:
+        """Read a policy that `to_text` wrote."""
+        saved = json.loads(text)
+        return cls(saved["threshold"], tuple(saved["sentinels"]))
+
     def is_sentinel(self, tin: str = "tin") -> Column:
         """Whether the named column holds a placeholder."""
         return F.col(tin).isin(list(self.sentinels))

@@ -1,6 +1,8 @@
 """One catalog database: list its tables, read them, and replace them without risk."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
 from typing import Self
@@ -8,37 +10,50 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from claimcloak.concurrency import side_by_side
 from claimcloak.errors import ReleaseError
 from claimcloak.functions.names import quoted
 from claimcloak.sinks.filesystem import absolute
 
-VERSION_PROPERTY = "claimcloak.version"
-INPUT_PROPERTY = "claimcloak.input_version"
+PROPERTY_PREFIX = "claimcloak."
+DRAFT_SUFFIX = "__claimcloak_draft"
+WORK_SUFFIX = "__claimcloak_work"
 
 
 class Database:
     """A database of the session's catalog, named `database` or `catalog.database`.
 
-    A saved table is an external Parquet table. Its rows are first written to a new folder under
-    `<database location>/<table>.versions/`, and the catalog entry changes only when they are
-    complete. So a half-written table is never visible, a table can be rebuilt from itself, and
-    the switch moves no files. Superseded folders are left to the site's retention rules.
+    Saved tables are managed: the catalog owns their files and deletes them with the table. New
+    rows go to a draft table, which takes the old one's place only when it is complete. So a
+    half-written table is never visible, a table can be rebuilt from itself, and neither replacing
+    nor dropping leaves a readable copy. One job at a time may write to a table.
+
+    Args:
+        spark: The session whose catalog has the database.
+        name: The database.
+        table_format: The data source of new tables, such as `orc`; by default the catalog's own.
     """
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
+    def __init__(self, spark: SparkSession, name: str, table_format: str | None = None) -> None:
+        if table_format is not None and not re.fullmatch(r"[\w.]+", table_format):
+            raise ReleaseError(f"{table_format!r} is not the name of a table format.")
         self.spark = spark
         self.name = name
+        self.table_format = table_format
+        self._working_on: set[str] = set()
 
     @classmethod
-    def create(cls, spark: SparkSession, name: str, location: str) -> Self:
+    def create(
+        cls, spark: SparkSession, name: str, location: str, table_format: str | None = None
+    ) -> Self:
         """Open the database, first creating it at the location if the catalog lacks it."""
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
             {"name": name, "location": absolute(spark, location)},
         )
-        return cls(spark, name)
+        return cls(spark, name, table_format)
 
     @cached_property
     def location(self) -> str:
@@ -49,10 +64,6 @@ class Database:
         """The table's full, quoted name."""
         return f"{self.name}.{quoted(table)}"
 
-    def fresh_folder(self, table: str) -> str:
-        """A path for new files of the table that nothing refers to yet."""
-        return f"{self.location}/{table}.versions/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
-
     def table_names(self) -> list[str]:
         """The database's tables and views, without the session's temporary views."""
         listing = self.spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": self.name})
@@ -63,16 +74,20 @@ class Database:
         names = self.table_names()
         return dict(zip(names, side_by_side(self.spark, self.read, names), strict=True))
 
+    def declared_columns(self, table: str) -> list[str]:
+        """The columns that the catalog has on record, even for a view that can't be opened."""
+        return [entry[0] for entry in self._sql("SHOW COLUMNS IN {}", table).collect()]
+
     def has(self, table: str) -> bool:
         """Whether the table exists."""
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
-        """The table's current rows."""
+        """The table's current rows. They can be read until the table is replaced or dropped."""
         return self.spark.table(self.qualified(table))
 
     def attach(self, paths: Mapping[str, str]) -> None:
-        """Make existing Parquet data into tables of the given names, without copying it."""
+        """Make existing Parquet data into external tables, which never delete their files."""
 
         def register(table: str) -> None:
             location = absolute(self.spark, paths[table])
@@ -81,8 +96,18 @@ class Database:
         side_by_side(self.spark, register, paths)
 
     def drop(self, table: str) -> None:
-        """Remove the table from the catalog; an absent table is no error."""
-        self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:table)", {"table": self.qualified(table)})
+        """Remove the table and whatever a stopped run left of it; an absent table is no error."""
+        for name in (table + WORK_SUFFIX, table + DRAFT_SUFFIX, table):
+            self._drop(name)
+
+    def create_empty(
+        self, table: str, schema: StructType, layout: str = "", **properties: str
+    ) -> None:
+        """Create a table without rows; `layout` holds any partitioning or bucketing clauses."""
+        using = f"USING {self.table_format}" if self.table_format else ""
+        noted = _properties_clause(properties) if properties else ""
+        columns = schema.toNullable().toDDL()
+        self._sql(f"CREATE TABLE {{}} ({columns}) {using} {layout} {noted}", table, **properties)
 
     def create_table(self, table: str, rows: DataFrame) -> DataFrame:
         """Save rows as a table that must not exist yet, and return it."""
@@ -95,33 +120,32 @@ class Database:
         table: str,
         rows: DataFrame,
         *,
-        input_version: str | None = None,
         check: Callable[[DataFrame], None] | None = None,
+        **properties: str | None,
     ) -> DataFrame:
-        """Save rows in place of the table's rows and schema, and return the saved table.
+        """Save rows in place of the table's rows, schema and format, and return the saved table.
 
         Args:
             table: The table to create or replace.
             rows: Its new content.
-            input_version: The version of the table that the rows come from; see `is_built_from`.
             check: Called with the written rows before the switch. If it raises, nothing changes.
+            properties: Notes to keep with the table, such as the `input_version` that it was
+                built from; see `is_built_from`.
         """
-        path = self.fresh_folder(table)
-        rows.write.parquet(path)
-        schema = rows.schema.toNullable()
-        if check is not None:
-            check(self.spark.read.schema(schema).parquet(path))
-        self.drop(table)
-        self.spark.sql(
-            f"CREATE TABLE IDENTIFIER(:table) ({schema.toDDL()}) USING parquet LOCATION :path "
-            f"TBLPROPERTIES ('{VERSION_PROPERTY}' = :version, '{INPUT_PROPERTY}' = :input)",
-            {
-                "table": self.qualified(table),
-                "path": path,
-                "version": path.rpartition("/")[2],
-                "input": input_version or "",
-            },
-        )
+        draft = table + DRAFT_SUFFIX
+        noted = {name: value for name, value in properties.items() if value is not None}
+        noted["version"] = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
+        self.recover(table)
+        try:
+            self._fill(draft, rows)
+            if check is not None:
+                check(self.read(draft))
+        except Exception:
+            self._drop(draft)
+            raise
+        # Only a complete draft has a version. From here on, `recover` can finish the switch.
+        self._sql(f"ALTER TABLE {{}} SET {_properties_clause(noted)}", draft, **noted)
+        self._promote_draft(table)
         return self.read(table)
 
     def replace_each(self, rows_by_table: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -130,6 +154,28 @@ class Database:
         saved = side_by_side(self.spark, lambda item: self.replace(*item), items)
         return dict(zip(rows_by_table, saved, strict=True))
 
+    def recover(self, table: str) -> None:
+        """Finish a replacement that stopped after its rows were complete; undo any other."""
+        if self.version(table + DRAFT_SUFFIX):
+            self._promote_draft(table)
+        else:
+            self._drop(table + DRAFT_SUFFIX)
+        if table not in self._working_on:
+            self._drop(table + WORK_SUFFIX)
+
+    @contextmanager
+    def working_copy(self, table: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """Compute rows for a table exactly once, and keep them only until the block ends."""
+        copy = table + WORK_SUFFIX
+        self._drop(copy)
+        self._working_on.add(table)
+        try:
+            self._fill(copy, rows)
+            yield self.read(copy)
+        finally:
+            self._working_on.discard(table)
+            self._drop(copy)
+
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add rows to an existing table, matching columns by name, and return the table."""
         rows.select(*map(quoted, self.read(table).columns)).write.insertInto(self.qualified(table))
@@ -137,11 +183,11 @@ class Database:
 
     def version(self, table: str) -> str | None:
         """What identifies the table's latest write; None if it is absent or made by other means."""
-        return self.properties(table).get(VERSION_PROPERTY)
+        return self.properties(table).get("version")
 
     def input_version(self, table: str) -> str | None:
         """The version of the table that this one was built from, if that was recorded."""
-        return self.properties(table).get(INPUT_PROPERTY) or None
+        return self.properties(table).get("input_version")
 
     def is_built_from(self, table: str, input_table: str) -> bool:
         """Whether a table exists and comes from the current version of its input."""
@@ -149,10 +195,55 @@ class Database:
         return current is not None and self.input_version(table) == current
 
     def properties(self, table: str) -> dict[str, str]:
-        """What the catalog has noted about the table; nothing if it is absent."""
+        """The notes that were saved with the table; none if it is absent."""
         if not self.has(table):
             return {}
-        listing = self.spark.sql(
-            "SHOW TBLPROPERTIES IDENTIFIER(:table)", {"table": self.qualified(table)}
+        return {
+            entry.key.removeprefix(PROPERTY_PREFIX): entry.value
+            for entry in self._sql("SHOW TBLPROPERTIES {}", table).collect()
+            if entry.key.startswith(PROPERTY_PREFIX)
+        }
+
+    def details(self, table: str) -> dict[str, str]:
+        """What the catalog says of an existing table, such as its `Type` and `Provider`."""
+        return {entry[0]: entry[1] for entry in self._sql("DESCRIBE EXTENDED {}", table).collect()}
+
+    def remember(self, name: str, text: str) -> None:
+        """Keep a note with the database itself, in one step of the catalog."""
+        # The catalog lists these notes in a single line, which hex digits can't confuse.
+        self.spark.sql(
+            f"ALTER DATABASE IDENTIFIER(:name) SET PROPERTIES ('{PROPERTY_PREFIX}{name}' = :text)",
+            {"name": self.name, "text": text.encode().hex()},
+        )
+
+    def recall(self, name: str) -> str | None:
+        """The note that `remember` kept under this name, if any."""
+        described = self.spark.sql(
+            "DESCRIBE DATABASE EXTENDED IDENTIFIER(:name)", {"name": self.name}
         )
-        return {entry.key: entry.value for entry in listing.collect()}
+        listed = dict(described.collect()).get("Properties", "")
+        found = re.search(rf"\({re.escape(PROPERTY_PREFIX + name)},([0-9a-f]*)\)", listed)
+        return bytes.fromhex(found[1]).decode() if found else None
+
+    def _fill(self, table: str, rows: DataFrame) -> None:
+        """The table is created first, so that the catalog owns even a half-written file."""
+        self.create_empty(table, rows.schema)
+        rows.write.insertInto(self.qualified(table))
+
+    def _promote_draft(self, table: str) -> None:
+        self._drop(table)
+        self._sql(f"ALTER TABLE {{}} RENAME TO {quoted(table)}", table + DRAFT_SUFFIX)
+
+    def _drop(self, table: str) -> None:
+        if self.has(table):
+            self._sql("DROP TABLE {} PURGE", table)
+
+    def _sql(self, statement: str, table: str, /, **values: str) -> DataFrame:
+        """Run a statement whose first `{}` stands for the table."""
+        statement = statement.replace("{}", "IDENTIFIER(:table_name)", 1)
+        return self.spark.sql(statement, {**values, "table_name": self.qualified(table)})
+
+
+def _properties_clause(properties: Mapping[str, str]) -> str:
+    pairs = ", ".join(f"'{PROPERTY_PREFIX}{name}' = :{name}" for name in properties)
+    return f"TBLPROPERTIES ({pairs})"

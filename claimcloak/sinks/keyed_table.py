@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimcloak.operators.frames import empty_frame, union_all
+from claimcloak.operators.joins import lookup_join
 from claimcloak.operators.ranking import first_per_key
 from claimcloak.sinks.versions import Version, VersionedFolder
 
@@ -48,6 +49,11 @@ class KeyedTable:
         """The current rows."""
         return self._newest([self._stored(version) for version in self.versions.in_use()])
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows of some stored keys. Others are dropped before versions are merged."""
+        stacked = self._stacked([self._stored(version) for version in self.versions.in_use()])
+        return self._first_of(lookup_join(stacked, keys.select(*self.key), self.key, "left_semi"))
+
     def last_batch(self) -> int | None:
         """The number of the latest batch that was applied, if any."""
         latest = self.versions.latest()
@@ -74,12 +80,14 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(version.path)
 
     def _newest(self, batches_newest_first: list[DataFrame]) -> DataFrame:
-        if not batches_newest_first:
-            return empty_frame(self.spark, self.schema)
         if len(batches_newest_first) == 1:
             return batches_newest_first[0]
-        rows = union_all(
-            rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(batches_newest_first)
-        )
+        return self._first_of(self._stacked(batches_newest_first))
+
+    def _stacked(self, batches_newest_first: list[DataFrame]) -> DataFrame:
+        batches = batches_newest_first or [empty_frame(self.spark, self.schema)]
+        return union_all(rows.withColumn("_age", F.lit(age)) for age, rows in enumerate(batches))
+
+    def _first_of(self, stacked: DataFrame) -> DataFrame:
         order = [*map(F.desc, self.newest_by), F.asc("_age")]
-        return first_per_key(rows, self.key, order).drop("_age")
+        return first_per_key(stacked, self.key, order).drop("_age")

@@ -1,20 +1,19 @@
 """A set of rows that only grows, and that new rows are compared with without shuffling it."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.functions.names import quoted
+from claimcloak.operators.joins import narrowed_to
 from claimcloak.sinks.database import Database
-
-BUCKETS_PROPERTY = "claimcloak.buckets"
+from claimcloak.sinks.scratch import materialize
 
 
 class Ledger:
-    """A catalog table, bucketed on all its columns, with one partition per numbered `part`.
+    """A managed table, bucketed on all its columns, with one partition per numbered `part`.
 
-    A part is written to a fresh folder and added to the table only when it is complete.
+    Files are sorted by the first column, so a comparison reads only the pages whose range of it
+    the new rows touch. The catalog lists a part only when it is complete.
 
     Args:
         database: Where the table is kept.
@@ -28,7 +27,7 @@ class Ledger:
         self.spark = database.spark
         self.table = table
         self.buckets = int(
-            database.properties(table).get(BUCKETS_PROPERTY)
+            database.properties(table).get("buckets")
             or buckets
             or self.spark.conf.get("spark.sql.shuffle.partitions")
         )
@@ -37,41 +36,38 @@ class Ledger:
         """The numbers of the complete parts, ascending."""
         if not self.database.has(self.table):
             return []
-        listing = self._sql("SHOW PARTITIONS IDENTIFIER(:table)").collect()
-        return sorted(int(entry.partition.removeprefix("part=")) for entry in listing)
+        listing = self.spark.sql(f"SHOW PARTITIONS {self.database.qualified(self.table)}")
+        return sorted(int(entry.partition.removeprefix("part=")) for entry in listing.collect())
 
     def read(self, part: int) -> DataFrame:
         """The rows that one part added."""
         return self.database.read(self.table).where(F.col("part") == part).drop("part")
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct rows that no part holds yet. No column may be null."""
+        """The distinct ones of some stored rows that no part holds yet. No column may be null."""
         bucketed = rows.distinct().repartition(self.buckets, *rows.columns)
         if not self.database.has(self.table):
             return bucketed
-        return bucketed.join(self.database.read(self.table), rows.columns, "left_anti")
+        seen = narrowed_to(self.database.read(self.table), rows)
+        return bucketed.join(seen, rows.columns, "left_anti")
 
     def add(self, part: int, rows: DataFrame) -> None:
         """Save the unseen ones of the rows as a new part."""
-        path = self.database.fresh_folder(self.table)
-        # Spark writes bucketed files only through a table, whose entry is then no longer needed.
-        staging = f"{self.table}_{uuid4().hex}"
-        writer = self.unseen(rows).write.bucketBy(self.buckets, *rows.columns)
-        writer.saveAsTable(self.database.qualified(staging), "parquet", path=path)
-        self.database.drop(staging)
-
-        if not self.database.has(self.table):
-            self._sql(
-                f"CREATE TABLE IDENTIFIER(:table) ({rows.schema.toNullable().toDDL()}, part INT) "
-                "USING parquet PARTITIONED BY (part) "
-                f"CLUSTERED BY ({','.join(map(quoted, rows.columns))}) INTO {self.buckets} BUCKETS "
-                f"LOCATION :path TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{self.buckets}')",
-                path=self.database.fresh_folder(self.table),
+        unseen = materialize(rows.distinct(), "delivered")
+        if self.database.has(self.table):
+            unseen = materialize(self.unseen(unseen), "unseen")
+        else:
+            columns = ", ".join(map(quoted, rows.columns))
+            self.database.create_empty(
+                self.table,
+                rows.withColumn("part", F.lit(part)).schema,
+                f"PARTITIONED BY (part) CLUSTERED BY ({columns}) SORTED BY ({columns}) "
+                f"INTO {self.buckets} BUCKETS",
+                buckets=str(self.buckets),
             )
-        self._sql(
-            f"ALTER TABLE IDENTIFIER(:table) ADD PARTITION (part = {part:d}) LOCATION :path",
-            path=path,
+        # Overwriting clears whatever a stopped attempt at this part left behind.
+        self.spark.sql(
+            f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (part = {part:d}) TABLE {{rows}}",
+            {"table": self.database.qualified(self.table)},
+            rows=unseen.repartition(self.buckets, *rows.columns),
         )
-
-    def _sql(self, statement: str, **values: str) -> DataFrame:
-        return self.spark.sql(statement, {"table": self.database.qualified(self.table), **values})

@@ -25,10 +25,18 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts lineage as `checkpoint()` does. Parquet is used because later steps can then prune
     columns, push down filters and see the true size of the result when they choose a join.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Materialize rows for one block only, so that a job that never ends doesn't pile them up."""
+    path = scratch_path(rows.sparkSession, label)
+    try:
+        yield _written(rows, path)
+    finally:
+        filesystem, location = locate(rows.sparkSession, path)
+        filesystem.delete(location, True)
 
 
 @contextmanager
@@ -41,6 +49,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

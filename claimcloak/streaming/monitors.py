@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimcloak.functions.identifiers import is_well_formed
 from claimcloak.operators.ranking import first_per_key
+from claimcloak.sinks.scratch import materialized
 from claimcloak.sources.discovery import find_sources
 from claimcloak.sources.records import identifier_values
 from claimcloak.sources.warehouse import CLAIM_TABLES
@@ -46,7 +47,6 @@ class ThresholdCrossingStream(StreamJob):
             .groupBy("tin")
             .agg(F.collect_list(F.struct("load_ts", "bene_id")).alias("arrived"))
         )
-        known = self.saved.read().select("tin", F.col("arrivals").alias("known"))
         in_order = F.sort_array(F.concat("arrived", F.coalesce("known", F.array())))
         # Positions count from 1 and indexes from 0, so this keeps each person's first arrival.
         first_of_each = F.filter(
@@ -54,14 +54,16 @@ class ThresholdCrossingStream(StreamJob):
             lambda arrival, index: F.array_position("in_order.bene_id", arrival["bene_id"]) > index,
         )
         times = F.col("arrivals.load_ts")
-        changes = (
-            arrived.join(known, "tin", "left")
-            .withColumn("in_order", in_order)
-            .withColumn("arrivals", F.slice(first_of_each, 1, needed))
-            .where(~F.col("arrivals").eqNullSafe(F.col("known")))
-            .withColumns({"first_ts": F.get(times, 0), "crossed_ts": F.get(times, needed - 1)})
-        )
-        self.saved.upsert(changes, batch)
+        with materialized(arrived, "arrived") as arrived:
+            known = self.saved.lookup(arrived).select("tin", F.col("arrivals").alias("known"))
+            changes = (
+                arrived.join(known, "tin", "left")
+                .withColumn("in_order", in_order)
+                .withColumn("arrivals", F.slice(first_of_each, 1, needed))
+                .where(~F.col("arrivals").eqNullSafe(F.col("known")))
+                .withColumns({"first_ts": F.get(times, 0), "crossed_ts": F.get(times, needed - 1)})
+            )
+            self.saved.upsert(changes, batch)
 
 
 class WeeklyQualityStream(StreamJob):

@@ -8,6 +8,7 @@ same jobs with its own key and databases.
 
 import atexit
 from collections.abc import Iterable
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from claimcloak.functions.tokens import Tokenizer
 from claimcloak.operators.counts import count_people_and_claims, surviving_list
 from claimcloak.operators.tokenize import with_tokens
 from claimcloak.plans.tables import ID_LIST_TABLE, TOKEN_LIST_TABLE
-from claimcloak.reporting import Reporter
+from claimcloak.reporting import CONSOLE, Reporter
 from claimcloak.sinks.database import Database
 from claimcloak.sinks.scratch import scratch_path
 from claimcloak.sources.warehouse import CLAIM_TABLES, REGISTRY_TABLES, read_records, table_path
@@ -27,7 +28,8 @@ OTHER_KEY = "other-key"
 NOISE_SEED = "fixture-seed"
 TOKENIZER = Tokenizer(KEY)
 
-REPORTER = Reporter(show_identifiers=True)
+# Where trial runs report. Identifiers are masked unless whoever starts the run sets another.
+REPORTER: ContextVar[Reporter] = ContextVar("trial_reporter", default=CONSOLE)
 
 
 def empty_database(spark: SparkSession) -> Database:
@@ -72,6 +74,6 @@ def saved_token_list(spark: SparkSession, data_dir: str) -> Database:
 
 
 def _discard(database: Database) -> None:
-    """Its tables are all external, so attached files are not touched."""
+    """Attached tables are external, so their files are not touched."""
     if SparkSession.getActiveSession() is not None:
         database.spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", {"name": database.name})

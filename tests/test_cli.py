@@ -6,8 +6,9 @@ from uuid import uuid4
 import pytest
 
 from claimcloak import cli
+from claimcloak.operators.frames import literal_frame
 from claimcloak.plans.publication import read_publication
-from claimcloak.sources.warehouse import CLAIM_TABLES, table_path
+from claimcloak.sources.warehouse import CLAIM_TABLES, SCHEMAS, table_path
 from tests.support import rows_of, select
 
 
@@ -83,6 +84,33 @@ def test_queries_are_listed_shown_and_saved(spark, command, awkward_dir, tmp_pat
     assert spark.read.parquet(str(tmp_path / "sweep")).count() == 6
 
 
+def test_a_trial_release_shows_identifiers_only_on_request(command, awkward_dir):
+    trial_run = ("query", "build_id_list", "--data", awkward_dir)
+    assert "000000001" in command(*trial_run, "--show-identifiers")
+    assert "000000001" not in command(*trial_run)
+
+
+def test_a_release_by_metadata_keeps_its_format_and_policy(
+    spark, command, key_file, awkward_dir, database, tmp_path
+):
+    listed = [("main", "claims", "carrier_lines", "tax_num", "STRING")]
+    database.replace("metadata", literal_frame(spark, listed, SCHEMAS["catalog_columns"]))
+    output, key = ("--output", database.name), ("--key-file", key_file)
+    claims = ("--claims-folder", awkward_dir, "--tables", "carrier_lines", "archive_claims")
+    metadata = ("--metadata", f"{database.name}.metadata", "main", "claims")
+    settings = ("--threshold", 0, "--format", "orc", "--write")
+    command("release", *claims, *metadata, *output, *key, *settings)
+
+    command("publish", *output, "--folder", tmp_path / "public")
+    assert read_publication(spark, str(tmp_path / "public")).where("cnt_bene_id <= 10").count()
+    assert "orc" in command("inventory", *output, "--drop", "x_tin_list")
+    assert not database.has("x_tin_list")
+
+    database.attach({"lines": table_path(awkward_dir, "carrier_lines")})
+    lines = ("--lines", f"{database.name}.lines", "--folder", tmp_path / "payments")
+    assert "overall_median_amt" in command("payments", *lines, *key)
+
+
 def test_a_stream_catches_up_once(command, awkward_dir, tmp_path):
     inbox = tmp_path / "inbox"
     (inbox / "claim_adjustments").mkdir(parents=True)

@@ -2,7 +2,8 @@
 
 import random
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
+from statistics import median_low
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from claimcloak.operators.components import connected_components
 from claimcloak.operators.counts import count_people_and_claims
 from claimcloak.operators.frames import literal_frame
 from claimcloak.operators.hierarchy import resolve_tops
-from claimcloak.operators.joins import lookup_join
+from claimcloak.operators.joins import lookup_join, narrowed_to
+from claimcloak.operators.medians import lower_medians
 from claimcloak.operators.overlap import Panels
+from claimcloak.operators.sightings import with_previous
 from claimcloak.sinks.scratch import materialize
 from claimcloak.sources.warehouse import read_records
 from tests.support import plan_of, records_of, rows_of
@@ -70,7 +73,8 @@ def groups_by_search(links):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_components_of_chains_circles_and_stars_spread_over_several_tasks(spark):
+@pytest.mark.parametrize("task_edges", [5, 10_000])
+def test_components_of_chains_circles_and_stars_spread_over_several_tasks(spark, task_edges):
     rng = random.Random(5)
     links = [(node, node + 1) for node in range(300)]
     links += [(1000 + node, 1000 + (node + 1) % 9) for node in range(9)]
@@ -80,7 +84,7 @@ def test_components_of_chains_circles_and_stars_spread_over_several_tasks(spark)
 
     found = defaultdict(set)
     frame = literal_frame(spark, links, "x bigint, y bigint")
-    for node, component in connected_components(frame, "x", "y").collect():
+    for node, component in connected_components(frame, "x", "y", task_edges=task_edges).collect():
         found[component].add(node)
     assert set(map(frozenset, found.values())) == groups_by_search(links)
     assert all(component in nodes for component, nodes in found.items())
@@ -128,3 +132,44 @@ def test_overlaps_are_exact_wherever_widespread_people_begin(spark, min_shared,
     ]
     pairs = Panels.of(records_of(spark, people)).overlapping_pairs(min_shared, max_spread)
     assert expected and rows_of(pairs) == expected
+
+
+@pytest.mark.parametrize("horizon", [None, 12])
+def test_previous_sightings_are_found_across_blocks_of_any_dates(spark, horizon):
+    rng = random.Random(7)
+    times = {key: rng.sample(range(-130, 130), rng.choice([1, 5, 60])) for key in [*range(20), None]}
+    times[0] += [-(2**31), 2**31 - 1]
+    seen = [(key, time) for key in times for time in times[key]] * 2
+    frame = literal_frame(spark, seen, "key int, time int")
+    found = with_previous(frame, ["key"], "time", horizon).collect()
+    expected = {
+        (key, time): previous
+        for key in times
+        for previous, time in pairwise([None, *sorted(times[key])])
+    }
+    assert len(found) == len(expected)
+    for key, time, previous in found:
+        truth = expected.pop((key, time))
+        assert previous == truth or (previous is None and horizon and time - truth > horizon)
+
+
+def test_medians_are_exact_within_and_across_bins(spark):
+    rng = random.Random(8)
+    groups = {
+        "wide": [rng.randint(-(10**9), 10**9) for _ in range(500)],
+        "one bin": [10**9 + rng.randrange(40) for _ in range(501)],
+        "two": [3, -3],
+        "zeros": [0, 0, 0, 9],
+    }
+    rows = [(name, value) for name in groups for value in [*groups[name], None]] + [("none", None)]
+    medians = lower_medians(literal_frame(spark, rows, "name string, value long"), ["name"], "value")
+    assert dict(medians.collect()) == {name: median_low(groups[name]) for name in groups}
+
+
+def test_a_history_is_narrowed_in_its_scan_to_the_ranges_that_are_wanted(spark):
+    history = materialize(spark.range(10_000), "history")
+    wanted = materialize(spark.range(3, 6).union(spark.range(9_990, 10_005)), "wanted")
+    narrowed = narrowed_to(history, wanted)
+    assert [row.id for row in narrowed.orderBy("id").collect()] == [3, 4, 5, *range(9_990, 10_000)]
+    assert "LessThanOrEqual(id,5)" in plan_of(narrowed)
+    assert "hashpartitioning" not in plan_of(narrowed)

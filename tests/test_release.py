@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimcloak import (
+    ColumnMetadata,
     Layout,
     Policy,
     Reporter,
@@ -16,15 +17,24 @@ from claimcloak import (
     run_release,
     trial,
 )
-from claimcloak.errors import ReleaseError, SourceError, TokenCollisionError, TokenKeyError
+from claimcloak.custody.keys import rotate_key
+from claimcloak.errors import (
+    ReleaseError,
+    SourceError,
+    TokenCollisionError,
+    TokenFunctionError,
+    TokenKeyError,
+)
 from claimcloak.functions.portable_token import python_token
-from claimcloak.functions.tokens import FULL_MODULUS
+from claimcloak.functions.tokens import FULL_MODULUS, Tokenizer
 from claimcloak.operators.counts import LIST_SCHEMA
 from claimcloak.operators.frames import literal_frame
 from claimcloak.plans.publication import publish, read_publication
 from claimcloak.plans.tables import ID_LIST_TABLE, SUMMARY_TABLE, TOKEN_LIST_TABLE, Status
 from claimcloak.plans.token_list import FAILURES_TABLE, TOKENIZED_TABLE, Coverage, save_apart
 from claimcloak.reporting import SILENT
+from claimcloak.sinks.inventory import take_inventory
+from claimcloak.sources.warehouse import SCHEMAS
 from tests.support import rows_of
 
 KEY = "test-key"
@@ -153,6 +163,80 @@ def test_colliding_tokens_are_saved_on_request(released):
     assert {row.vtin for row in result.token_list.collect()} == {"same"}
 
 
+def test_failures_are_counted_by_class_and_a_total_one_keeps_the_old_tokens(released, capsys):
+    def moody(tin, key, modulus):
+        errors = {"1": KeyError, "2": SystemExit, "6": KeyError}
+        if tin[-1] in errors:
+            raise errors[tin[-1]](f"{tin} {key}")
+        return None if tin.endswith("7") else tin[::-1]
+
+    def broken(tin, key, modulus):
+        raise NameError(f"{tin} {key}")
+
+    with pytest.raises(TokenFunctionError) as refusal:
+        build_token_list(released, KEY, dry_run=False, token_function=broken)
+    assert refusal.value.outcomes == {"NameError": 7}
+    assert rows_of(released.read(TOKEN_LIST_TABLE)) == TOKEN_LIST
+
+    result = build_token_list(released, KEY, dry_run=False, token_function=moody)
+    errors = {"IndexError": 1, "KeyError": 2, "SystemExit": 1}
+    assert result.outcomes == {**errors, "null_result": 1, "token": 2}
+    assert result.saved == result.computed and released.table_names() == sorted(TABLES)
+    said = "".join(capsys.readouterr()) + str(refusal.value)
+    assert KEY not in said and "000000011" not in said
+
+
+def test_neither_a_rotation_nor_a_drop_leaves_a_readable_copy(released):
+    rotate_key(released, Tokenizer(KEY), Tokenizer("another-key"))
+    released.drop(SUMMARY_TABLE)
+    assert rows_of(take_inventory(released, TABLES)) == [
+        (ID_LIST_TABLE, 7, 7, True, "parquet"),
+        (TOKEN_LIST_TABLE, 7, 7, True, "parquet"),
+        (SUMMARY_TABLE, 0, 0, None, None),
+    ]
+    folders = Path(urlparse(released.location).path).iterdir()
+    assert sorted(folder.name for folder in folders) == released.table_names()
+
+
+def metadata_for(spark, *columns):
+    rows = [("main", "claims", *column.split("."), "STRING") for column in columns]
+    rows.append(("main", "other", "absent", "tax_num", "STRING"))
+    return ColumnMetadata(literal_frame(spark, rows, SCHEMAS["catalog_columns"]), "main", "claims")
+
+
+def test_metadata_chooses_the_tables_to_open_and_the_columns_to_count(
+    spark, claims, database, monkeypatch
+):
+    opened, read = [], claims.read
+    monkeypatch.setattr(claims, "read", lambda table: opened.append(table) or read(table))
+    metadata = metadata_for(spark, "both.tax_num", "billed.TAX_NUM", "owned.bene_id")
+    result = build_id_list(claims, database, metadata=metadata)
+    assert [row[0] for row in rows_of(result.id_list)] == ["000000016", "000000017"]
+    assert opened == ["both"]
+
+    assert build_id_list(claims, database, metadata=metadata_for(spark)).status is Status.SKIPPED
+    for table in ("absent", "members"):
+        with pytest.raises(SourceError, match=table):
+            build_id_list(claims, database, metadata=metadata_for(spark, f"{table}.tax_num"))
+
+
+def test_a_broken_view_stops_the_release_only_if_it_is_a_source(spark, database):
+    source = trial.empty_database(spark)
+    rows = literal_frame(spark, visits("a", 1, 11), "tax_num string, bene_id int, clm_id int")
+    source.replace("lines", rows)
+
+    def add_broken_view(name, column):
+        source.replace("gone", rows)
+        spark.sql(f"CREATE VIEW {source.name}.{name} AS SELECT {column} FROM {source.name}.gone")
+        source.drop("gone")
+
+    add_broken_view("harmless", "bene_id")
+    assert build_id_list(source, database).id_list.count() == 1
+    add_broken_view("stale", "tax_num")
+    with pytest.raises(SourceError, match="stale"):
+        build_id_list(source, database)
+
+
 def test_an_empty_list_skips_stage_two_but_a_whole_release_keeps_no_old_tokens(claims, released):
     strict = Policy(threshold=100)
     assert build_id_list(claims, released, dry_run=False, policy=strict).id_list.isEmpty()
@@ -242,3 +326,11 @@ def test_a_refused_publication_leaves_the_earlier_one_current(spark, tmp_path, b
     with pytest.raises(ReleaseError):
         publish(literal_frame(spark, [*TOKEN_LIST, bad_row], LIST_SCHEMA), str(tmp_path))
     assert rows_of(read_publication(spark, str(tmp_path))) == earlier
+
+
+def test_a_list_that_lost_all_its_tokens_is_not_published(spark, tmp_path):
+    token_list = literal_frame(spark, TOKEN_LIST, LIST_SCHEMA)
+    earlier = rows_of(publish(token_list, str(tmp_path)))
+    with pytest.raises(ReleaseError, match="None of 6"):
+        publish(token_list.withColumn("vtin", F.lit(None).cast("string")), str(tmp_path))
+    assert rows_of(read_publication(spark, str(tmp_path))) == earlier

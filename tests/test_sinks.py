@@ -9,10 +9,11 @@ from claimcloak import trial
 from claimcloak.errors import ReleaseError
 from claimcloak.operators.frames import literal_frame
 from claimcloak.sinks.database import Database
-from claimcloak.sinks.filesystem import stored_within
+from claimcloak.sinks.filesystem import exists, stored_within
+from claimcloak.sinks.inventory import take_inventory
 from claimcloak.sinks.keyed_table import KeyedTable
 from claimcloak.sinks.ledger import Ledger
-from claimcloak.sinks.scratch import cached, materialize, scratch_path
+from claimcloak.sinks.scratch import cached, materialize, materialized, scratch_path
 from claimcloak.sinks.versions import VersionedFolder
 from tests import warehouses
 from tests.support import failing, plan_of, rows_of
@@ -35,6 +36,18 @@ def test_a_failed_write_keeps_the_old_table_and_shows_no_new_one(spark, database
             database.replace(table, failing(spark.range(5)))
     assert database.table_names() == ["kept"]
     assert database.read("kept").count() == 3
+    stored = take_inventory(database, ["kept", "never_made"]).select("table_name", "stored_rows")
+    assert rows_of(stored) == [("kept", 3), ("never_made", 0)]
+
+
+def test_the_format_is_the_callers_choice_and_a_stray_copy_shows(spark, database):
+    database.replace("numbers", spark.range(3))
+    Database(spark, database.name, "orc").replace("numbers", spark.range(5))
+    assert rows_of(take_inventory(database, ["numbers"])) == [("numbers", 5, 5, True, "orc")]
+    spark.range(2).write.parquet(f"{database.location}/numbers.versions/1")
+    assert take_inventory(database, ["numbers"]).first().stored_rows == 7
+    with pytest.raises(ReleaseError, match="format"):
+        Database(spark, database.name, "orc LOCATION '/'")
 
 
 def test_creating_refuses_an_existing_table_and_dropping_an_absent_one_is_fine(spark, database):
@@ -85,6 +98,10 @@ def test_upserts_equal_a_dictionary_across_merges_and_replays(spark, tmp_path):
         assert dict(table.read().collect()) == expected
     assert plan_of(table.read()).count("FileScan") == 2
 
+    some = table.lookup(materialize(literal_frame(spark, [("a",), ("z",)], "name string"), "keys"))
+    assert rows_of(some) == [("a", 5)]
+    assert plan_of(some).index("Exchange hashpartitioning") < plan_of(some).index("LeftSemi")
+
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_ledger_keeps_each_row_once_and_is_never_shuffled(spark, database):
@@ -106,6 +123,13 @@ def test_materialized_rows_lie_in_the_shared_folder_without_their_lineage(spark)
     assert rows.count() == 5 and "Aggregate" not in plan_of(rows)
 
 
+def test_rows_materialized_for_a_block_are_gone_after_it(spark):
+    with materialized(spark.range(5), "brief") as rows:
+        files = rows.inputFiles()
+        assert rows.count() == 5
+    assert files and not any(exists(spark, path) for path in files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ReleaseError, match="spark.checkpoint.dir"):

@@ -89,6 +89,23 @@ def test_a_supplied_function_may_have_keyword_only_parameters_of_any_name(spark)
     assert tokens_of(spark, Tokenizer("k", 9, legacy), ["1"]) == {"1": "T-1-k-9"}
 
 
+@pytest.mark.parametrize(
+    "function",
+    [
+        lambda tin, key, *, modulus=10**12: f"{tin}{key}{modulus}",
+        lambda *, ein, main_key, modulus=10**12: f"{ein}{main_key}{modulus}",
+        lambda *, key, modulus, tin: f"{tin}{key}{modulus}",
+        lambda key, modulus, tin: f"{tin}{key}{modulus}",
+        lambda a, /, b=None, *, c=None, d="": f"{a}{b}{c}{d}",
+        lambda a, prefix="", *, b, c: f"{prefix}{a}{b}{c}",
+        lambda *both, size, prefix="": f"{prefix}{both[0]}{both[1]}{size}",
+        lambda **named: "{tin}{key}{modulus}".format(**named),
+    ],
+)
+def test_arguments_go_by_their_usual_names_and_otherwise_in_order(spark, function):
+    assert tokens_of(spark, Tokenizer("k", 9, function), ["1"]) == {"1": "1k9"}
+
+
 @pytest.mark.parametrize("function", ["text", lambda tin: tin, lambda *, a, b, c, d: a])
 def test_a_function_that_cannot_take_the_three_values_is_refused_at_once(function):
     with pytest.raises(TokenKeyError):
