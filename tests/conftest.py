@@ -1,15 +1,18 @@
 """The Spark session and the warehouses that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from claimcloak import trial
+from claimcloak.query_index import ready_made_queries
 from claimcloak.session import local_session
 from claimcloak.sinks.database import Database
 from tests import warehouses
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -43,6 +46,17 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return warehouses.write(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path: Path) -> Callable[..., list[tuple]]:
+    """Run a ready-made query on a warehouse of the given rows, and return its rows in order."""
+
+    def run(query: str, **rows_by_table: list[dict]) -> list[tuple]:
+        data_dir = warehouses.write(tmp_path, **rows_by_table)
+        return rows_of(ready_made_queries()[query](spark, data_dir))
+
+    return run
+
+
 @pytest.fixture
 def database(spark: SparkSession) -> Database:
     return trial.empty_database(spark)
