@@ -31,8 +31,9 @@ def document_key(*further: str) -> Column:
 
     Rows get the same key if they agree in id, text and the further columns.
     """
-    content = F.xxhash64(text_or_empty(), *further)
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), content.alias("content"))
+    # Typed as it comes back from storage, or a join would cast it and so shuffle once more.
+    key = F.struct("doc_id", F.xxhash64(text_or_empty(), *further))
+    return key.cast("struct<doc_id: long, content: long>")
 
 
 def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
