@@ -46,9 +46,8 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) ->
     scatter = F.pmod(F.xxhash64("*", F.spark_partition_id()), F.lit(SPREAD)).cast("int")
     salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.lit([0]))
     # Equal keys hash alike only if they have the same type.
-    lookup = lookup.withColumns(
-        {name: F.col(name).try_cast(rows.schema[name].dataType) for name in key}
-    )
+    fields = rows.schema.toNullable()
+    lookup = lookup.withColumns({name: F.col(name).try_cast(fields[name].dataType) for name in key})
     return (
         rows.withColumn("_salt", F.when(is_hot, scatter).otherwise(0))
         .join(lookup.withColumn("_salt", F.explode(salts)), [*key, "_salt"], how)

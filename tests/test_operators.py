@@ -57,6 +57,14 @@ def test_a_salted_join_spreads_hot_keys_and_null_keys_over_the_tasks(skewed, loo
     assert tasks[0] == tasks[None] == 4
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_salted_join_takes_a_computed_struct_as_its_key(skewed, lookup):
+    key = F.struct(F.xxhash64(F.col("key").cast("long")).alias("hash"))
+    stored = materialize(lookup.withColumn("key", key), "lookup")
+    joined = lookup_join(skewed.withColumn("key", key), stored, "key")
+    assert joined.count() == skewed.join(lookup, "key").count()
+
+
 def test_only_a_lookup_of_measured_size_is_broadcast(spark, skewed, lookup):
     assert "ResolvedHint" in plan_of(lookup_join(skewed, lookup, "key"), "extended")
     unmeasured = spark.range(5).toDF("key")
