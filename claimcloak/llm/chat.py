@@ -1,7 +1,8 @@
 """Format conversations for training, with a loss mask and a round trip through the grammar.
 
-Spark sorts the turns, and a task streams over them, so no conversation is ever held whole: one
-that is very long comes out in several parts, cut between turns.
+A conversation is cut into stretches of turn numbers, which different tasks format, so even one
+with a large share of all rows is spread over the cluster. Spark sorts the turns and a task streams
+over them, holding one part of bounded size at a time.
 """
 
 import hashlib
@@ -10,7 +11,7 @@ from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,15 +19,19 @@ from pyspark.sql.types import StructType
 from claimcloak.llm.arrays import CHUNK_BYTES
 from claimcloak.llm.chat_template import ChatTemplate, Turn
 from claimcloak.llm.documents import text_or_empty
+from claimcloak.operators.joins import lookup_join
+from claimcloak.sinks.scratch import materialize
 
 FORMATTED_SCHEMA = (
-    "conv_id long, part int, text string, loss_spans array<struct<start: long, end: long>>"
+    "conv_id long, stretch long, part int, text string, "
+    "loss_spans array<struct<start: long, end: long>>"
 )
 DIGEST_SCHEMA = (
     "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
     "formatted_chars long"
 )
 DEFAULT_TEMPLATE = ChatTemplate()
+STRETCH_TURNS = 4096
 ROWS_AT_ONCE = 1000
 
 
@@ -40,9 +45,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render each conversation as text that provably parses back into its turns.
 
-    Turns are in order of `turn`, null last, and ties in order of role and text. Every row is a
-    turn, repeated ones too. A null role or text is empty, and rows with a null `conv_id` form one
-    conversation. No text is shortened.
+    Turns are in order of `turn`, and ties in order of role and text; a null `turn` comes last in
+    stretch 0. Every row is a turn, repeated ones too. A null role or text is empty, and rows with
+    a null `conv_id` form one conversation. No text is shortened.
 
     Args:
         turns: `conv_id`, `turn`, `role` and `text`; other columns are ignored.
@@ -52,20 +57,20 @@ def format_conversations(
         part_chars: A part also ends with the turn that takes its content to so many code points.
 
     Returns:
-        `conv_id`, `part` from 0, the formatted `text`, and `loss_spans`: the code points of that
-        text to train on, from `start` up to but not including `end`. The parts of a conversation
-        follow each other within one partition.
+        `conv_id`; `stretch` and `part`, which put a long conversation's rows in order and are 0
+        for an ordinary one; the formatted `text`; and `loss_spans`, the code points of that text
+        to train on, from `start` up to but not including `end`.
     """
     schema = StructType.fromDDL(FORMATTED_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def format_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready, chars = [], 0
-        for conv_id, rows in _conversations(batches):
+        for place, rows in groupby(_rows(batches), itemgetter("conv_id", "stretch")):
             for part, its_turns in enumerate(_parts(rows, part_turns, part_chars)):
                 text, parsed = template.format(its_turns)
                 spans = [(start, end) for turn, start, end in parsed if turn.role in trained_roles]
-                ready.append({"conv_id": conv_id, "part": part, "text": text, "loss_spans": spans})
+                ready.append(dict(zip(schema.names, (*place, part, text, spans), strict=True)))
                 chars += len(text)
                 if chars >= CHUNK_BYTES:
                     yield pa.RecordBatch.from_pylist(ready, arrow_schema)
@@ -75,52 +80,71 @@ def format_conversations(
     return (
         turns.select(
             F.col("conv_id").cast("long").alias("conv_id"),
+            _stretch().alias("stretch"),
             "turn",
             F.coalesce("role", F.lit("")).alias("role"),
             text_or_empty().alias("text"),
         )
-        .repartition("conv_id")
+        .repartition("conv_id", "stretch")
         .sortWithinPartitions("conv_id", F.asc_nulls_last("turn"), "role", "text")
         .mapInArrow(format_partition, schema)
     )
 
 
 def digest_conversations(
-    formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE, *, in_order: bool = False
+    formatted: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE
 ) -> DataFrame:
     """Read formatted conversations back into digests that can be compared with their source.
 
-    Args:
-        formatted: A result of `format_conversations`.
-        template: The template that it was made with.
-        in_order: Whether the rows come straight from that function, which saves sorting them.
+    SHA-256 is sequential, so the parts of a conversation stream through one task.
 
     Returns:
         Per `conv_id`: `n_turns`; `turns_sha256` over the role and text of each turn, each followed
         by a line feed; `loss_chars` and `loss_sha256` of the unescaped text under the loss mask;
         and `formatted_chars`.
     """
+    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "stretch", "part")
+    return _digest_in_order(in_order, template)
+
+
+def format_and_digest(turns: DataFrame, template: ChatTemplate = DEFAULT_TEMPLATE) -> DataFrame:
+    """The digests of newly formatted conversations; only those of several stretches move twice."""
+    keyed = turns.select(F.struct("conv_id").alias("key"), "conv_id", "turn", "role", "text")
+    spread = (
+        keyed.groupBy("key")
+        .agg((F.min(_stretch()) != F.max(_stretch())).alias("is_spread"))
+        .where("is_spread")
+    )
+    spread = materialize(spread, "spread-conversations")
+    short, long = (
+        format_conversations(lookup_join(keyed, spread, "key", how), template)
+        for how in ("left_anti", "left_semi")
+    )
+    return _digest_in_order(short, template).union(digest_conversations(long, template))
+
+
+def _stretch() -> Column:
+    return F.coalesce(F.floor(F.col("turn") / STRETCH_TURNS), F.lit(0))
+
+
+def _digest_in_order(formatted: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Digest conversations whose parts follow each other within one partition."""
     schema = StructType.fromDDL(DIGEST_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
     def digest_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        digests = (_digest(conv_id, parts, template) for conv_id, parts in _conversations(batches))
+        conversations = groupby(_rows(batches), itemgetter("conv_id"))
+        digests = (_digest(conv_id, parts, template) for conv_id, parts in conversations)
         for rows in batched(digests, ROWS_AT_ONCE):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    if not in_order:
-        formatted = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
     return formatted.select("conv_id", "text", "loss_spans").mapInArrow(digest_partition, schema)
 
 
-def _conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
-    rows = (
-        row
-        for batch in batches
-        for start in range(0, len(batch), ROWS_AT_ONCE)
-        for row in batch.slice(start, ROWS_AT_ONCE).to_pylist()
-    )
-    return groupby(rows, itemgetter("conv_id"))
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            yield from batch.slice(start, ROWS_AT_ONCE).to_pylist()
 
 
 def _parts(rows: Iterable[dict], part_turns: int, part_chars: int) -> Iterator[list[Turn]]:

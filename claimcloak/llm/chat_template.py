@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Iterator, Sequence
-from itertools import zip_longest
 from typing import NamedTuple
 
 
@@ -46,25 +45,24 @@ class ChatTemplate:
         halves = [(re.escape(control[0]), re.escape(control[1:])) for control in controls]
         self._control = re.compile("|".join(map(re.escape, controls)))
         self._to_escape = re.compile("|".join(rf"{head}(?=\\*{rest})" for head, rest in halves))
-        self._escaped = re.compile("|".join(rf"{head}\\(?=\\*{rest})" for head, rest in halves))
+        self._escape = re.compile("|".join(rf"{head}\\(?=\\*{rest})" for head, rest in halves))
 
     def format(self, turns: Sequence[Turn]) -> tuple[str, list[ParsedTurn]]:
         """Render the turns, escaping those that conflict, until parsing gives them all back."""
         rendered = [self._render(turn) for turn in turns]
-        escaped = set()
         while True:
             text = "".join(rendered)
             parsed = list(self.parse(text))
-            pairs = zip_longest(turns, (found.turn for found in parsed))
-            conflict = next((at for at, (ours, read) in enumerate(pairs) if ours != read), None)
-            if conflict is None:
+            if [found.turn for found in parsed] == list(turns):
                 return text, parsed
-            if conflict in escaped:
+            # A conflict derails the parser, so each turn is reparsed alone to find all of them.
+            mended = [
+                own if [found.turn for found in self.parse(own)] == [turn] else self._escaped(turn)
+                for turn, own in zip(turns, rendered, strict=True)
+            ]
+            if mended == rendered:
                 raise ValueError("The control strings of this template overlap ambiguously.")
-            escaped.add(conflict)
-            role, content = turns[conflict]
-            role = role.replace("%", "%25").replace("\n", "%0A")
-            rendered[conflict] = self._render(Turn(self._escape(role), self._escape(content)))
+            rendered = mended
 
     def parse(self, text: str) -> Iterator[ParsedTurn]:
         """Read turns from left to right, stopping at the first that breaks the grammar."""
@@ -84,10 +82,12 @@ class ChatTemplate:
 
     def unescape(self, content: str) -> str:
         """The original of a turn's content as it stands in a formatted text."""
-        return self._escaped.sub(lambda found: found[0][0], content)
+        return self._escape.sub(lambda found: found[0][0], content)
 
-    def _escape(self, content: str) -> str:
-        return self._to_escape.sub(lambda found: f"{found[0]}\\", content)
+    def _escaped(self, turn: Turn) -> str:
+        role = turn.role.replace("%", "%25").replace("\n", "%0A")
+        role, text = (self._to_escape.sub(r"\g<0>\\", content) for content in (role, turn.text))
+        return self._render(Turn(role, text))
 
     def _render(self, turn: Turn) -> str:
         return f"{self.opening}{turn.role}\n{turn.text}{self.closing}\n"

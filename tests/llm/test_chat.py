@@ -5,8 +5,9 @@ from hashlib import sha256
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from claimcloak.llm.chat import digest_conversations, format_conversations
+from claimcloak.llm.chat import digest_conversations, format_and_digest, format_conversations
 from claimcloak.llm.chat_template import ChatTemplate, Turn
 from claimcloak.operators.frames import literal_frame
 from tests.llm.corpora import with_clashes
@@ -49,7 +50,7 @@ def test_odd_rows_have_a_fixed_order_and_only_assistant_text_is_trained_on(spark
         (1, 0, None, None),
         (None, 0, "assistant", ""),
     ]
-    (_, _, text, spans), unnamed = rows_of(format_conversations(turns_of(spark, rows)))
+    (*_, text, spans), unnamed = rows_of(format_conversations(turns_of(spark, rows)))
     assert [found.turn for found in ChatTemplate().parse(text)] == [
         ("", ""),
         ("assistant", "😀 b"),
@@ -58,23 +59,29 @@ def test_odd_rows_have_a_fixed_order_and_only_assistant_text_is_trained_on(spark
         ("user", "last"),
     ]
     assert [text[start:end] for start, end in spans] == ["😀 b", "😀 b"]
-    assert unnamed == (None, 0, "<|im_start|>assistant\n<|im_end|>\n", [(22, 22)])
+    assert unnamed == (None, 0, 0, "<|im_start|>assistant\n<|im_end|>\n", [(22, 22)])
 
 
-def test_digests_of_a_conversation_in_parts_equal_those_of_its_source(spark):
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_hot_conversation_is_spread_over_tasks_and_its_digests_equal_its_source(spark):
     turns = [(["user", "assistant"][turn % 2], f"{turn} {FORGED}") for turn in range(1500)]
     turns.append(("assistant", "é" * 2_000_000))
-    rows = [(7, number, *turn) for number, turn in enumerate(turns)]
-    formatted = format_conversations(turns_of(spark, rows[::-1]), part_turns=40)
+    # Conversation 7 has its turn numbers far apart, as if it had a hundred times as many rows.
+    rows = [(7, 100 * number, *turn) for number, turn in enumerate(turns)]
+    rows += [(8, number, *turn) for number, turn in enumerate(turns)]
+    frame = turns_of(spark, rows[::-1])
+    formatted = format_conversations(frame, part_turns=40)
+    parts = formatted.where("conv_id = 7").select(F.length("text"), F.spark_partition_id())
+    lengths, tasks = zip(*parts.collect(), strict=True)
+    assert len(set(tasks)) > 1
+
     said = "".join(f"{role}\n{text}\n" for role, text in turns)
     trained = "".join(text for role, text in turns if role == "assistant")
-    lengths = [len(row.text) for row in formatted.collect()]
     digests = [sha256(text.encode()).hexdigest() for text in (said, trained)]
-    expected = [(7, len(turns), digests[0], len(trained), digests[1], sum(lengths))]
-    assert len(lengths) == 38
-    assert rows_of(digest_conversations(formatted, in_order=True)) == expected
-    assert rows_of(digest_conversations(formatted.repartition(5))) == expected
+    figures = (len(turns), digests[0], len(trained), digests[1], sum(lengths))
+    assert rows_of(format_and_digest(frame)) == [(7, *figures), (8, *figures)]
+    assert rows_of(digest_conversations(formatted.repartition(5))) == [(7, *figures), (8, *figures)]
 
 
 def test_an_empty_table_gives_no_rows(spark):
-    assert digest_conversations(format_conversations(turns_of(spark, []))).isEmpty()
+    assert format_and_digest(turns_of(spark, [])).isEmpty()
