@@ -11,11 +11,13 @@ from claimcloak.llm.dom import Node
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that name a part of the page around the article.
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
+    "ad ads advert advertisement adverts aside banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies share sidebar social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "navigation newsletter notice pagination popup promo related replies reply share side sidebar "
+    "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# The id of a heading is made from its own words, which may be any of those.
+HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A name that begins like this describes its element instead of naming it, as in `has-sidebar`.
 DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 MAX_LINK_SHARE = 0.7
@@ -31,7 +33,7 @@ def mark_furniture(nodes: Sequence[Node]) -> list[bool]:
 
     def is_marked(at: int, node: Node) -> bool:
         wraps_article = mains[at] or (titles[at] and 2 * chars[at] > chars[0])
-        if at == 0 or wraps_article:
+        if at == 0 or wraps_article or (in_article[at] and node.tag in HEADING_TAGS):
             return False
         is_link_list = node.tag != "article" and link_chars[at] > MAX_LINK_SHARE * chars[at]
         words = {node.tag} & FURNITURE_TAGS | _name_words(node) & FURNITURE_WORDS
