@@ -105,7 +105,7 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """One row of each group, with all its columns whatever these are called."""
-    kept = mark_near_duplicates(docs, similarity).where("kept").select("key")
+    kept = mark_near_duplicates(docs, similarity).where("kept").select("key").distinct()
     return one_row_per_key(docs, document_key()).join(kept, "key", "left_semi").select("row.*")
 
 

@@ -34,7 +34,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 
 def prose(rng: random.Random, words: int) -> list[str]:
     """Words that are all but certain to repeat no passage of another call."""
-    return [f"{rng.choice(['w', 'é', 'Long-Word-', '語'])}{rng.randrange(10**6)}" for _ in range(words)]
+    stems = ["w", "é", "Long-Word-", "語"]
+    return [f"{rng.choice(stems)}{rng.randrange(10**6)}" for _ in range(words)]
 
 
 def words_of(text: str | None) -> list[str]:

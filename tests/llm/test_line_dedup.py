@@ -94,5 +94,5 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_sample_equals_a_plain_python_version(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(sample_dir, "documents")}
-    found = {row.doc_id: row.text for row in queries.without_template_lines(spark, sample_dir).collect()}
+    found = dict(row[:2] for row in queries.without_template_lines(spark, sample_dir).collect())
     assert found == cleaned_one_line_at_a_time(texts, TemplateRules()) != texts

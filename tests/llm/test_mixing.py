@@ -18,8 +18,8 @@ def corpus():
         (doc_id, "w " * int(rng.paretovariate(1.5) * 20), source)
         for doc_id, source in enumerate(sources)
     ]
-    odd = [(900, None, "hot"), (901, " ", "mute"), (None, "w " * 30, "é"), (902, "w\n" * 9000, "hot")]
-    return rows + odd + rows[400:403]
+    odd = [(900, None, "hot"), (901, " ", "mute"), (None, "w " * 30, "é")]
+    return [*rows, *odd, (902, "w\n" * 9000, "hot"), *rows[400:403]]
 
 
 @pytest.mark.usefixtures("no_broadcast")

@@ -29,7 +29,9 @@ def matches_by_trying_all(vectors, query_ids, k):
 
 
 @pytest.mark.parametrize(
-    ("density", "largest", "block_values"), [(1, 2, 600), (0.03, 10**8, 10**6)], ids=["tied", "sparse"]
+    ("density", "largest", "block_values"),
+    [(1, 2, 600), (0.03, 10**8, 10**6)],
+    ids=["tied", "sparse"],
 )
 def test_matches_are_exact_across_blocks(spark, density, largest, block_values):
     rng = random.Random(7)

@@ -36,7 +36,8 @@ def test_intervals_equal_a_comparison_of_all_windows(spark, window):
     found = rows_of(remove_repeated_passages(docs, window=window, shard_bytes=20_000))
 
     expected = removed_by_comparing_windows(texts, window)
-    for (_, left, n_words, n_removed, spans), text, gone in zip(found, texts, expected, strict=True):
+    for row, text, gone in zip(found, texts, expected, strict=True):
+        _, left, n_words, n_removed, spans = row
         words = words_of(text)
         assert (n_words, n_removed) == (len(words), len(gone))
         assert words_of(left) == [word for at, word in enumerate(words) if at not in gone]
