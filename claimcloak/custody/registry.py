@@ -28,6 +28,8 @@ def merge_year(database: Database, token_list: DataFrame, year: int) -> DataFram
     New identifiers are inserted, returning ones updated and absent ones kept. A token once
     issued never changes. Merging a year again, or out of order, gives the same registry.
     """
+    # A merge that stopped in the middle of its switch must not look like an empty registry.
+    database.recover(REGISTRY_TABLE)
     listed = tokenized(token_list).select(
         "tin",
         F.col("vtin").alias("new_vtin"),

@@ -42,7 +42,6 @@ class Database:
         self.spark = spark
         self.name = name
         self.table_format = table_format
-        self._working_on: set[str] = set()
 
     @classmethod
     def create(
@@ -135,7 +134,7 @@ class Database:
         draft = table + DRAFT_SUFFIX
         noted = {name: value for name, value in properties.items() if value is not None}
         noted["version"] = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
-        self.recover(table)
+        self._settle_draft(table)
         try:
             self._fill(draft, rows)
             if check is not None:
@@ -156,24 +155,18 @@ class Database:
 
     def recover(self, table: str) -> None:
         """Finish a replacement that stopped after its rows were complete; undo any other."""
-        if self.version(table + DRAFT_SUFFIX):
-            self._promote_draft(table)
-        else:
-            self._drop(table + DRAFT_SUFFIX)
-        if table not in self._working_on:
-            self._drop(table + WORK_SUFFIX)
+        self._settle_draft(table)
+        self._drop(table + WORK_SUFFIX)
 
     @contextmanager
     def working_copy(self, table: str, rows: DataFrame) -> Iterator[DataFrame]:
         """Compute rows for a table exactly once, and keep them only until the block ends."""
         copy = table + WORK_SUFFIX
         self._drop(copy)
-        self._working_on.add(table)
         try:
             self._fill(copy, rows)
             yield self.read(copy)
         finally:
-            self._working_on.discard(table)
             self._drop(copy)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
@@ -230,6 +223,15 @@ class Database:
         self.create_empty(table, rows.schema)
         rows.write.insertInto(self.qualified(table))
 
+    def _settle_draft(self, table: str) -> None:
+        draft = table + DRAFT_SUFFIX
+        if not self.has(draft):
+            return
+        if self.version(draft):
+            self._promote_draft(table)
+        else:
+            self._drop(draft)
+
     def _promote_draft(self, table: str) -> None:
         self._drop(table)
         self._sql(f"ALTER TABLE {{}} RENAME TO {quoted(table)}", table + DRAFT_SUFFIX)

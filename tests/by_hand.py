@@ -13,9 +13,7 @@ ZERO = "000000000"
 def billed(tin: str | None, people: Iterable[int | None], **fields) -> list[dict]:
     """One row under `tax_num` per person, whose claim has the person's number by default."""
     usual = {"clm_thru_dt": date(2025, 1, 15), "load_ts": datetime(2025, 2, 1)}
-    return [
-        {"tax_num": tin, "bene_id": person, "clm_id": person, **usual, **fields} for person in people
-    ]
+    return [{"tax_num": tin, "bene_id": who, "clm_id": who, **usual, **fields} for who in people]
 
 
 def owned(tin: str | None, people: Iterable[int | None], **fields) -> list[dict]:

@@ -145,7 +145,8 @@ def test_overlaps_are_exact_wherever_widespread_people_begin(spark, min_shared,
 @pytest.mark.parametrize("horizon", [None, 12])
 def test_previous_sightings_are_found_across_blocks_of_any_dates(spark, horizon):
     rng = random.Random(7)
-    times = {key: rng.sample(range(-130, 130), rng.choice([1, 5, 60])) for key in [*range(20), None]}
+    keys = [*range(20), None]
+    times = {key: rng.sample(range(-130, 130), rng.choice([1, 5, 60])) for key in keys}
     times[0] += [-(2**31), 2**31 - 1]
     seen = [(key, time) for key in times for time in times[key]] * 2
     frame = literal_frame(spark, seen, "key int, time int")
@@ -170,7 +171,8 @@ def test_medians_are_exact_within_and_across_bins(spark):
         "zeros": [0, 0, 0, 9],
     }
     rows = [(name, value) for name in groups for value in [*groups[name], None]] + [("none", None)]
-    medians = lower_medians(literal_frame(spark, rows, "name string, value long"), ["name"], "value")
+    frame = literal_frame(spark, rows, "name string, value long")
+    medians = lower_medians(frame, ["name"], "value")
     assert dict(medians.collect()) == {name: median_low(groups[name]) for name in groups}
 
 

@@ -82,7 +82,8 @@ def test_a_gain_of_ten_between_releases_is_a_risk_and_eleven_is_not(answer):
     lines = [
         row
         for tin, first, then in ((A, 11, 21), (B, 11, 22), (C, 10, 12), (D, 11, 11))
-        for row in billed(tin, range(first), load_ts=before) + billed(tin, range(then), load_ts=after)
+        for people, loaded in ((first, before), (then, after))
+        for row in billed(tin, range(people), load_ts=loaded)
     ]
     assert answer("differencing_risk", carrier_lines=lines) == [(A, date(2025, 7, 1), 11, 21, 10)]
 
@@ -132,8 +133,8 @@ def test_the_latest_decision_wins_and_a_tie_goes_to_the_greater_change_id(answer
         "recount_after_adjustments",
         carrier_lines=[row for tin in panels for row in billed(tin, panels[tin], line_num=1) * 2],
         claim_adjustments=[
-            {**dict(zip(fields, values, strict=True)), "line_num": 1, "adj_ts": datetime(2025, m, 1)}
-            for *values, m in changes
+            dict(zip(fields, values, strict=True), line_num=1, adj_ts=datetime(2025, month, 1))
+            for *values, month in changes
         ],
     )
     assert found == [(A, "withdrawn", 11, 10), (B, "added", 10, 11), (C, "recounted", 12, 11)]
