@@ -1,15 +1,15 @@
 """Read a web page as a tree of styled elements with blocks of text.
 
 Elements are named by their path of tags, classes and ids, so that pages built from one template
-get the same nodes. Plain paragraphs, headings, lists and table cells belong to the node that
-contains them.
+get the same nodes. Plain paragraphs, headings and list items belong to the node that contains them.
 """
 
 import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from typing import NamedTuple
+from typing import NamedTuple, Protocol
 
 VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -19,12 +19,12 @@ INVISIBLE_TAGS = frozenset(
     "title video".split()
 )
 TEXT_TAGS = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li ol p "
-    "pre summary table tbody td tfoot th thead tr ul".split()
+    "address blockquote caption dd dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup legend li p pre "
+    "summary tbody tfoot th thead".split()
 )
 CONTAINER_TAGS = frozenset(
-    "article aside center details dialog div fieldset footer form header main menu nav "
-    "section".split()
+    "article aside center details dialog div dl fieldset footer form header main menu nav ol "
+    "section table td tr ul".split()
 )
 BLOCK_TAGS = TEXT_TAGS | CONTAINER_TAGS
 # Start tags that end an open element without its end tag.
@@ -43,6 +43,12 @@ NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
+class HasParent(Protocol):
+    """A node in a list whose first entry is the root, and in which parents precede children."""
+
+    parent: int
+
+
 @dataclass
 class Node:
     """All elements of a page that have one path. A parent comes before its children."""
@@ -82,6 +88,22 @@ def parse_page(html: str | None) -> tuple[list[Node], list[Block]]:
     return reader.nodes, reader.blocks
 
 
+def branch_totals(nodes: Sequence[HasParent], values: Sequence[float]) -> list[float]:
+    """Each node's value plus those of all nodes below it."""
+    totals = list(values)
+    for at in range(len(nodes) - 1, 0, -1):
+        totals[nodes[at].parent] += totals[at]
+    return totals
+
+
+def inherited(nodes: Sequence[HasParent], flags: Sequence[bool]) -> list[bool]:
+    """Whether each node, or any node above it, has the flag."""
+    passed_down = list(flags)
+    for at, node in enumerate(nodes):
+        passed_down[at] = passed_down[at] or passed_down[node.parent]
+    return passed_down
+
+
 class _PageReader(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)

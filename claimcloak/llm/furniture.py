@@ -6,7 +6,7 @@ nor any furniture of a site with a single page. These marks give such branches n
 
 from collections.abc import Sequence
 
-from claimcloak.llm.dom import Node
+from claimcloak.llm.dom import Node, branch_totals, inherited
 
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that name a part of the page around the article.
@@ -16,8 +16,8 @@ FURNITURE_WORDS = frozenset(
     "navigation newsletter notice pagination popup promo related replies reply share side sidebar "
     "social sponsor sponsored subscribe toolbar topbar widget".split()
 )
-# The id of a heading is made from its own words, which may be any of those.
-HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Within an article, a heading's id may hold any of those words, and a table cell may be a link.
+CONTENT_TAGS = frozenset("h1 h2 h3 h4 h5 h6 td tr".split())
 # A name that begins like this describes its element instead of naming it, as in `has-sidebar`.
 DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 MAX_LINK_SHARE = 0.7
@@ -25,15 +25,15 @@ MAX_LINK_SHARE = 0.7
 
 def mark_furniture(nodes: Sequence[Node]) -> list[bool]:
     """Whether each node is marked as furniture, is mostly links, or lies outside the article."""
-    chars = _branch_totals(nodes, [node.chars for node in nodes])
-    link_chars = _branch_totals(nodes, [node.link_chars for node in nodes])
-    titles = _branch_totals(nodes, [node.has_title for node in nodes])
-    mains = _branch_totals(nodes, [_is_main(node) for node in nodes])
-    in_article = _inherited(nodes, [node.tag == "article" for node in nodes])
+    chars = branch_totals(nodes, [node.chars for node in nodes])
+    link_chars = branch_totals(nodes, [node.link_chars for node in nodes])
+    titles = branch_totals(nodes, [node.has_title for node in nodes])
+    mains = branch_totals(nodes, [_is_main(node) for node in nodes])
+    in_article = inherited(nodes, [node.tag == "article" for node in nodes])
 
     def is_marked(at: int, node: Node) -> bool:
         wraps_article = mains[at] or (titles[at] and 2 * chars[at] > chars[0])
-        if at == 0 or wraps_article or (in_article[at] and node.tag in HEADING_TAGS):
+        if at == 0 or wraps_article or (in_article[at] and node.tag in CONTENT_TAGS):
             return False
         is_link_list = node.tag != "article" and link_chars[at] > MAX_LINK_SHARE * chars[at]
         words = {node.tag} & FURNITURE_TAGS | _name_words(node) & FURNITURE_WORDS
@@ -41,8 +41,8 @@ def mark_furniture(nodes: Sequence[Node]) -> list[bool]:
             return bool(words - {"header"})
         return is_link_list or bool(words)
 
-    furniture = _inherited(nodes, [is_marked(at, node) for at, node in enumerate(nodes)])
-    for inside in (_inherited(nodes, [_is_main(node) for node in nodes]), in_article):
+    furniture = inherited(nodes, [is_marked(at, node) for at, node in enumerate(nodes)])
+    for inside in (inherited(nodes, [_is_main(node) for node in nodes]), in_article):
         left = [0 if marked else node.chars for node, marked in zip(nodes, furniture, strict=True)]
         within = sum(count for count, is_inside in zip(left, inside, strict=True) if is_inside)
         has_title = any(inside[at] and left[at] and node.has_title for at, node in enumerate(nodes))
@@ -51,6 +51,14 @@ def mark_furniture(nodes: Sequence[Node]) -> list[bool]:
     return furniture
 
 
+def mark_plain_article(nodes: Sequence[Node]) -> list[bool]:
+    """Whether each node is an `article`, or is reached from one through unnamed elements only."""
+    plain = [False] * len(nodes)
+    for at, node in enumerate(nodes):
+        plain[at] = node.tag == "article" or (plain[node.parent] and not node.names)
+    return plain
+
+
 def _is_main(node: Node) -> bool:
     return node.tag == "main" or node.names == ("main",)
 
@@ -58,19 +66,3 @@ def _is_main(node: Node) -> bool:
 def _name_words(node: Node) -> set[str]:
     naming = (name for name in node.names if not name.startswith(DESCRIBING_PREFIXES))
     return {word for name in naming for word in name.split("-")}
-
-
-def _branch_totals(nodes: Sequence[Node], values: list[int]) -> list[int]:
-    """Each node's value plus those of all nodes below it."""
-    totals = list(values)
-    for at in range(len(nodes) - 1, 0, -1):
-        totals[nodes[at].parent] += totals[at]
-    return totals
-
-
-def _inherited(nodes: Sequence[Node], flags: list[bool]) -> list[bool]:
-    """Whether each node, or any node above it, has the flag."""
-    inherited = list(flags)
-    for at, node in enumerate(nodes):
-        inherited[at] = inherited[at] or inherited[node.parent]
-    return inherited

@@ -11,7 +11,6 @@ size, and branches are judged once per distinct layout rather than once per page
 """
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,31 +20,18 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from claimcloak.llm.arrays import chunks
+from claimcloak.llm.branches import SiteNode, surviving_nodes
 from claimcloak.llm.dom import parse_page
-from claimcloak.llm.furniture import mark_furniture
+from claimcloak.llm.furniture import mark_furniture, mark_plain_article
 from claimcloak.operators.joins import lookup_join
 from claimcloak.sinks.scratch import materialize
 
 PARSED_SCHEMA = (
     "page_id long, url string, blocks array<struct<node: int, text: string>>, "
-    "nodes array<struct<path: long, parent: int, furniture: boolean, article: boolean>>, "
+    "nodes array<struct<"
+    "path: long, parent: int, furniture: boolean, article: boolean, title: boolean>>, "
     "looks array<struct<path: long, style: long, content: long, chars: long>>"
 )
-# The share of a branch's importance that comes from what it holds rather than its arrangement.
-ATTENUATION = 0.9
-# If less of a layout's text varies between its pages, they are copies and show no template.
-MIN_VARYING_SHARE = 0.1
-
-
-class SiteNode(NamedTuple):
-    """A node of one layout, with what all pages of its host say about it."""
-
-    parent: int
-    furniture: bool
-    article: bool
-    presentation: float
-    content: float
-    chars: float
 
 
 def extract_main_text(
@@ -62,7 +48,7 @@ def extract_main_text(
         pages: `page_id`, `url` and `html`; other columns are ignored.
         min_importance: A branch goes if it has under this share of the importance of the page's
             most important text.
-        use_markup: Whether branches that a page marks as furniture have no importance.
+        use_markup: Whether to trust what a page marks as furniture or as its article.
 
     Returns:
         One row per input row: `page_id`, `url` and `text`.
@@ -95,35 +81,6 @@ def extract_main_text(
     )
 
 
-def surviving_nodes(nodes: list[SiteNode], min_importance: float) -> list[bool]:
-    """Whether the text of each node of a layout stays. Parents come before their children.
-
-    A branch goes if its composite importance is low, unless an important branch lies within it.
-    Text that stands directly in an `article` always stays.
-    """
-    own_chars = [0 if node.furniture else node.chars for node in nodes]
-    chars = list(own_chars)
-    weighted = [count * node.content for count, node in zip(own_chars, nodes, strict=True)]
-    composite = [0.0] * len(nodes)
-    for at, node in reversed(list(enumerate(nodes))):
-        composite[at] = weighted[at] / chars[at] if chars[at] else 0.0
-        if chars[at] > own_chars[at]:
-            composite[at] += (1 - ATTENUATION) * (node.presentation - composite[at])
-        if at > 0:
-            chars[node.parent] += chars[at]
-            weighted[node.parent] += chars[at] * composite[at]
-
-    least = min_importance * max(composite)
-    survives = [
-        own_chars[at] > 0 and (node.article or min(composite[at], node.content) >= least)
-        for at, node in enumerate(nodes)
-    ]
-    varying = sum(count for count, stays in zip(own_chars, survives, strict=True) if stays)
-    if varying < MIN_VARYING_SHARE * chars[0]:
-        return [count > 0 for count in own_chars]
-    return survives
-
-
 def _parsed(pages: DataFrame, use_markup: bool) -> DataFrame:
     schema = StructType.fromDDL(PARSED_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
@@ -146,7 +103,9 @@ def _host() -> Column:
 def _describe(page: dict, use_markup: bool) -> dict:
     """A page's blocks, its nodes, and how each node looks on this page."""
     nodes, blocks = parse_page(page["html"])
-    furniture = mark_furniture(nodes) if use_markup else [False] * len(nodes)
+    unmarked = [False] * len(nodes)
+    furniture = mark_furniture(nodes) if use_markup else unmarked
+    article = mark_plain_article(nodes) if use_markup else unmarked
     texts = [[] for _ in nodes]
     for block in blocks:
         texts[block.node].append(block.text)
@@ -159,7 +118,7 @@ def _describe(page: dict, use_markup: bool) -> dict:
         "url": page["url"],
         "blocks": blocks,
         "nodes": [
-            (paths[at], node.parent, furniture[at], node.tag == "article")
+            (paths[at], node.parent, furniture[at], article[at], node.has_title)
             for at, node in enumerate(nodes)
         ],
         "looks": [

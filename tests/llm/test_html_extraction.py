@@ -72,6 +72,18 @@ def test_the_style_tree_alone_finds_the_article_of_each_site(spark):
     assert extracted(spark, rows, use_markup=False) == sorted(expected + [expected[0]] * 200)
 
 
+def test_unnamed_comments_and_table_layouts_stay_out_of_the_article(spark):
+    layouts = [
+        "<ul><li><a href=/>Home</a></ul><div class=x><div class=y><h1>{title}</h1></div>"
+        "<div class=z><p>{story}</div></div><div class=q><p>Reader {n} says hello</div>",
+        "<table><tr><td>Our motto<tr><td>Teaser {n}<td><h1>{title}</h1><p>{story}"
+        "<tr><td>Imprint</table>",
+    ]
+    parts = [{"n": n, "title": f"Title {n}", "story": f"{STORY} {n}"} for n in range(10)]
+    rows = [(n, f"//{n % 2}.example", layouts[n % 2].format(**parts[n])) for n in range(10)]
+    assert extracted(spark, rows) == [(n, f"Title {n}\n{STORY} {n}") for n in range(10)]
+
+
 def test_odd_pages_keep_their_text(spark):
     long = "".join(f"<p>Paragraph {n}" for n in range(30_000))
     dated = [f"<div>Day {n}</div><div>{STORY * 3}</div>" for n in range(3)]
