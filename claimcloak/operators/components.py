@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimcloak.operators import stars
 from claimcloak.operators.joins import lookup_join
-from claimcloak.sinks.scratch import materialize
+from claimcloak.sinks.scratch import materialize, materialize_outcome
 
 # Sent with each task, so that executors need no installed copy of this package.
 cloudpickle.register_pickle_by_value(stars)
@@ -30,6 +30,11 @@ def connected_components(
     ignored. A task holds about `task_edges` edges at a time. The result is materialized.
     """
     edges = links.select(F.col(one_end).alias("a"), F.col(other_end).alias("b"))
+    steps = partial(_contracted, edges, task_edges)
+    return materialize_outcome(links.sparkSession, steps, "components")
+
+
+def _contracted(edges: DataFrame, task_edges: int) -> DataFrame:
     merges = []
     for seed in count():
         edges = materialize(_ranked(edges, seed), "edges")
@@ -40,10 +45,9 @@ def connected_components(
         edges = _renamed(_renamed(edges.select("a", "b"), "a", merges[-1]), "b", merges[-1])
 
     # So few edges are left that one task turns each component into a single star.
-    last_stars = _flattened(edges.coalesce(1), task_edges)
-    components = materialize(_lowest_neighbours(last_stars), "components")
+    components = _lowest_neighbours(_flattened(edges.coalesce(1), task_edges))
     while merges:
-        components = materialize(_renamed(merges.pop(), "component", components), "components")
+        components = _renamed(merges.pop(), "component", materialize(components, "components"))
     return components
 
 

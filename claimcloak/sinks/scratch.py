@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -13,10 +14,12 @@ from claimcloak.sinks.filesystem import locate
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A new path in shared scratch space that lasts until the application ends."""
-    return f"{_own_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
+    """A new path in shared scratch space that lasts until its scope or the application ends."""
+    return f"{_scope.get() or _own_folder(spark, _shared_folder(spark))}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -28,14 +31,25 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _written(rows, scratch_path(rows.sparkSession, label))
 
 
+def materialize_outcome(
+    spark: SparkSession, steps: Callable[[], DataFrame], label: str
+) -> DataFrame:
+    """Materialize what some steps return, and free all that they materialized on the way."""
+    path = scratch_path(spark, label)
+    with scratch_scope(spark):
+        return _written(steps(), path)
+
+
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Materialize rows for one block only, so that a job that never ends doesn't pile them up."""
-    path = scratch_path(rows.sparkSession, label)
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block a scratch folder of its own, which is deleted when the block ends."""
+    folder = scratch_path(spark, "scope")
+    outer_scope = _scope.set(folder)
     try:
-        yield _written(rows, path)
+        yield
     finally:
-        filesystem, location = locate(rows.sparkSession, path)
+        _scope.reset(outer_scope)
+        filesystem, location = locate(spark, folder)
         filesystem.delete(location, True)
 
 

@@ -71,6 +71,7 @@ def load_lines(lines: DataFrame, database: Database, layout: Layout = DEFAULT_LA
 
 def _add_new_lines(lines: DataFrame, database: Database, table: str) -> DataFrame:
     """Lines are compared only with saved lines of the same files, which are few or none."""
+    database.recover(table)
     if not database.has(table):
         return database.replace(table, lines)
     files = materialize(lines.select("file_name").distinct(), "file-names")

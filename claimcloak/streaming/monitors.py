@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from claimcloak.functions.identifiers import is_well_formed
 from claimcloak.operators.ranking import first_per_key
-from claimcloak.sinks.scratch import materialized
+from claimcloak.sinks.scratch import materialize, scratch_scope
 from claimcloak.sources.discovery import find_sources
 from claimcloak.sources.records import identifier_values
 from claimcloak.sources.warehouse import CLAIM_TABLES
@@ -54,7 +54,8 @@ class ThresholdCrossingStream(StreamJob):
             lambda arrival, index: F.array_position("in_order.bene_id", arrival["bene_id"]) > index,
         )
         times = F.col("arrivals.load_ts")
-        with materialized(arrived, "arrived") as arrived:
+        with scratch_scope(self.spark):
+            arrived = materialize(arrived, "arrived")
             known = self.saved.lookup(arrived).select("tin", F.col("arrivals").alias("known"))
             changes = (
                 arrived.join(known, "tin", "left")

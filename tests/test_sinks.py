@@ -13,7 +13,7 @@ from claimcloak.sinks.filesystem import exists, stored_within
 from claimcloak.sinks.inventory import take_inventory
 from claimcloak.sinks.keyed_table import KeyedTable
 from claimcloak.sinks.ledger import Ledger
-from claimcloak.sinks.scratch import cached, materialize, materialized, scratch_path
+from claimcloak.sinks.scratch import cached, materialize, materialize_outcome, scratch_path
 from claimcloak.sinks.versions import VersionedFolder
 from tests import warehouses
 from tests.support import failing, plan_of, rows_of
@@ -123,10 +123,15 @@ def test_materialized_rows_lie_in_the_shared_folder_without_their_lineage(spark)
     assert rows.count() == 5 and "Aggregate" not in plan_of(rows)
 
 
-def test_rows_materialized_for_a_block_are_gone_after_it(spark):
-    with materialized(spark.range(5), "brief") as rows:
-        files = rows.inputFiles()
-        assert rows.count() == 5
+def test_only_the_outcome_of_some_steps_stays_in_scratch_space(spark):
+    files = []
+
+    def steps():
+        halfway = materialize(spark.range(5), "halfway")
+        files.extend(halfway.inputFiles())
+        return halfway.where("id > 2")
+
+    assert rows_of(materialize_outcome(spark, steps, "outcome")) == [(3,), (4,)]
     assert files and not any(exists(spark, path) for path in files)
 
 
