@@ -5,15 +5,20 @@ Each stage takes the rows that the one before it kept. All but the last return w
 empty table gives an empty result.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimcloak.llm import recipe
 from claimcloak.llm.exact_dedup import drop_exact_duplicates
 from claimcloak.llm.mixing import mix_sources
 from claimcloak.llm.near_dedup import drop_near_duplicates
-from claimcloak.llm.packing import pack_documents
+from claimcloak.llm.packing import assemble_sequences, pack_documents
 from claimcloak.llm.quality import drop_low_quality
-from claimcloak.sinks.scratch import materialize
+from claimcloak.session import job_session
+from claimcloak.sinks.scratch import materialize_outcome
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,5 +67,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's `documents`, saving each result in shared scratch space."""
     docs = recipe.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize_outcome(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its training sequences as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--save-to", required=True, help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    packed = run(job_session("corpus-pipeline"), options.data)
+    assemble_sequences(packed).write.parquet(options.save_to)
+
+
+if __name__ == "__main__":
+    main()

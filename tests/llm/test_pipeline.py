@@ -41,6 +41,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == mixed
 
 
-def test_empty_tables_give_no_sequences(spark, tmp_path):
-    packed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, [], []))
-    assert packed.isEmpty() and {"ids", "sequence_id", "offset"} <= set(packed.columns)
+def test_empty_tables_give_no_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "job_session", lambda name: spark)
+    output = str(tmp_path / "sequences")
+    corpus_pipeline.main(["--data", write_tables(spark, tmp_path, [], []), "--save-to", output])
+    sequences = spark.read.parquet(output)
+    assert sequences.isEmpty() and sequences.columns == ["sequence_id", "ids", "doc_ids", "offsets"]
