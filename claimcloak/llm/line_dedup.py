@@ -67,7 +67,7 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = DEFAULT_RULES) -
     Lines end at line feeds and are compared whole, without regard to the white space in them.
     Blank lines stay, as do lines that repeat within one document only. A null text stays null.
     Rows that agree in id and text count as one document and get the same result, also if that id
-    is null.
+    is null. An empty table gives no rows.
 
     Args:
         docs: `doc_id` and `text`; other columns are ignored.
@@ -137,21 +137,30 @@ def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     words = F.size(F.array_remove("tokens", WILDCARD))
     must_stay = F.ceil(F.greatest(words * rules.similarity, F.size("tokens") / 2)).cast("int")
     constants = F.filter("supports", lambda token: 2 * token.support > F.col("standard")).position
-    generalised = F.transform(
-        "tokens",
-        lambda token, at: F.when(F.array_contains("constants", at), token).otherwise(WILDCARD),
-    )
-    template = F.when(F.isnotnull("standard"), F.array_join(generalised, " "))
+    template = F.when(F.isnotnull("standard"), _generalised(F.col("tokens"), constants))
     return (
         variants.join(supported, "line_id", "left")
         .withColumn("tokens", tokens)
         .withColumn("standard", F.get("supports", must_stay - 1).support)
-        .withColumn("constants", F.explode(F.array(constants)))
         .select("line_id", "leaf", F.coalesce(template, "line").alias("template"))
         .select("line_id", "template", _wide_hash("leaf", "template").alias("template_id"))
     )
 
 
+def _generalised(tokens: Column, constants: Column) -> Column:
+    """The tokens at the constant positions, with wildcards at all others."""
+
+    def placed(at: Column, token: Column) -> Column:
+        return F.struct(at.alias("position"), token.alias("token"))
+
+    variables = F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), constants)
+    fields = F.concat(
+        F.transform(constants, lambda at: placed(at, F.get(tokens, at))),
+        F.transform(variables, lambda at: placed(at, F.lit(WILDCARD))),
+    )
+    return F.array_join(F.sort_array(fields).token, " ")
+
+
 def _recurring(lines: DataFrame, column: str, rules: TemplateRules) -> DataFrame:
     return (
         lines.groupBy(column)

@@ -76,6 +76,8 @@ def test_only_templates_of_enough_different_documents_go(spark):
         3: (f"{long}\n{notice}", long),
         None: (notice, ""),
     }
+    endless = body(99, 60_000)
+    changed |= {4 + n: (f"{body(4 + n)}\n{endless} {NAMES[n]}", body(4 + n)) for n in range(3)}
     unchanged = [(10 + n, f"It was a {body(10 + n)}\n{n} 17 4.5") for n in range(5)]
     unchanged += [(20, "chorus\n" * 9), (21, "in two\nx"), (22, "in two\ny"), (23, None), (24, "")]
     unchanged += [(25, "a repeated row")] * 4
