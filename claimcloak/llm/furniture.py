@@ -26,28 +26,26 @@ MAX_LINK_SHARE = 0.7
 def mark_furniture(nodes: Sequence[Node]) -> list[bool]:
     """Whether each node is marked as furniture, is mostly links, or lies outside the article."""
     chars = branch_totals(nodes, [node.chars for node in nodes])
-    link_chars = branch_totals(nodes, [node.link_chars for node in nodes])
     titles = branch_totals(nodes, [node.has_title for node in nodes])
-    mains = branch_totals(nodes, [_is_main(node) for node in nodes])
+    is_main = [_is_main(node) for node in nodes]
+    mains = branch_totals(nodes, is_main)
     in_article = inherited(nodes, [node.tag == "article" for node in nodes])
+    is_content = [in_article[at] and node.tag in CONTENT_TAGS for at, node in enumerate(nodes)]
 
     def is_marked(at: int, node: Node) -> bool:
         wraps_article = mains[at] or (titles[at] and 2 * chars[at] > chars[0])
-        if at == 0 or wraps_article or (in_article[at] and node.tag in CONTENT_TAGS):
+        if wraps_article or is_content[at]:
             return False
-        is_link_list = node.tag != "article" and link_chars[at] > MAX_LINK_SHARE * chars[at]
-        words = {node.tag} & FURNITURE_TAGS | _name_words(node) & FURNITURE_WORDS
-        if in_article[at] and titles[at]:
-            return bool(words - {"header"})
-        return is_link_list or bool(words)
-
-    furniture = inherited(nodes, [is_marked(at, node) for at, node in enumerate(nodes)])
-    for inside in (inherited(nodes, [_is_main(node) for node in nodes]), in_article):
-        left = [0 if marked else node.chars for node, marked in zip(nodes, furniture, strict=True)]
-        within = sum(count for count, is_inside in zip(left, inside, strict=True) if is_inside)
-        has_title = any(inside[at] and left[at] and node.has_title for at, node in enumerate(nodes))
-        if has_title or 2 * within > sum(left):
-            furniture = [marked or not inside[at] for at, marked in enumerate(furniture)]
+        marks = ({node.tag} & FURNITURE_TAGS) | (_name_words(node) & FURNITURE_WORDS)
+        return bool(marks - {"header"} if in_article[at] and titles[at] else marks)
+
+    marked = inherited(nodes, [is_marked(at, node) for at, node in enumerate(nodes)])
+    furniture = [
+        marked[at] or (_is_link_list(node) and not is_content[at]) for at, node in enumerate(nodes)
+    ]
+    for inside in (inherited(nodes, is_main), in_article):
+        if _holds_article(nodes, furniture, inside):
+            furniture = [furniture[at] or not inside[at] for at in range(len(nodes))]
     return furniture
 
 
@@ -59,6 +57,19 @@ def mark_plain_article(nodes: Sequence[Node]) -> list[bool]:
     return plain
 
 
+def _holds_article(nodes: Sequence[Node], furniture: list[bool], inside: list[bool]) -> bool:
+    """Whether a region has the title, or most of the text that isn't furniture."""
+    left = [at for at in range(len(nodes)) if not furniture[at]]
+    within = [nodes[at] for at in left if inside[at]]
+    holds_most = 2 * sum(node.chars for node in within) > sum(nodes[at].chars for at in left)
+    return holds_most or any(node.has_title and node.chars for node in within)
+
+
+def _is_link_list(node: Node) -> bool:
+    is_article = node.tag == "article" or node.has_title
+    return not is_article and node.link_chars > MAX_LINK_SHARE * node.chars
+
+
 def _is_main(node: Node) -> bool:
     return node.tag == "main" or node.names == ("main",)
 

@@ -47,6 +47,7 @@ def test_visible_text_comes_in_blocks(markup, blocks):
         "<main><h1>Title</h1><p>{}</p><section id=comments><article>Nice!</article></section>",
         '<form><div class="page has-sidebar"><h1>Title</h1>{}<div class="cookieNotice">Agree',
         "<div><a href=/>Home</a> <a href=/b>Blog</a></div><div><h1>Title</h1><p>{}</div>",
+        "<div><ul>" + "<li><a href=/>Another page</a>" * 50 + "</ul><div><h2>Title</h2>{}</div>",
         "<article><h1>Title</h1><form>Sign up</form><p>{}<div class='ad-slot'>Buy</div></article>",
     ],
 )
