@@ -118,8 +118,8 @@ def resume_release(
 ) -> DataFrame:
     """Finish the latest release from what it saved alone, and return the token list.
 
-    The policy and the modulus are those that the run recorded when it began. A table that is
-    missing or left over from an earlier release is rebuilt; a finished release is not touched.
+    The policy, modulus and table format are those that the run recorded when it began. A table that
+    is missing or left over from an earlier release is rebuilt; a finished release is not touched.
 
     Raises:
         ReleaseError: If the run stopped before its counts were saved.
@@ -127,13 +127,16 @@ def resume_release(
             from the run's own.
     """
     run = RunRecord.saved_in(output)
+    if run is None:
+        raise ReleaseError(f"No release has begun in {output.name}, so it holds no counts.")
+    output = Database(output.spark, output.name, run.table_format)
     for table in RELEASE_TABLES:
         output.recover(table)
-    has_summary = run is not None and run.has_replaced(output, SUMMARY_TABLE)
+    has_summary = run.has_replaced(output, SUMMARY_TABLE)
     if has_summary and not output.is_built_from(ID_LIST_TABLE, SUMMARY_TABLE):
         reporter.note(f"Rebuilding {ID_LIST_TABLE} from {SUMMARY_TABLE}.")
         save_id_list(output, Policy.from_text(run.policy))
-    if run is None or not run.has_replaced(output, ID_LIST_TABLE):
+    if not run.has_replaced(output, ID_LIST_TABLE):
         raise ReleaseError(f"{output.name} holds no counts of its latest run. Start it anew.")
     if output.is_built_from(TOKEN_LIST_TABLE, ID_LIST_TABLE):
         reporter.note(f"The release in {output.name} is already complete.")

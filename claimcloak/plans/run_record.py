@@ -23,6 +23,7 @@ class RunRecord:
         run_id: Tells this run from all others.
         policy: Its disclosure rule, as `Policy.to_text` writes it.
         superseded: The versions that the stage-one tables had before it, by table.
+        table_format: The format that it saves tables in; None for the catalog's own.
         modulus: Its modulus, if that is a number or text.
         token_settings: A salted digest of its key, modulus and token function; None if the run
             was stage one alone.
@@ -31,8 +32,9 @@ class RunRecord:
     run_id: str
     policy: str
     superseded: dict[str, str | None]
-    modulus: int | str | None = None
-    token_settings: str | None = None
+    table_format: str | None
+    modulus: int | str | None
+    token_settings: str | None
 
     @classmethod
     def begin(cls, output: Database, policy: Policy, tokenizer: Tokenizer | None) -> None:
@@ -45,7 +47,7 @@ class RunRecord:
         if tokenizer is not None:
             modulus = tokenizer.modulus if isinstance(tokenizer.modulus, int | str) else None
             settings = _digest(tokenizer, run_id)
-        record = cls(run_id, policy.to_text(), superseded, modulus, settings)
+        record = cls(run_id, policy.to_text(), superseded, output.table_format, modulus, settings)
         output.remember(NOTE, json.dumps(asdict(record)))
 
     @classmethod

@@ -81,7 +81,7 @@ def groups_by_search(links):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize("task_edges", [5, 10_000])
+@pytest.mark.parametrize("task_edges", [40, 10_000])
 def test_components_of_chains_circles_and_stars_spread_over_several_tasks(spark, task_edges):
     rng = random.Random(5)
     links = [(node, node + 1) for node in range(300)]

@@ -82,7 +82,7 @@ def test_a_run_stopped_after_every_change_resumes_exactly_or_is_refused(claims,
 
 
 def test_a_restart_refuses_other_token_settings_and_needs_no_summary(claims, database):
-    run_release(claims, database, KEY, MODULUS, **NEW_RUN)
+    run_release(claims, Database(database.spark, database.name, "orc"), KEY, MODULUS, **NEW_RUN)
     for table in set(RELEASE_TABLES) - {ID_LIST_TABLE}:
         database.drop(table)
     for wrong in ({"key": "other"}, {"modulus": 10**9}, {"token_function": python_token}):
@@ -90,3 +90,4 @@ def test_a_restart_refuses_other_token_settings_and_needs_no_summary(claims, dat
             resume_release(database, **{"key": KEY, **wrong})
     assert KEY not in database.recall("run")
     assert rows_of(resume_release(database, KEY, reporter=SILENT)) == EXPECTED
+    assert database.details(TOKEN_LIST_TABLE)["Provider"] == "orc"
