@@ -47,7 +47,7 @@ def format_conversations(
 
     Turns are in order of `turn`, and ties in order of role and text; a null `turn` comes last in
     stretch 0. Every row is a turn, repeated ones too. A null role or text is empty, and rows with
-    a null `conv_id` form one conversation. No text is shortened.
+    a null `conv_id` form one conversation. No text is shortened. An empty table gives no rows.
 
     Args:
         turns: `conv_id`, `turn`, `role` and `text`; other columns are ignored.

@@ -6,7 +6,7 @@ that reads them. Every other digest has a bounded share of the rows and is shuff
 
 Texts are equal if they are identical once all white space is deleted; null equals empty. Of equal
 texts the one with most code points stays, then the one with the smallest id, null ids last. Of
-repeated rows exactly one stays. Texts are hashed whole, however long.
+repeated rows exactly one stays. Texts are hashed whole. An empty table gives no rows.
 """
 
 from pyspark.sql import Column, DataFrame, Window

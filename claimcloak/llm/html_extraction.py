@@ -42,7 +42,7 @@ def extract_main_text(
     Character references are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. Pages are read whole, and a null or empty one gives an empty text. Pages
     with the same text count once for their host, and each still gets its result. A page whose
-    address is null or has no host is a site of its own.
+    address is null or has no host is a site of its own. An empty table gives no rows.
 
     Args:
         pages: `page_id`, `url` and `html`; other columns are ignored.

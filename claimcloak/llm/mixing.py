@@ -6,8 +6,9 @@ every integer that its stretch crosses (Madow, 1949). The line is in order of si
 taken miss the target by less than the source's largest document.
 
 A null source is a source of its own. A null or empty text has no words and is never taken.
-Repeated rows and rows without an id are documents like any other. The result depends on the rows
-and the seed only, not on how they are partitioned.
+Repeated rows and rows without an id are documents like any other, and no text is ever cut. An
+empty table gives no rows. The result depends on the rows and the seed only, which also breaks ties
+in size, and not on how the rows are partitioned.
 """
 
 from collections.abc import Mapping

@@ -59,7 +59,8 @@ def mark_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMIL
     """Give every row the group of documents that it is linked with, however indirectly.
 
     Whole texts are compared, with A to Z read as a to z. A null or empty text is linked with
-    nothing. Repeated rows get the same result, and a null id comes after every other.
+    nothing. Repeated rows get the same result, and a null id comes after every other. An empty
+    table gives no rows.
 
     Args:
         docs: `doc_id` and `text`; other columns are ignored.

@@ -81,7 +81,11 @@ def train_quality_model(
 
 
 def with_quality_score(docs: DataFrame, model: QualityModel, column: str = "score") -> DataFrame:
-    """Add the score of each row's `text`, replacing any column of that name."""
+    """Add the score of each row's whole `text`, replacing any column of that name.
+
+    Equal texts get equal scores, and one that is null or has no words gets 0. No other column is
+    read, so each may be null. An empty table gives no rows.
+    """
     return docs.withColumn(column, _score(docs, model))
 
 

@@ -37,7 +37,8 @@ def top_matches(
 
     A query never matches the candidate with its own id, and gets fewer rows if there are fewer
     candidates. Rows with a null id, vector or component take no part. A repeated id counts once,
-    with its greatest vector. A shorter vector is read as padded with zeros.
+    with its greatest vector. A shorter vector is read as padded with zeros. If either table is
+    empty, so is the result.
 
     Args:
         queries: `vec_id` and `vector`, an array of integers; other columns are ignored.

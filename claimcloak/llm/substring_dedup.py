@@ -41,11 +41,13 @@ def remove_repeated_passages(
     All occurrences go, those within one document included. Words are compared unchanged, and
     windows are judged on the input. A text with fewer words than a window stays whole, and null
     counts as empty. Every row is a document whatever its id, so repeated rows repeat each other.
+    An empty table gives no rows.
 
     Args:
         docs: `doc_id` and `text`; other columns are ignored.
         window: The number of consecutive words in a window.
         shard_bytes: The text that a task holds at a time, on average. A longer text is held whole.
+            Hashes pack well while this is at least 15 times the square root of all bytes.
 
     Returns:
         One row per input row: `doc_id`; the remaining `text`, with its own white space; `n_words`

@@ -22,30 +22,45 @@ from claimcloak.sinks.scratch import materialize_outcome
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's `labels` rejects, and texts without words."""
+    """Drop what a classifier trained on the folder's `labels` rejects.
+
+    A null text or one without words goes. Repeated rows and rows without an id are judged by their
+    text like any other, and a score of exactly the minimum stays.
+    """
     return drop_low_quality(docs, recipe.quality_model(docs, sf_dir), recipe.MIN_QUALITY)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ in white space at most, keep the longest, then the smallest id."""
+    """Of texts that differ in white space at most, keep the longest, then the smallest id.
+
+    A null text equals an empty one, a null id comes last, and of repeated rows one stays.
+    """
     return drop_exact_duplicates(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id."""
+    """Of documents linked by sharing 80% of their five-word shingles, keep the smallest id.
+
+    A text without words is linked with nothing and stays. A null id comes last, and of repeated
+    rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Resample to as many words, with sources weighing 1, 2 and 3 in turn and null last.
 
-    A document that is taken again is a repeated row with the same id.
+    A document that is taken again is a repeated row with the same id. A text without words is
+    never taken; repeated rows and rows without an id are sampled like any other.
     """
     return mix_sources(docs, recipe.source_weights())
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row, repeated ones too, and return each piece with its ids and its place."""
+    """Tokenise every row, and return each piece with its ids and its place in a sequence.
+
+    Repeated rows and rows without an id are all packed, and a null text is the end id alone.
+    """
     return pack_documents(
         docs,
         recipe.tokenizer_file(),
