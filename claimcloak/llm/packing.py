@@ -20,7 +20,7 @@ from claimcloak.llm.token_ids import TextEncoder
 from claimcloak.sinks.scratch import materialize
 
 # The more text is encoded at once, the more of its words are repeats that cost nothing.
-ENCODE_BYTES = 12 << 20
+ENCODE_BYTES = 3 << 20
 
 
 def cut_into_pieces(
@@ -30,6 +30,7 @@ def cut_into_pieces(
 
     Only the first piece of a document may be shorter than the capacity. A null or empty text is
     the end id alone. Every row is a document whatever its id, so a repeated row is packed again.
+    An empty table gives no rows.
 
     Args:
         docs: `doc_id` and `text`; other columns are ignored.
@@ -51,6 +52,8 @@ def cut_into_pieces(
                 ids, offsets = encoder.encode(batch["text"][rows])
                 ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets) + 1, capacity)
+                # The worker lives on for other jobs, and Arrow would keep its peak for good.
+                pa.default_memory_pool().release_unused()
 
     return (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").alias("text"))
@@ -64,6 +67,8 @@ def pack_pieces(
 ) -> DataFrame:
     """Give every piece a `sequence_id` and its `offset` there, which run without gaps from 0.
 
+    Pieces of equal length take their places in a random order, so copies rarely share a sequence.
+
     Args:
         pieces: Rows with a `length` from 1 to the capacity. Their other columns are kept, except
             any that has the name of one of the two new ones.
