@@ -3,7 +3,8 @@
 Documents are dealt into shards. Each shard sends its distinct window hashes, eight packed bytes
 apiece, to the buckets that count them, so even a passage that is in every document arrives only
 once per shard. A bucket answers each shard with those of its hashes that another shard sent too.
-The shard then merges its repeated windows into maximal intervals and cuts them out.
+The shard then merges its repeated windows into maximal intervals and cuts them out. Rows that agree
+in id and text would all meet in one shard, so one stands in for them and they are cut where read.
 
 A second, independent hash picks the bucket. Buckets don't grow with the corpus, so the chance that
 a window is mistaken for another stays below 1e-12 at any size.
@@ -24,8 +25,16 @@ from claimcloak.llm.arrays import (
     run_positions,
     starts_run,
 )
-from claimcloak.llm.documents import text_or_empty
+from claimcloak.llm.documents import (
+    WHITE_SPACE,
+    document_key,
+    one_row_per_key,
+    text_or_empty,
+    word_count,
+)
 from claimcloak.llm.words import MIX_1, Words, rolling_hashes, split_words, word_hashes
+from claimcloak.operators.joins import lookup_join
+from claimcloak.sinks.scratch import materialize
 
 RESULT_SCHEMA = (
     "doc_id long, text string, n_words long, n_removed long, "
@@ -56,12 +65,11 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    distinct, repeated, total_bytes = split_repeated_rows(docs)
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = max(ceil(total_bytes / shard_bytes), 4 * cores)
     sharded = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-        .withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), shards))
+        distinct.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), shards))
         .repartition("shard")
         .groupBy("shard")
     )
@@ -73,9 +81,56 @@ def remove_repeated_passages(
         .groupBy("bucket")
         .applyInArrow(_sent_twice, "sender long, hashes binary")
     )
-    return sharded.cogroup(answers.groupBy("sender")).applyInArrow(
+    cut = sharded.cogroup(answers.groupBy("sender")).applyInArrow(
         lambda shard, answer: _cut_shard(shard, answer, window), RESULT_SCHEMA
     )
+    return cut.unionByName(_cut_repeated_rows(repeated, window))
+
+
+def split_repeated_rows(docs: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """Set apart the rows that agree with another in id and text. Only keys are counted.
+
+    Returns:
+        Each distinct `doc_id` and `text` once, with whether it `is_single`; every repeated row; and
+        the bytes of text in the former.
+    """
+    rows = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
+    tallies = rows.groupBy("key").agg(
+        F.count("*").alias("rows"), F.max(F.octet_length("text")).alias("bytes")
+    )
+    tallies = materialize(tallies, "row-tallies")
+    is_repeated = F.col("rows") > 1
+    total_bytes, repeated_keys = tallies.agg(F.sum("bytes"), F.count_if(is_repeated)).first()
+
+    single, repeated = rows, rows.where(F.lit(False))
+    if repeated_keys:
+        keys = materialize(tallies.where(is_repeated).select("key"), "repeated-keys")
+        single = lookup_join(rows, keys, "key", "left_anti")
+        repeated = lookup_join(rows, keys, "key", "left_semi")
+    stand_ins = one_row_per_key(repeated, F.col("key")).select("row.*")
+    distinct = single.withColumn("is_single", F.lit(True)).unionByName(
+        stand_ins.withColumn("is_single", F.lit(False))
+    )
+    return (
+        distinct.select("key.doc_id", "text", "is_single"),
+        repeated.select("key.doc_id", "text"),
+        total_bytes or 0,
+    )
+
+
+def _cut_repeated_rows(rows: DataFrame, window: int) -> DataFrame:
+    """Every window of such a row repeats, so it loses all its words unless it has no window."""
+    text, n_words = F.col("text"), F.col("n_words")
+    has_window = n_words >= window
+    leading_space = F.regexp_extract(text, f"^[{WHITE_SPACE}]*", 0)
+    all_words = F.struct(F.lit(0).cast("long").alias("start"), n_words.alias("end"))
+    return rows.withColumn("n_words", word_count(text)).select(
+        "doc_id",
+        F.when(has_window, leading_space).otherwise(text).alias("text"),
+        "n_words",
+        F.when(has_window, n_words).otherwise(0).alias("n_removed"),
+        F.array_compact(F.array(F.when(has_window, all_words))).alias("removed"),
+    )
 
 
 def _hashes_by_bucket(shard: pa.Table, window: int, buckets: int) -> pa.Table:
@@ -135,7 +190,7 @@ def _cut_shard(shard: pa.Table, answers: pa.Table, window: int) -> pa.Table:
             "n_removed": np.diff(offsets_of(end - start)[per_text]),
             "removed": list_array(intervals, per_text),
         }
-    )
+    ).filter(shard["is_single"])
 
 
 def _without(

@@ -5,9 +5,10 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimcloak.llm import queries
-from claimcloak.llm.substring_dedup import remove_repeated_passages
+from claimcloak.llm.substring_dedup import remove_repeated_passages, split_repeated_rows
 from tests.llm.corpora import assert_matches_sql, documents, prose, words_of
 from tests.support import rows_of
 
@@ -63,6 +64,27 @@ def test_white_space_stays_case_counts_and_repeated_rows_repeat_each_other(spark
     ]
 
 
+def test_repeated_rows_are_cut_exactly_like_copies_under_other_ids(spark):
+    texts = [" \n p q\tr s \n", "p q r", "too short", "", None] * 2 + ["own q r s words"]
+
+    def cut(ids):
+        docs = documents(spark, zip(ids, texts, strict=True))
+        return rows_of(remove_repeated_passages(docs, window=3).drop("doc_id"))
+
+    assert cut([None] * len(texts)) == cut(range(len(texts)))
+
+
+def test_a_row_that_is_a_third_of_the_table_enters_the_shards_once(spark, no_broadcast):
+    is_copy = F.col("id") % 3 == 0
+    own_text = F.format_string("a%d b%d c%d", "id", "id", "id")
+    text = F.when(is_copy, "x y z").when(F.col("id") == 1, "w x y z").otherwise(own_text)
+    docs = spark.range(30_000).select(F.when(~is_copy, F.col("id")), text).toDF("doc_id", "text")
+    distinct, repeated, _ = split_repeated_rows(docs)
+    assert (distinct.count(), repeated.count()) == (20_001, 10_000)
+    by_loss = remove_repeated_passages(docs, window=3).groupBy("n_words", "n_removed").count()
+    assert rows_of(by_loss) == [(3, 0, 19_999), (3, 3, 10_000), (4, 3, 1)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
 
