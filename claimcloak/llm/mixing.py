@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimcloak.llm.documents import document_key, one_row_per_key, text_or_empty, word_count
-from claimcloak.operators.joins import lookup_join
+from claimcloak.operators.joins import lookup_join, salted_join
 from claimcloak.sinks.scratch import materialize
 
 # Expected copies are fixed-point numbers, so that their sums are exact in any order.
@@ -79,7 +79,10 @@ def mix_sources(docs: DataFrame, weights: Weights, **options: float) -> DataFram
         .where(F.col("copies") > 0)
         .select("key", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     )
-    return taken.join(one_row_per_key(docs, document_key("source")), "key").select("row.*")
+    # Repeated rows share a key. Numbering them lets the salt spread them over many tasks.
+    taken = materialize(taken.select("key", F.monotonically_increasing_id().alias("copy")), "taken")
+    rows = one_row_per_key(docs, document_key("source"))
+    return salted_join(taken, rows, ["key"], "inner").select("row.*")
 
 
 def _targets(sized: DataFrame, weights: Weights, budget_share: float, max_copies: int) -> DataFrame:

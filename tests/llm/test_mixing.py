@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimcloak.llm.mixing import mix_sources, plan_mix
 from claimcloak.llm.recipe import source_weights
@@ -67,3 +68,12 @@ def test_the_mix_repeats_whole_rows_and_leaves_out_sources_without_weight(spark)
 
 def test_an_empty_table_gives_no_rows(spark):
     assert mix_sources(documents(spark, []), {"web": 1}).isEmpty()
+
+
+def test_a_row_that_is_a_third_of_the_table_is_emitted_by_many_tasks(spark, no_broadcast):
+    doc_id = F.when(F.col("id") % 3 != 0, F.col("id")).alias("doc_id")
+    docs = spark.range(30_000).select(doc_id, F.lit("a b").alias("text"), F.lit("").alias("source"))
+    copies = mix_sources(docs, {"": 1}).withColumn("task", F.spark_partition_id())
+    per_task = dict(copies.where(F.isnull("doc_id")).groupBy("task").count().collect())
+    assert sum(per_task.values()) == 10_000
+    assert max(per_task.values()) < 5_000
