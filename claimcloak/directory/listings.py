@@ -24,10 +24,10 @@ def provider_pairs(
     """The publishable pairs of token and provider, with the registry's specialty and state."""
     billed = records.where(F.col("npi").isNotNull())
     pairs = count_people_and_claims(billed, "npi").where(policy.is_listed())
-    return (
-        tokenized(with_tokens(pairs, tokenizer))
-        .join(providers, "npi", "left")
-        .select("vtin", "npi", "specialty", "state_cd", "cnt_bene_id", "cnt_clm_id")
+    registry = providers.select("npi", "specialty", "state_cd")
+    described = lookup_join(pairs, registry, "npi", "left", costly_rows=True)
+    return tokenized(with_tokens(described, tokenizer)).select(
+        "vtin", "npi", "specialty", "state_cd", "cnt_bene_id", "cnt_clm_id"
     )
 
 

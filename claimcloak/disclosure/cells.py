@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from claimcloak.functions.periods import periods_entered, quarter_number
 from claimcloak.operators.counts import panel_sizes, patient_panels, split_ids, tally_ids
+from claimcloak.operators.joins import lookup_join
 from claimcloak.operators.sightings import with_previous
 from claimcloak.policy import DEFAULT_POLICY, Policy
 
@@ -37,7 +38,8 @@ def counts_by_period(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
 def with_home_state(people: DataFrame, members: DataFrame) -> DataFrame:
     """Add `state_cd` to rows that were already reduced to a few per identifier and person."""
     homes = members.select("bene_id", "state_cd")
-    return people.join(homes, "bene_id", "left").fillna({"state_cd": UNKNOWN_STATE})
+    housed = lookup_join(people, homes, "bene_id", "left", costly_rows=True)
+    return housed.fillna({"state_cd": UNKNOWN_STATE})
 
 
 def cells_by_state(
@@ -76,7 +78,8 @@ def cells_by_finest_geography(
 ) -> DataFrame:
     """People by county, with small counties pooled by state and small states as `rest`."""
     homes = members.select("bene_id", "state_cd", "county_cd")
-    people = patient_panels(records.where(~policy.is_sentinel())).join(homes, "bene_id", "left")
+    panels = patient_panels(records.where(~policy.is_sentinel()))
+    people = lookup_join(panels, homes, "bene_id", "left", costly_rows=True)
     # An identifier has at most one cell per county, so all later steps share this one shuffle.
     cells = panel_sizes(people, "state_cd", "county_cd").repartition("tin")
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from claimcloak.sinks.filesystem import stored_within
+from claimcloak.sinks.scratch import materialize
 
 # A key is hot if it holds over one in SPREAD rows, and is then split SPREAD ways. So there are
 # fewer than SPREAD hot keys, and no join key is left with much more than that share of the rows.
@@ -20,20 +21,26 @@ MAX_RANGES = 16
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Broadcast the lookup if its files are measured to be small; else join with salted keys.
 
     Args:
-        rows: The large side. It may be read twice, so it should be cheap to recompute.
+        rows: The large side. Salting reads it twice.
         lookup: Stored or materialized rows, at most filtered or projected since.
         on: The key columns, named alike on both sides.
         how: `inner`, `left`, `left_semi` or `left_anti`.
+        costly_rows: Store the rows before salting, because they come from a shuffle.
     """
     key = [on] if isinstance(on, str) else list(on)
     if stored_within(lookup, _broadcast_limit(rows.sparkSession)):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    return salted_join(materialize(rows, "join-rows") if costly_rows else rows, lookup, key, how)
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:

@@ -54,8 +54,7 @@ def check_against_members(
     """
     known = members.select("bene_id", F.lit(True).alias("known"))
     return (
-        patient_panels(records)
-        .join(known, "bene_id", "left")
+        lookup_join(patient_panels(records), known, "bene_id", "left", costly_rows=True)
         .groupBy("tin")
         .agg(F.count("*").alias("cnt_bene_id"), F.count("known").alias("known_people"))
         .where(policy.is_listed())
@@ -68,9 +67,8 @@ def recount_as_persons(
 ) -> DataFrame:
     """Recount each listed identifier with all ids of one person, however linked, taken as one."""
     persons = connected_components(member_links, "old_bene_id", "new_bene_id")
-    linked = patient_panels(records).join(
-        persons.withColumnRenamed("node", "bene_id"), "bene_id", "left"
-    )
+    persons = persons.withColumnRenamed("node", "bene_id")
+    linked = lookup_join(patient_panels(records), persons, "bene_id", "left", costly_rows=True)
     # A component is named after one of its own ids, so it can't be mistaken for an unlinked id.
     ids_per_person = linked.groupBy("tin", F.coalesce("component", "bene_id")).count()
     return (

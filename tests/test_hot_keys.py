@@ -7,11 +7,15 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
+from claimcloak import trial
+from claimcloak.directory.listings import provider_pairs
+from claimcloak.disclosure.cells import cells_by_finest_geography, cells_by_state
 from claimcloak.networks.care import group_into_networks
 from claimcloak.networks.shared_patients import sharing_pairs, similar_panels
 from claimcloak.networks.successors import find_successors
+from claimcloak.quality.people import check_against_members, recount_as_persons
 from claimcloak.streaming.first_arrivals import first_arrivals
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, table_of
 
 ORGANISATIONS = 60_000
 
@@ -77,6 +81,31 @@ def test_three_people_billed_everywhere_do_not_tie_all_networks_together(spark):
     assert rows_of(shapes) == [(2, 11, ORGANISATIONS)]
 
 
+def test_a_person_and_a_provider_billed_everywhere_are_looked_up_with_salt(spark, no_broadcast):
+    # Each organisation has eleven people of its own and person -1, the only known member.
+    tins = 5_000
+    person = F.when(F.col("id") % 12 == 11, -1).otherwise(F.col("id"))
+    records = spark.range(12 * tins).select(
+        as_tin(F.floor(F.col("id") / 12)).alias("tin"),
+        person.alias("bene_id"),
+        F.col("id").alias("clm_id"),
+        F.lit(7).cast("bigint").alias("npi"),
+    )
+    members = table_of(spark, "members", [{"bene_id": -1, "state_cd": "AA"}])
+    links = table_of(spark, "member_links", [{"old_bene_id": -1, "new_bene_id": 0}])
+    providers = table_of(spark, "providers", [{"npi": 7, "state_cd": "BB"}])
+
+    def tally(report, column):
+        assert "_salt" in plan_of(report)
+        return dict(report.groupBy(column).count().collect())
+
+    assert tally(cells_by_state(records, members), "state_cd") == {"AA": tins, "unknown": tins}
+    assert tally(cells_by_finest_geography(records, members), "cnt_bene_id") == {12: tins}
+    assert tally(check_against_members(records, members), "known_people") == {1: tins}
+    assert tally(recount_as_persons(records, links), "cnt_persons") == {11: 1, 12: tins - 1}
+    assert tally(provider_pairs(records, providers, trial.TOKENIZER), "state_cd") == {"BB": tins}
+
+
 def test_copies_of_a_row_are_dropped_before_they_are_shuffled(spark):
     copies = spark.range(50_000).select(F.lit(None).cast("bigint").alias("a"), F.lit("").alias("b"))
     plan = plan_of(first_arrivals(copies))
