@@ -4,7 +4,8 @@ As in Drain (He et al., 2017), a token with a digit is a variable, and a line de
 fixed depth: first by its number of tokens, then by its leading tokens. Within a leaf, a position
 is generalised to `<*>` where the line's token is much rarer than the line's other tokens. Drain
 finds this by comparing lines one by one; counting finds it in parallel and in any order. A line
-goes if its template occurs in enough documents.
+goes if its template occurs in enough documents. Exact copies of a document count once, or a much
+copied article would pass for boilerplate and be erased from every copy.
 """
 
 from dataclasses import dataclass
@@ -24,7 +25,7 @@ class TemplateRules:
     """What makes a line boilerplate.
 
     Attributes:
-        min_documents: A template recurs if so many different documents have it.
+        min_documents: A template recurs if so many documents with different texts have it.
         depth: The leading tokens that choose a leaf. Prose needs more than the two that suit logs,
             because so many sentences open alike.
         similarity: The least share of a line's tokens without digits that stay constant. A line
@@ -46,7 +47,8 @@ DEFAULT_RULES = TemplateRules()
 def find_template_lines(docs: DataFrame, rules: TemplateRules = DEFAULT_RULES) -> DataFrame:
     """Every line with a recurring template: its document's `key`, `line_no` and `template`.
 
-    The `key` is that of `document_key()`, and `documents` counts those that have the template.
+    The `key` is that of `document_key()`, and `documents` counts the different texts that have the
+    template.
     """
     lines = _lines(docs, rules.depth)
     # All lines of a template share a leaf, so a leaf with few documents holds none that recurs.
@@ -66,8 +68,8 @@ def drop_template_lines(docs: DataFrame, rules: TemplateRules = DEFAULT_RULES) -
 
     Lines end at line feeds and are compared whole, without regard to the white space in them.
     Blank lines stay, as do lines that repeat within one document only. A null text stays null.
-    Rows that agree in id and text count as one document and get the same result, also if that id
-    is null. An empty table gives no rows.
+    Rows with the same text count as one document and get the same result, whatever their ids, which
+    may be null. Near copies count separately, so drop them first. An empty table gives no rows.
 
     Args:
         docs: `doc_id` and `text`; other columns are ignored.
@@ -108,11 +110,7 @@ def _lines(docs: DataFrame, depth: int) -> DataFrame:
 
 def _templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The `template` of each distinct line, and a `template_id` to count it by."""
-    variants = (
-        lines.groupBy("leaf", "line")
-        .agg(F.count_distinct("key").alias("documents"))
-        .select("*", _line_id())
-    )
+    variants = lines.groupBy("leaf", "line").agg(_documents()).select("*", _line_id())
     variants = materialize(variants, "line-variants")
     tokens = F.split(_masked(F.col("line")), " ")
     fields = (
@@ -162,11 +160,11 @@ def _generalised(tokens: Column, constants: Column) -> Column:
 
 
 def _recurring(lines: DataFrame, column: str, rules: TemplateRules) -> DataFrame:
-    return (
-        lines.groupBy(column)
-        .agg(F.count_distinct("key").alias("documents"))
-        .where(F.col("documents") >= rules.min_documents)
-    )
+    return lines.groupBy(column).agg(_documents()).where(F.col("documents") >= rules.min_documents)
+
+
+def _documents() -> Column:
+    return F.count_distinct("key.content").alias("documents")
 
 
 def _masked(tokens: Column) -> Column:

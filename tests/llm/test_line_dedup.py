@@ -24,9 +24,9 @@ def cleaned_one_line_at_a_time(texts, rules):
         return len(line), *masked(line)[: rules.depth]
 
     holders = defaultdict(set)
-    for doc_id, text in texts.items():
+    for text in texts.values():
         for line in filter(None, map(words_of, text.split("\n"))):
-            holders[tuple(line)].add(doc_id)
+            holders[tuple(line)].add(text)
     support = Counter()
     for line, docs in holders.items():
         own_leaf = leaf(line)
@@ -90,6 +90,14 @@ def test_only_templates_of_enough_different_documents_go(spark):
     assert "Python" not in plan_of(cleaned) and "Arrow" not in plan_of(cleaned)
 
 
+def test_a_much_copied_article_loses_only_its_boilerplate(spark):
+    article, footer = f"{body(1)}\n{body(2)}", "All rights reserved."
+    copies = [(n, f"{article}\n{footer}") for n in range(50)]
+    others = [(n, f"{body(n)}\n{footer}") for n in (50, 51)]
+    cleaned = drop_template_lines(documents(spark, copies + others), RULES)
+    assert Counter(row.text for row in cleaned.collect()) == {article: 50, body(50): 1, body(51): 1}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_template_lines(documents(spark, [])).isEmpty()
 
