@@ -93,11 +93,10 @@ def _closest_partners(people: DataFrame, networks: DataFrame, max_spread: int) -
 
     seeking = lookup_join(cohorts.remaining, seekers, "network")
     sought = cohorts.remaining.withColumnRenamed("network", "partner")
+    meetings = tiled_join(seeking, sought, ["bene_id"], max_spread)
+    ties = meetings.groupBy("network", "cohort", "partner").count()
     options = (
-        tiled_join(seeking, sought, ["bene_id"], max_spread)
-        .groupBy("network", "cohort", "partner")
-        .count()
-        .join(partners, "partner")
+        lookup_join(ties, partners, "partner", costly_rows=True)
         .withColumn("shared_people", F.col("count") + masked)
         .drop("count")
     )

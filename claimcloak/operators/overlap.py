@@ -112,7 +112,10 @@ def _side(rows: DataFrame, side: str, *common: str) -> DataFrame:
 
 
 def _with_both_sides(pairs: DataFrame, by_tin: DataFrame) -> DataFrame:
-    return pairs.join(_side(by_tin, "a"), "tin_a").join(_side(by_tin, "b"), "tin_b")
+    """Add the stored figures of both identifiers, of which a national one is in very many pairs."""
+    for side in "ab":
+        pairs = lookup_join(pairs, _side(by_tin, side), f"tin_{side}", costly_rows=True)
+    return pairs
 
 
 def _pairs_by_list(visits: DataFrame) -> DataFrame:
@@ -148,12 +151,7 @@ def _with_widespread_people(shared: DataFrame, wide: DataFrame, sizes: DataFrame
     candidates = materialize(candidates, "candidates")
 
     tins = F.when(F.col("wide_a") == fewer, F.array(*PAIR)).otherwise(F.array(*PAIR[::-1]))
-    confirmed = (
-        candidates.where(fewer > 0)
-        .select(*PAIR, tins[0].alias("tin"), tins[1].alias("other"))
-        .join(wide, "tin")
-        .select(*PAIR, F.col("other").alias("tin"), "bene_id")
-        .join(wide, ["tin", "bene_id"], "left_semi")
-        .select(*PAIR, F.lit(1))
-    )
+    asking = candidates.where(fewer > 0).select(*PAIR, tins[0].alias("tin"), tins[1].alias("other"))
+    sought = lookup_join(asking, wide, "tin").select(*PAIR, F.col("other").alias("tin"), "bene_id")
+    confirmed = lookup_join(sought, wide, ["tin", "bene_id"], "left_semi").select(*PAIR, F.lit(1))
     return _summed(candidates.select(*PAIR, "shared_people").union(confirmed))

@@ -5,6 +5,7 @@ All identifiers are made up for the tests.
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimcloak import trial
@@ -13,6 +14,7 @@ from claimcloak.disclosure.cells import cells_by_finest_geography, cells_by_stat
 from claimcloak.networks.care import group_into_networks
 from claimcloak.networks.shared_patients import sharing_pairs, similar_panels
 from claimcloak.networks.successors import find_successors
+from claimcloak.operators import joins
 from claimcloak.quality.people import check_against_members, recount_as_persons
 from claimcloak.streaming.first_arrivals import first_arrivals
 from tests.support import plan_of, rows_of, table_of
@@ -24,6 +26,20 @@ def as_tin(number):
     return F.format_string("%09d", number + 1)
 
 
+@pytest.fixture
+def salted_keys(monkeypatch, no_broadcast):
+    """The join keys in which a hot value has been found so far."""
+    found, probe = set(), joins.hot_key_hashes
+
+    def recording(rows, key):
+        if hashes := probe(rows, key):
+            found.add(tuple(key))
+        return hashes
+
+    monkeypatch.setattr(joins, "hot_key_hashes", recording)
+    return found
+
+
 def test_a_person_billed_by_every_organisation_counts_without_pairing_them_all(spark):
     # Neighbours share ten people of their own, so each pair qualifies only with person -1.
     organisation, slot = F.floor(F.col("id") / 11), F.col("id") % 11
@@ -106,6 +122,34 @@ def test_a_person_and_a_provider_billed_everywhere_are_looked_up_with_salt(spark
     assert tally(provider_pairs(records, providers, trial.TOKENIZER), "state_cd") == {"BB": tins}
 
 
+@pytest.mark.parametrize(
+    ("laboratory", "hot_keys"),
+    [("000000001", {("tin_a",), ("tin",)}), ("900000000", {("tin_b",), ("tin", "bene_id")})],
+)
+def test_the_pairs_of_a_national_laboratory_are_salted(spark, salted_keys, laboratory, hot_keys):
+    # The laboratory sees the ten own people of every practice, and all bill person -1.
+    practices = 4_000
+    person = F.when(F.col("id") % 11 == 10, -1).otherwise(F.col("id")).alias("bene_id")
+    tins = F.array(F.lit(laboratory), as_tin(F.floor(F.col("id") / 11) + 1))
+    records = spark.range(11 * practices).select(F.explode(tins).alias("tin"), person)
+    by_overlap = sharing_pairs(records).groupBy("shared_people").count()
+    assert dict(by_overlap.collect()) == {11: practices}
+    assert hot_keys <= salted_keys
+
+
+def test_a_laboratory_that_every_network_could_join_is_looked_up_with_salt(spark, salted_keys):
+    # Neighbours share eleven people. The laboratory sees one of those, and joins the first pair.
+    practices = 4_000
+    number, slot = F.floor(F.col("id") / 11), F.col("id") % 11
+    tins = F.array_compact(F.array(as_tin(number), F.when(slot == 0, as_tin(F.lit(practices)))))
+    records = spark.range(11 * practices).select(
+        F.explode(tins).alias("tin"), (F.floor(number / 2) * 11 + slot).alias("bene_id")
+    )
+    sizes = group_into_networks(records).groupBy("network_size").count()
+    assert dict(sizes.collect()) == {2: practices - 2, 3: 3}
+    assert ("partner",) in salted_keys
+
+
 def test_copies_of_a_row_are_dropped_before_they_are_shuffled(spark):
     copies = spark.range(50_000).select(F.lit(None).cast("bigint").alias("a"), F.lit("").alias("b"))
     plan = plan_of(first_arrivals(copies))
