@@ -29,7 +29,7 @@ def counts_by_period(records: DataFrame, policy: Policy = DEFAULT_POLICY) -> Dat
     """People and claims per identifier by service quarter, by year and overall, if large enough.
 
     Distinct counts don't add up over periods. A rollup would shuffle every id once for each
-    level; here it travels with a bit mask of its quarters.
+    level; here one shuffle gathers a bit mask of its quarters.
     """
     ids = in_each_period(quarters_seen(split_ids(records), "bene_id", "clm_id"))
     return tally_ids(ids, "period").where(policy.is_listed())

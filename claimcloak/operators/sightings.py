@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimcloak.operators.shards import SHARD, in_shards
+
 MASK_BITS = 62
 
 
@@ -23,7 +25,7 @@ def with_previous(
         key: What is seen.
         time: An integer column that numbers days, months or quarters, and is never null.
         horizon: If given, a previous time further back than this may be reported as null. Blocks
-            then overlap instead of being put in order, which saves a shuffle.
+            then overlap instead of being put in order, which saves a sort.
     """
     overlap = horizon if horizon is not None and horizon <= MASK_BITS // 2 else 0
     stride, when = MASK_BITS - overlap, F.col(time).cast("long")
@@ -32,12 +34,13 @@ def with_previous(
         block = F.explode(F.sequence(block, F.floor((when + overlap) / stride)))
     origin, mask, bit = F.col("_block") * stride - overlap, F.col("_mask"), F.col("_bit")
     masks = (
-        rows.withColumn("_block", block)
-        .groupBy(*key, "_block")
+        in_shards(rows.select(*key, time), key)
+        .withColumn("_block", block)
+        .groupBy(*key, SHARD, "_block")
         .agg(F.bit_or(_only_bit(when - origin)).alias("_mask"))
     )
 
-    in_order = Window.partitionBy(*key).orderBy("_block")
+    in_order = Window.partitionBy(*key, SHARD).orderBy("_block")
     earlier = F.lit(None) if overlap else F.lag(origin + _highest_bit(mask)).over(in_order)
     own = mask.bitwiseAND(-1 << overlap)
     below = mask.bitwiseAND(_only_bit(bit) - 1)

@@ -5,6 +5,8 @@ from urllib.parse import unquote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_FILES_MEASURED = 500
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds a path, and the path in its terms."""
@@ -43,8 +45,19 @@ def stored_within(rows: DataFrame, limit_bytes: int) -> bool:
     files = rows.inputFiles()
     total = 0
     for uri in files:
-        filesystem, location = locate(rows.sparkSession, unquote(uri))
-        total += filesystem.getFileStatus(location).getLen()
+        total += _file_bytes(rows.sparkSession, uri)
         if total > limit_bytes:
             return False
     return bool(files)
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that the rows are read from; an estimate if there are very many."""
+    files = sorted(rows.inputFiles())
+    step = len(files) // MAX_FILES_MEASURED + 1
+    return step * sum(_file_bytes(rows.sparkSession, uri) for uri in files[::step])
+
+
+def _file_bytes(spark: SparkSession, uri: str) -> int:
+    filesystem, location = locate(spark, unquote(uri))
+    return filesystem.getFileStatus(location).getLen()
