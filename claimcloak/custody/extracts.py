@@ -9,8 +9,10 @@ from claimcloak.functions.tokens import Tokenizer
 from claimcloak.operators.counts import count_people_and_claims
 from claimcloak.operators.frames import union_all
 from claimcloak.operators.joins import lookup_join
+from claimcloak.operators.shards import tasks_needed
 from claimcloak.operators.tokenize import tokenized
 from claimcloak.policy import DEFAULT_POLICY, Policy
+from claimcloak.sinks.scratch import materialize
 from claimcloak.sinks.versions import VersionedFolder
 from claimcloak.sources.discovery import Source
 
@@ -32,7 +34,11 @@ def release_per_state(
     match their tokens, and its own subfolder `recipient=<state>`.
     """
     homes = members.select("bene_id", "state_cd").where(F.col("state_cd").isNotNull())
-    residents = lookup_join(records.where(policy.is_organisation()), homes, "bene_id")
+    billed = records.where(policy.is_organisation())
+    tasks = tasks_needed(billed) + tasks_needed(homes)
+    residents = lookup_join(billed, homes, "bene_id", tasks=tasks)
+    # Stored, so that no task holds the tables of the join and those of the count at once.
+    residents = materialize(residents.select("tin", "state_cd", "bene_id", "clm_id"), "residents")
     token = tokenizer.token_under("state_key", F.col("tin"))
     lists = (
         count_people_and_claims(residents, "state_cd")

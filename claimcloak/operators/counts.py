@@ -1,13 +1,14 @@
 """Exact counts of people and claims, and the list that survives suppression.
 
 The counts decide what is published, so they are never estimated. Their first shuffle is keyed on
-the group together with the counted id, after removing repeats within each task. One identifier
-that holds much of the input is therefore spread over the whole cluster.
+the group together with the counted id. One identifier that holds much of the input is therefore
+spread over the whole cluster.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimcloak.operators.shards import in_shards, tasks_needed
 from claimcloak.policy import DEFAULT_POLICY, Policy
 
 # The list's token column holds 20 spaces until stage two fills it.
@@ -18,7 +19,13 @@ LIST_COLUMNS = ("tin", "vtin", "cnt_bene_id", "cnt_clm_id")
 
 
 def count_people_and_claims(records: DataFrame, *by: str) -> DataFrame:
-    """Count distinct people and claims per identifier and any further columns."""
+    """Count distinct people and claims per identifier and any further columns.
+
+    Records whose files outgrow one task are counted in shards, which bounds a task's memory.
+    """
+    if tasks_needed(records) > 1:
+        ids = split_ids(records.select("tin", *by, "bene_id", "clm_id"))
+        return tally_ids(in_shards(ids, ids.columns).distinct(), *by)
     return records.groupBy("tin", *by).agg(
         F.count_distinct("bene_id").alias("cnt_bene_id"),
         F.count_distinct("clm_id").alias("cnt_clm_id"),

@@ -27,6 +27,7 @@ def lookup_join(
     how: str = "inner",
     *,
     costly_rows: bool = False,
+    tasks: int = 0,
 ) -> DataFrame:
     """Broadcast the lookup if its files are measured to be small; else join with salted keys.
 
@@ -36,18 +37,22 @@ def lookup_join(
         on: The key columns, named alike on both sides.
         how: `inner`, `left`, `left_semi` or `left_anti`.
         costly_rows: Store the rows before salting, because they come from a shuffle.
+        tasks: The least number of tasks for a salted join. With 0, Spark plans that join.
     """
     key = [on] if isinstance(on, str) else list(on)
     if stored_within(lookup, _broadcast_limit(rows.sparkSession)):
         return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(materialize(rows, "join-rows") if costly_rows else rows, lookup, key, how)
+    rows = materialize(rows, "join-rows") if costly_rows else rows
+    return salted_join(rows, lookup, key, how, tasks)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str, tasks: int = 0
+) -> DataFrame:
     """Scatter the rows of each hot key over many tasks and give each task the key's lookup row."""
     hashes = hot_key_hashes(rows, key)
     if not hashes:
-        return rows.join(lookup, key, how)
+        return _join_in_tasks(rows, lookup, key, how, tasks)
     is_hot = F.xxhash64(*key).isin(hashes)
     # The input partition is mixed in so that exact copies of one row are scattered too.
     scatter = F.pmod(F.xxhash64("*", F.spark_partition_id()), F.lit(SPREAD)).cast("int")
@@ -55,11 +60,9 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: list[str], how: str) ->
     # Equal keys hash alike only if they have the same type.
     fields = rows.schema.toNullable()
     lookup = lookup.withColumns({name: F.col(name).try_cast(fields[name].dataType) for name in key})
-    return (
-        rows.withColumn("_salt", F.when(is_hot, scatter).otherwise(0))
-        .join(lookup.withColumn("_salt", F.explode(salts)), [*key, "_salt"], how)
-        .drop("_salt")
-    )
+    rows = rows.withColumn("_salt", F.when(is_hot, scatter).otherwise(0))
+    lookup = lookup.withColumn("_salt", F.explode(salts))
+    return _join_in_tasks(rows, lookup, [*key, "_salt"], how, tasks).drop("_salt")
 
 
 def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
@@ -90,6 +93,16 @@ def narrowed_to(history: DataFrame, wanted: DataFrame) -> DataFrame:
     return in_range
 
 
+def _join_in_tasks(
+    rows: DataFrame, lookup: DataFrame, key: list[str], how: str, tasks: int
+) -> DataFrame:
+    if tasks:
+        # Without the hint, Spark may take a few columns of a large lookup for small enough to
+        # broadcast, and every task would hold all of its rows.
+        rows, lookup = rows.repartition(tasks, *key), lookup.repartition(tasks, *key).hint("merge")
+    return rows.join(lookup, key, how)
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's own limit for broadcasts, in bytes; negative if they are turned off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

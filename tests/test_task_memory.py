@@ -9,10 +9,15 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from claimcloak import trial
+from claimcloak.custody import extracts
 from claimcloak.disclosure.cells import counts_by_period
 from claimcloak.operators import shards
+from claimcloak.operators.counts import count_people_and_claims, with_margin
+from claimcloak.operators.joins import lookup_join
 from claimcloak.sinks.filesystem import stored_bytes
 from claimcloak.sinks.scratch import materialize
+from claimcloak.sources.warehouse import read_records
 from tests.support import plan_of, rows_of
 
 TIN = "123456789"
@@ -69,3 +74,39 @@ def test_neither_a_hot_group_nor_copies_of_a_row_fill_one_task(spark):
     assert max(map(tasks.count, set(tasks))) < 6_000
     assert len(placed) == 40_001
     assert {row[:2] for row in placed} == set(rows_of(rows))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_residents_are_counted_in_small_tasks_apart_from_the_join(spark, tmp_path, monkeypatch):
+    noted = []
+
+    def noting_its_plan(records, *by):
+        counts = count_people_and_claims(records, *by)
+        noted.append((stored_bytes(records), plan_of(counts)))
+        return counts
+
+    monkeypatch.setattr(extracts, "count_people_and_claims", noting_its_plan)
+    members = spark.range(9_000).selectExpr("id AS bene_id", "concat('S', id % 2) AS state_cd")
+    visits = stored_visits(spark, 10_000)
+    lists = extracts.release_per_state(visits, members, trial.TOKENIZER, str(tmp_path))
+    assert rows_of(lists.drop("vtin")) == [("S0", 4_500, 9_000), ("S1", 4_500, 9_000)]
+    ((size, plan),) = noted
+    assert "Join" not in plan and size / tasks_that_gather_ids(plan) <= TASK_BYTES
+
+
+@pytest.mark.parametrize("by", [(), ("npi",)])
+def test_counts_in_shards_equal_plain_distinct_counts(spark, awkward_dir, by):
+    records = with_margin(read_records(spark, awkward_dir, "npi"), "tin", "clm_id")
+    plain = records.groupBy("tin", *by).agg(F.count_distinct("bene_id"), F.count_distinct("clm_id"))
+    counts = count_people_and_claims(records, *by)
+    assert tasks_that_gather_ids(plan_of(counts).split("Union")[0]) > 1
+    assert rows_of(counts) == rows_of(plain)
+
+
+def test_a_lookup_too_large_to_broadcast_is_shared_out_over_the_tasks(spark):
+    # Spark would judge the one column in use to be small, though the files pass the limit.
+    filler = [F.xxhash64("id", F.lit(number)).alias(f"filler_{number}") for number in range(20)]
+    people = materialize(spark.range(80_000).select(F.col("id").alias("bene_id"), *filler), "wide")
+    joined = lookup_join(stored_visits(spark, 100), people.select("bene_id"), "bene_id", tasks=9)
+    assert "Broadcast" not in plan_of(joined)
+    assert joined.rdd.getNumPartitions() == 9 and joined.count() == 200
