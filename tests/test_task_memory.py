@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from claimcloak import trial
 from claimcloak.custody import extracts
 from claimcloak.disclosure.cells import counts_by_period
+from claimcloak.history import windows
 from claimcloak.operators import shards
 from claimcloak.operators.counts import count_people_and_claims, with_margin
 from claimcloak.operators.joins import lookup_join
@@ -110,3 +111,20 @@ def test_a_lookup_too_large_to_broadcast_is_shared_out_over_the_tasks(spark):
     joined = lookup_join(stored_visits(spark, 100), people.select("bene_id"), "bene_id", tasks=9)
     assert "Broadcast" not in plan_of(joined)
     assert joined.rdd.getNumPartitions() == 9 and joined.count() == 200
+
+
+@pytest.mark.parametrize("people", [3_000, 12_000])
+def test_rolling_lists_use_more_tasks_as_the_records_grow(spark, monkeypatch, people):
+    plans = []
+
+    def noting_its_plan(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(windows, "materialize", noting_its_plan)
+    visits = stored_visits(spark, people)
+    assert rows_of(windows.rolling_lists(visits)) == [
+        (TIN, date(2025, 1, 1), people, people),
+        (TIN, date(2025, 7, 1), people, 2 * people),
+    ]
+    assert stored_bytes(visits) / tasks_that_gather_ids(*plans) <= TASK_BYTES
