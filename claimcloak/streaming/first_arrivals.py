@@ -1,13 +1,12 @@
 """Remove repeats from a stream, however late they come and however many there are."""
 
 from collections.abc import Iterator
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Bounds a task's memory: with Spark's default batch size, half a million rows at a time.
-BATCHES_AT_ONCE = 50
+# Grouping takes several times its input in memory, and every core of an executor does it at once.
+BYTES_AT_ONCE = 1024**2
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
@@ -15,12 +14,24 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
 
     On a stream `dropDuplicates` shuffles every row, so all copies of one would meet in a single
     task. Each task therefore drops its own copies first, which also spares lookups in the state.
+    It does so a stretch at a time, measured in bytes, and leaves the remaining copies to the state.
     """
 
+    def distinct(stretch: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        table = pa.Table.from_batches(stretch)
+        return table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
     def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in batched(batches, BATCHES_AT_ONCE):
-            table = pa.Table.from_batches(group)
-            distinct = table.group_by(table.column_names, use_threads=False).aggregate([])
-            yield from distinct.to_batches()
+        stretch, size = [], 0
+        for batch in batches:
+            stretch.append(batch)
+            size += batch.nbytes
+            if size >= BYTES_AT_ONCE:
+                yield from distinct(stretch)
+                stretch, size = [], 0
+        if stretch:
+            yield from distinct(stretch)
+        # The worker outlives its task, and Arrow would keep the freed memory for itself.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(without_copies, rows.schema.toNullable()).dropDuplicates()

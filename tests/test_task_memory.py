@@ -5,7 +5,9 @@ All identifiers are made up for the tests.
 
 import re
 from datetime import date
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from claimcloak.operators.joins import lookup_join
 from claimcloak.sinks.filesystem import stored_bytes
 from claimcloak.sinks.scratch import materialize
 from claimcloak.sources.warehouse import read_records
+from claimcloak.streaming.first_arrivals import first_arrivals
 from tests.support import plan_of, rows_of
 
 TIN = "123456789"
@@ -128,3 +131,22 @@ def test_rolling_lists_use_more_tasks_as_the_records_grow(spark, monkeypatch, pe
         (TIN, date(2025, 7, 1), people, 2 * people),
     ]
     assert stored_bytes(visits) / tasks_that_gather_ids(*plans) <= TASK_BYTES
+
+
+@pytest.mark.parametrize(("batch_rows", "width"), [(10_000, 20), (500, 700)])
+def test_dropping_copies_holds_little_of_a_long_input_at_once(batch_rows, width):
+    stream = Mock()
+    first_arrivals(stream)
+    without_copies = stream.mapInArrow.call_args.args[0]
+
+    def batches():
+        for start in range(0, 61 * batch_rows, batch_rows):
+            ids = [number // 2 for number in range(start, start + batch_rows)]
+            yield pa.record_batch({"id": ids, "text": [str(each).zfill(width) for each in ids]})
+
+    before, held, passed = pa.total_allocated_bytes(), 0, []
+    for batch in without_copies(batches()):
+        held = max(held, pa.total_allocated_bytes() - before)
+        passed += batch["id"].to_pylist()
+    assert sorted(passed) == list(range(61 * batch_rows // 2))
+    assert held < 4 * 1024**2
