@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimcloak.functions.periods import days_after_quarter, quarter_start
 from claimcloak.operators.counts import split_ids
+from claimcloak.operators.shards import SHARD, shuffle_tasks, small_scans
 from claimcloak.operators.sightings import with_previous
 from claimcloak.policy import DEFAULT_POLICY, Policy
 from claimcloak.sinks.scratch import materialize
@@ -23,6 +24,7 @@ def rolling_lists(
     Records aren't copied into every period that holds them. A sighting of an id enters the count
     when its previous sighting ages out, and leaves when it ages out itself. These entries and
     exits are summed per identifier and month, and their running total is the distinct count.
+    As the records grow, both shuffles get more tasks rather than larger ones.
     """
     service_day = F.col("clm_thru_dt")
     month = (F.year(service_day) - FIRST_MONTH.year) * 12 + F.month(service_day) - 1
@@ -31,17 +33,24 @@ def rolling_lists(
     enters = F.greatest("month", F.col("previous") + months)
     leaves = F.col("month") + months
     ids = ["tin", "bene_id", "clm_id"]
-    moves = with_previous(split_ids(dated), ids, "month", horizon=months).select(
+    moves = with_previous(split_ids(dated), ids, "month", horizon=months, keep_shard=True).select(
         "*", F.stack(F.lit(2), enters, F.lit(1), leaves, F.lit(-1)).alias("since", "step")
     )
-    changes = moves.groupBy("tin", "since").agg(
+    changes = moves.groupBy("tin", SHARD, "since").agg(
         F.sum(F.nvl2("bene_id", "step", F.lit(0))).alias("people"),
         F.sum(F.nvl2("clm_id", "step", F.lit(0))).alias("claims"),
         F.bool_or(F.col("step") < 0).alias("has_exit"),
     )
-    changes = materialize(changes, "monthly-changes")
+    with small_scans(records.sparkSession):
+        changes = materialize(changes, "monthly-changes")
+    # Even the largest identifier brings its task only one row per shard and month.
+    monthly = (
+        changes.repartition(shuffle_tasks(records), "tin")
+        .groupBy("tin", "since")
+        .agg(F.sum("people").alias("people"), F.sum("claims").alias("claims"))
+    )
     in_order = Window.partitionBy("tin").orderBy("since")
-    standings = changes.withColumns(
+    standings = monthly.withColumns(
         {
             "cnt_bene_id": F.sum("people").over(in_order),
             "cnt_clm_id": F.sum("claims").over(in_order),

@@ -1,6 +1,5 @@
 """Join many rows to a table with one row per key, however unevenly the keys are spread."""
 
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import or_
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from claimcloak.session import bytes_setting
 from claimcloak.sinks.filesystem import stored_within
 from claimcloak.sinks.scratch import materialize
 
@@ -105,6 +105,4 @@ def _join_in_tasks(
 
 def _broadcast_limit(spark: SparkSession) -> int:
     """The session's own limit for broadcasts, in bytes; negative if they are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return bytes_setting(spark, "spark.sql.autoBroadcastJoinThreshold")

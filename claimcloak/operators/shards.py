@@ -5,16 +5,20 @@ rows, which take over ten times as much room in the task's hash tables and sorts
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimcloak.operators.joins import SPREAD, hot_key_hashes
-from claimcloak.sinks.filesystem import stored_bytes
+from claimcloak.session import bytes_setting, temporarily
+from claimcloak.sinks.filesystem import stored_bytes, stored_within
 
 SHARD = "_shard"
 STORED_BYTES_PER_TASK = 8 * 1024**2
+TASKS_FILLED_PER_SCAN = 4
+SCAN_SIZE_SETTING = "spark.sql.files.maxPartitionBytes"
 
 
 def tasks_needed(rows: DataFrame) -> int:
@@ -22,6 +26,24 @@ def tasks_needed(rows: DataFrame) -> int:
     return ceil(stored_bytes(rows) / STORED_BYTES_PER_TASK)
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Enough tasks for the rows' files and for every core; the session's number without files."""
+    spark, needed = rows.sparkSession, tasks_needed(rows)
+    if needed:
+        return max(needed, spark.sparkContext.defaultParallelism)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Read files in small splits during a block, unless the session's own are smaller still.
+
+    A task that feeds a wide shuffle buffers all the rows of its split.
+    """
+    limit = TASKS_FILLED_PER_SCAN * STORED_BYTES_PER_TASK
+    size = min(limit, bytes_setting(spark, SCAN_SIZE_SETTING))
+    return temporarily(spark, {SCAN_SIZE_SETTING: str(size)})
+
+
 def in_shards(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Shuffle rows so that any grouping or window by the key and `SHARD` needs no further shuffle.
 
@@ -34,13 +56,8 @@ def in_shards(rows: DataFrame, key: Sequence[str]) -> DataFrame:
             them first if they come from a shuffle.
         key: The columns that must meet. Nulls count as equal.
     """
-    spark, needed, group = rows.sparkSession, tasks_needed(rows), key[0]
-    if needed:
-        tasks = max(needed, spark.sparkContext.defaultParallelism)
-    else:
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    hot_groups = [] if needed == 1 else hot_key_hashes(rows, [group])
+    tasks, group = shuffle_tasks(rows), key[0]
+    hot_groups = [] if stored_within(rows, STORED_BYTES_PER_TASK) else hot_key_hashes(rows, [group])
     if hot_groups and (hot_keys := hot_key_hashes(rows, key)):
         is_hot = F.xxhash64(*key).isin(hot_keys)
         rows = rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())

@@ -11,7 +11,12 @@ MASK_BITS = 62
 
 
 def with_previous(
-    rows: DataFrame, key: Sequence[str], time: str, horizon: int | None = None
+    rows: DataFrame,
+    key: Sequence[str],
+    time: str,
+    horizon: int | None = None,
+    *,
+    keep_shard: bool = False,
 ) -> DataFrame:
     """One row per key and `time` at which it was seen, with the `previous` such time or null.
 
@@ -26,6 +31,7 @@ def with_previous(
         time: An integer column that numbers days, months or quarters, and is never null.
         horizon: If given, a previous time further back than this may be reported as null. Blocks
             then overlap instead of being put in order, which saves a sort.
+        keep_shard: Also return `SHARD`. Grouping by it and the key's first column needs no shuffle.
     """
     overlap = horizon if horizon is not None and horizon <= MASK_BITS // 2 else 0
     stride, when = MASK_BITS - overlap, F.col(time).cast("long")
@@ -51,7 +57,7 @@ def with_previous(
         .withColumn("_bit", F.explode(F.sequence(_lowest_bit(own), _highest_bit(own))))
         .where(F.bit_get(mask, bit) == 1)
         .withColumns({time: (origin + bit).cast("int"), "previous": previous.cast("int")})
-        .select(*key, time, "previous")
+        .select(*key, time, "previous", *([SHARD] if keep_shard else []))
     )
 
 

@@ -1,5 +1,9 @@
 """Spark sessions with the settings that suit these jobs. Any other session works too."""
 
+import re
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 JOB_SETTINGS = {
@@ -33,3 +37,26 @@ def local_session(cores: int = 8, memory: str = "8g", **settings: str) -> SparkS
         .config(map={**JOB_SETTINGS, **LOCAL_SETTINGS, **sizing, **settings})
         .getOrCreate()
     )
+
+
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """The session's value for a setting that is a size, such as `10m`, in bytes."""
+    setting = spark.conf.get(name).strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+@contextmanager
+def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a while. A query keeps those that it was started with."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from claimcloak.errors import TokenKeyError
 from claimcloak.functions.tokens import Tokenizer
 from claimcloak.policy import DEFAULT_POLICY, Policy
+from claimcloak.session import temporarily
 from claimcloak.sinks import filesystem
 from claimcloak.sinks.keyed_table import KeyedTable
 from claimcloak.sources.warehouse import SCHEMAS
@@ -102,7 +103,7 @@ class StreamJob(ABC):
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         queries = []
         try:
-            with _temporarily(self.spark, settings):
+            with temporarily(self.spark, settings):
                 for name, writer in self.writers(streams).items():
                     writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
                     queries.append((writer.trigger(**trigger) if trigger else writer).start())
@@ -151,19 +152,3 @@ def upsert_into(table: KeyedTable, updates: DataFrame) -> DataStreamWriter:
             changes.write.format("noop").mode("append").save()
 
     return updates.writeStream.outputMode("update").foreachBatch(save)
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a while. A query keeps those that it was started with."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

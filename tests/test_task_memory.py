@@ -150,3 +150,40 @@ def test_dropping_copies_holds_little_of_a_long_input_at_once(batch_rows, width)
         passed += batch["id"].to_pylist()
     assert sorted(passed) == list(range(61 * batch_rows // 2))
     assert held < 4 * 1024**2
+
+
+@pytest.mark.parametrize("people", [3_000, 12_000])
+def test_monthly_changes_are_summed_in_more_tasks_as_the_records_grow(spark, monkeypatch, people):
+    plans = []
+
+    def noting_its_plan(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(windows, "materialize", noting_its_plan)
+    visits = stored_visits(spark, people)
+    plans.append(plan_of(windows.rolling_lists(visits)))
+    shuffles = re.findall(r"hashpartitioning\(tin.* (\d+)\), ([A-Z_]+)", "".join(plans))
+    assert [origin for _, origin in shuffles] == ["REPARTITION_BY_NUM"] * 2
+    assert all(stored_bytes(visits) / int(tasks) <= TASK_BYTES for tasks, _ in shuffles)
+
+
+@pytest.mark.parametrize(("own_size", "split_bytes"), [("1g", 4 * TASK_BYTES), ("16k", 16 * 1024)])
+def test_rolling_lists_scan_small_splits_and_leave_the_session_as_it_was(
+    spark, monkeypatch, own_size, split_bytes
+):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    session.conf.set(setting, own_size)
+    visits, splits = stored_visits(session, 24_000), []
+
+    def noting_the_splits(rows, label):
+        splits.append(visits.select("tin").rdd.getNumPartitions())
+        return materialize(rows, label)
+
+    monkeypatch.setattr(windows, "materialize", noting_the_splits)
+    assert rows_of(windows.rolling_lists(visits)) == [
+        (TIN, date(2025, 1, 1), 24_000, 24_000),
+        (TIN, date(2025, 7, 1), 24_000, 48_000),
+    ]
+    assert stored_bytes(visits) / min(splits) <= split_bytes
+    assert session.conf.get(setting) == own_size
