incremental_id_list: shuffle each delivery once and stop rereading it

Symptom: Every delivery's ids were saved, read back and shuffled again, up to three times, before they reached the ledger.
Evidence: On 3.9M claim rows the query read 31.4M rows and shuffled 193 MB in 43 stages; 96 MB of that were ids that had been shuffled before.
Fix: The shuffle that drops repeats now also makes the ledger's buckets, and the ids stay in them while they are compared and written. Their least and greatest value are noted on the way, and the unseen ones go straight into the ledger.
Effect: at 1 GB of input CPU 871 -> 680 s, shuffle 2.04 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 3.73 -> 3.15 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3065 -> 2040 s, shuffle 12.55 -> 6.60 GB, spill 2.17 -> 0.00 GB, read 22.35 -> 18.79 GB, longest task 28 -> 9 s, peak JVM execution memory of a task 1141 -> 403 MB; with hot keys, at 1 GB of input CPU 798 -> 643 s, shuffle 2.06 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.12 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -74,14 +74,15 @@ def hot_key_hashes(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [value for value, count in hits.items() if count >= max(total / SPREAD, MIN_PROBE_HITS)]
 
 
-def narrowed_to(history: DataFrame, wanted: DataFrame) -> DataFrame:
+def narrowed_to(history: DataFrame, wanted: DataFrame, span: tuple | None = None) -> DataFrame:
     """Leave out, without a shuffle, rows of a large table that equal none of the wanted ones.
 
     The ranges that the first column of the stored `wanted` rows occupies reach the file scan. If
     those rows are measured to be small they are also broadcast, and then only matches remain.
+    A caller who knows that column's least and greatest value saves a scan by giving them as `span`.
     """
     leading = F.col(wanted.columns[0])
-    ranges = [wanted.agg(F.min(leading), F.max(leading)).first()]
+    ranges = [span or wanted.agg(F.min(leading), F.max(leading)).first()]
     low, high = ranges[0]
     if isinstance(wanted.schema[0].dataType, IntegralType) and low != high:
         stretch = F.width_bucket(leading, F.lit(low), F.lit(high), MAX_RANGES - 1).alias("stretch")

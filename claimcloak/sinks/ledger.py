@@ -1,12 +1,22 @@
 """A set of rows that only grows, and that new rows are compared with without shuffling it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from claimcloak.functions.names import quoted
+from claimcloak.operators.frames import empty_frame
 from claimcloak.operators.joins import narrowed_to
-from claimcloak.sinks.database import Database
-from claimcloak.sinks.scratch import materialize
+from claimcloak.session import temporarily
+from claimcloak.sinks.database import WORK_SUFFIX, Database
+
+WRITE_SETTINGS = {
+    # A task that took several buckets at once would hash and sort all their rows together.
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    # Each task holds one bucket, so the writer need not sort its rows by bucket.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # Only in this mode may a statement overwrite one part while it reads the others.
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
 
 
 class Ledger:
@@ -43,31 +53,68 @@ class Ledger:
         """The rows that one part added."""
         return self.database.read(self.table).where(F.col("part") == part).drop("part")
 
-    def unseen(self, rows: DataFrame) -> DataFrame:
-        """The distinct ones of some stored rows that no part holds yet. No column may be null."""
-        bucketed = rows.distinct().repartition(self.buckets, *rows.columns)
+    def unseen(
+        self, rows: DataFrame, *, in_buckets: bool = False, span: tuple | None = None
+    ) -> DataFrame:
+        """The distinct ones of some stored rows that no part holds yet.
+
+        Args:
+            rows: The rows to compare. No column may be null.
+            in_buckets: They are distinct already, and stored in buckets like the ledger's.
+            span: See `narrowed_to`.
+        """
+        bucketed = rows if in_buckets else self._bucketed(rows)
         if not self.database.has(self.table):
             return bucketed
-        seen = narrowed_to(self.database.read(self.table), rows)
+        seen = narrowed_to(self.database.read(self.table), rows, span)
         return bucketed.join(seen, rows.columns, "left_anti")
 
     def add(self, part: int, rows: DataFrame) -> None:
-        """Save the unseen ones of the rows as a new part."""
-        unseen = materialize(rows.distinct(), "delivered")
-        if self.database.has(self.table):
-            unseen = materialize(self.unseen(unseen), "unseen")
-        else:
-            columns = ", ".join(map(quoted, rows.columns))
-            self.database.create_empty(
-                self.table,
-                rows.withColumn("part", F.lit(part)).schema,
-                f"PARTITIONED BY (part) CLUSTERED BY ({columns}) SORTED BY ({columns}) "
-                f"INTO {self.buckets} BUCKETS",
-                buckets=str(self.buckets),
+        """Save the unseen ones of the rows as a new part.
+
+        The rows are shuffled into buckets to drop their repeats, and stay in those buckets while
+        they are compared with the ledger and written to it.
+        """
+        columns = ", ".join(map(quoted, rows.columns))
+        layout = f"CLUSTERED BY ({columns}) INTO {self.buckets} BUCKETS"
+        with temporarily(self.spark, WRITE_SETTINGS):
+            if self.database.has(self.table):
+                self._write_unseen(part, self._bucketed(rows), layout)
+            else:
+                self.database.create_empty(
+                    self.table,
+                    rows.withColumn("part", F.lit(part)).schema,
+                    f"PARTITIONED BY (part) {layout}",
+                    buckets=str(self.buckets),
+                )
+                self._write(part, self._bucketed(rows))
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        """One shuffle does both if the session has as many shuffle partitions as buckets."""
+        return rows.distinct().repartition(self.buckets, *rows.columns)
+
+    def _write_unseen(self, part: int, bucketed: DataFrame, layout: str) -> None:
+        """The rows wait in a table, because plain files would lose their buckets."""
+        waiting, leading, ends = self.table + WORK_SUFFIX, bucketed.columns[0], Observation()
+        observed = bucketed.observe(ends, F.min(leading).alias("low"), F.max(leading).alias("high"))
+        self.database.drop(waiting)
+        try:
+            self.database.create_empty(waiting, bucketed.schema, layout)
+            stored = self.database.append(waiting, observed)
+            span = ends.get["low"], ends.get["high"]
+            self._write(part, self.unseen(stored, in_buckets=True, span=span))
+        finally:
+            self.database.drop(waiting)
+
+    def _write(self, part: int, rows: DataFrame) -> None:
+        """Overwriting clears whatever a stopped attempt at this part left behind."""
+        table = self.database.qualified(self.table)
+        numbered = rows.sortWithinPartitions(*rows.columns).withColumn("part", F.lit(part))
+        numbered.write.insertInto(table, overwrite=True)
+        if part not in self.parts():
+            # No row named the part, but an empty one must be listed too.
+            self.spark.sql(
+                f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (part = {part:d}) TABLE {{rows}}",
+                {"table": table},
+                rows=empty_frame(self.spark, rows.schema),
             )
-        # Overwriting clears whatever a stopped attempt at this part left behind.
-        self.spark.sql(
-            f"INSERT OVERWRITE IDENTIFIER(:table) PARTITION (part = {part:d}) TABLE {{rows}}",
-            {"table": self.database.qualified(self.table)},
-            rows=unseen.repartition(self.buckets, *rows.columns),
-        )

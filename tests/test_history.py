@@ -7,6 +7,8 @@ import pytest
 from claimcloak.errors import ReleaseError
 from claimcloak.history import adjustments, releases
 from claimcloak.history.incremental import IncrementalList
+from claimcloak.operators.frames import literal_frame
+from claimcloak.policy import Policy
 from claimcloak.sources.warehouse import read_records, read_table
 from tests.support import records_of, rows_of, select
 
@@ -34,6 +36,23 @@ def test_deliveries_count_once_through_repeats_and_a_stop_before_the_counts(
         restarted.apply(3, deliveries[1])
 
 
+@pytest.mark.parametrize("id_type", ["bigint", "string"])
+def test_null_ids_copies_and_empty_deliveries_add_nothing(spark, database, id_type):
+    deliveries = [
+        [("a", 1, 1), ("a", 1, 1), ("a", None, 2), (None, 5, 5)],
+        [],
+        [("b", None, None)],
+        [("a", 1, 1), ("a", 2, None), ("a", 2, None), ("", 1, 1), ("", 2, 1)],
+    ]
+    incremental = IncrementalList(database, Policy(threshold=1))
+    for number, rows in enumerate(deliveries, start=1):
+        records = literal_frame(spark, rows, "tin string, bene_id bigint, clm_id bigint")
+        ids = {name: records[name].cast(id_type) for name in ("bene_id", "clm_id")}
+        incremental.apply(number, records.withColumns(ids))
+    assert rows_of(incremental.id_list()) == [("", 2, 1, 4), ("a", 2, 2, 4)]
+    assert incremental.ledger.parts() == [1, 2, 3, 4]
+
+
 def test_merging_quarantines_what_it_skips_and_repeats_exactly(spark, awkward_dir, database):
     lines = read_table(spark, awkward_dir, "carrier_lines")
     feed = read_table(spark, awkward_dir, "claim_adjustments")

@@ -2,12 +2,14 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from claimcloak import trial
 from claimcloak.errors import ReleaseError
-from claimcloak.operators.frames import literal_frame
+from claimcloak.operators.frames import empty_frame, literal_frame
 from claimcloak.sinks.database import Database
 from claimcloak.sinks.filesystem import exists, stored_within
 from claimcloak.sinks.inventory import take_inventory
@@ -116,6 +118,45 @@ def test_a_ledger_keeps_each_row_once_and_is_never_shuffled(spark, database):
     assert rows_of(unseen) == [(23,), (24,)]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_new_rows_are_shuffled_once_on_their_way_into_a_ledger(spark, database, monkeypatch):
+    ledger, plans = Ledger(database, "seen"), []
+    ledger.add(1, spark.range(19, -1, -1).toDF("value"))
+
+    def noting_its_plan(write):
+        def noted(writer, *args, **options):
+            plans.append(plan_of(writer._df))
+            write(writer, *args, **options)
+
+        return noted
+
+    for name in ("parquet", "insertInto"):
+        monkeypatch.setattr(DataFrameWriter, name, noting_its_plan(getattr(DataFrameWriter, name)))
+    ledger.add(2, spark.range(100).selectExpr("id % 23 AS value"))
+    assert [plan.count("Exchange") for plan in plans] == [1, 0]
+    assert "LessThanOrEqual(value,22)" in plans[-1]
+    assert rows_of(ledger.read(2)) == [(20,), (21,), (22,)]
+    files = [pq.read_table(uri)["value"].to_pylist() for uri in database.read("seen").inputFiles()]
+    assert sum(map(len, files)) == 23 and all(values == sorted(values) for values in files)
+
+
+@pytest.mark.parametrize("values", [[], [1], [1, 2, 2]])
+def test_a_part_replaces_what_a_stopped_attempt_left_even_if_it_is_empty(spark, database, values):
+    ledger = Ledger(database, "seen", buckets=3)
+    ledger.add(1, empty_frame(spark, "value bigint"))
+    ledger.add(2, spark.range(2).toDF("value"))
+    spark.range(7, 9).toDF("value").write.parquet(f"{database.location}/seen/part=3")
+    with pytest.raises(PySparkException):
+        ledger.add(3, failing(spark.range(5).toDF("value")))
+    assert ledger.parts() == [1, 2] and database.table_names() == ["seen"]
+
+    ledger.add(3, literal_frame(spark, [(value,) for value in values], "value bigint"))
+    ledger.add(4, empty_frame(spark, "value bigint"))
+    assert ledger.parts() == [1, 2, 3, 4]
+    assert rows_of(database.read("seen")) == [(0, 2), (1, 2), *[(2, 3)] * (2 in values)]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
+
+
 def test_materialized_rows_lie_in_the_shared_folder_without_their_lineage(spark):
     rows = materialize(spark.range(5).groupBy("id").count(), "counts")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
