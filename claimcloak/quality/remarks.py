scan_remarks_for_identifiers: count people only for mentioned identifiers

Symptom: The people of every identifier were shuffled and counted, although the result needs only those of the identifiers that a remark mentions.
Evidence: On 3.9M claim rows that count made 39.7 of the 40.2 MB shuffled, and the final join kept only 10,355 identifiers.
Fix: The written numbers are stored first, and Spark's own Bloom filter of them, 8 MB at most, drops other records right after the scans. The join still decides exactly.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 230 -> 179 s, shuffle 0.43 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 76 MB; at 6 GB of input CPU 749 -> 467 s, shuffle 2.77 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.93 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 268 -> 218 MB; with hot keys, at 1 GB of input CPU 233 -> 187 s, shuffle 0.43 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 151 -> 76 MB.

@@ -1,13 +1,19 @@
 """Find and blank raw identifiers in free text, which would undo the tokens if it were released."""
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimcloak.functions.identifiers import MENTION, mentions
 from claimcloak.operators.counts import count_people
 from claimcloak.policy import DEFAULT_POLICY, Policy
+from claimcloak.session import temporarily
+from claimcloak.sinks.scratch import materialize
 
 REDACTION = "[TIN]"
+# Lets about one in a hundred other keys through.
+FILTER_BITS_PER_KEY = 10
 
 
 def mentioned_identifiers(
@@ -18,7 +24,9 @@ def mentioned_identifiers(
 ) -> DataFrame:
     """Count how often, and on how many claims, each known identifier is written out in the text.
 
-    Numbers that only look like an identifier are left out, as no record has them.
+    Numbers that only look like an identifier are left out, as no record has them. People are
+    counted only where needed: a Bloom filter of the written numbers drops the records of other
+    identifiers before they are shuffled, and the join drops the few that slip through.
     """
     written = (
         claims.where(F.col(text_column).isNotNull())
@@ -26,8 +34,12 @@ def mentioned_identifiers(
         .groupBy("tin")
         .agg(F.count("*").alias("mentions"), F.count_distinct("clm_id").alias("claims"))
     )
+    # Spark builds its filter only from a side of the join that is a scan with a condition.
+    written = materialize(written, "written-numbers").where(~policy.is_sentinel())
     known = count_people(records.where(~policy.is_sentinel()))
-    return written.join(known.select("tin", policy.is_large().alias("listed")), "tin")
+    found = written.join(known.select("tin", policy.is_large().alias("listed")), "tin")
+    with temporarily(claims.sparkSession, _bloom_filter_settings(written.count())):
+        return materialize(found, "mentions")
 
 
 def redacted_text(claims: DataFrame, text_column: str = "remarks") -> DataFrame:
@@ -40,3 +52,14 @@ def redacted_text(claims: DataFrame, text_column: str = "remarks") -> DataFrame:
         F.regexp_replace(text_column, MENTION, REDACTION).alias("redacted_text"),
         F.regexp_count(text_column, F.lit(MENTION)).alias("redactions"),
     )
+
+
+def _bloom_filter_settings(keys: int) -> dict[str, str]:
+    """Have Spark filter a join whatever the size of its sides. It caps the filter, at 8 MB."""
+    prefix, expected = "spark.sql.optimizer.runtime.bloomFilter", max(keys, 1)
+    return {
+        f"{prefix}.applicationSideScanSizeThreshold": "0",
+        f"{prefix}.creationSideThreshold": str(sys.maxsize),
+        f"{prefix}.expectedNumItems": str(expected),
+        f"{prefix}.numBits": str(FILTER_BITS_PER_KEY * expected),
+    }

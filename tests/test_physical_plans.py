@@ -6,7 +6,9 @@ import pytest
 
 from claimcloak.history import windows
 from claimcloak.operators.tokenize import tokenized
+from claimcloak.quality import remarks
 from claimcloak.query_index import ready_made_queries
+from claimcloak.session import temporarily
 from claimcloak.sinks.scratch import materialize
 from tests.support import plan_of
 
@@ -80,3 +82,22 @@ def test_the_rolling_list_scans_claims_and_shuffles_ids_once(spark, sample_dir,
     assert sum(sample_dir in scan for scan in scans(whole)) == 3
     assert len(re.findall(r"hashpartitioning\(.*bene_id", whole)) == 1
     assert "ObjectHashAggregate" not in whole
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_records_of_unmentioned_identifiers_are_dropped_at_the_scans(
+    spark, sample_dir, monkeypatch, broadcast_limit
+):
+    plans = []
+
+    def noting_its_plan(rows, label):
+        plans.append(plan_of(rows))
+        return materialize(rows, label)
+
+    monkeypatch.setattr(remarks, "materialize", noting_its_plan, raising=False)
+    with temporarily(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        plans.append(plan_of(QUERIES["scan_remarks_for_identifiers"](spark, sample_dir)))
+    whole = "".join(plans)
+    below_the_shuffle = re.split(r"hashpartitioning\(.*bene_id", whole)[1]
+    assert len(re.findall(r"Filter .*might_contain", below_the_shuffle)) == 3
+    assert sum("remarks:string" in scan for scan in scans(whole)) == 1

@@ -129,6 +129,17 @@ def test_mentions_of_known_identifiers_are_counted_with_repeats(answer):
     assert found == [(A, 4, 1, True), (B, 1, 0, False)]
 
 
+def test_a_mention_needs_a_record_but_no_known_person(answer):
+    claims = owned(None, [1, 1, None], remarks=f"{A} {B} {C}") + owned(C, [2], remarks=None)
+    lines = billed(A, [None]) + billed(C, [*range(10), *range(10), None]) + billed(D, range(11))
+    found = answer("scan_remarks_for_identifiers", facility_claims=claims, carrier_lines=lines)
+    assert found == [(A, 3, 1, False), (C, 3, 1, False)]
+
+
+def test_records_without_any_mention_give_no_rows(answer):
+    assert answer("scan_remarks_for_identifiers", facility_claims=owned(A, range(11))) == []
+
+
 def test_redaction_blanks_unknown_numbers_too_but_not_longer_ones(answer):
     assert answer("redact_remarks", facility_claims=REMARKS) == [
         (1, "[TIN], again [TIN]", 2),
