@@ -50,7 +50,9 @@ def cells_by_state(
     Small cells are hidden as `primary`. If they are small even together, the published total
     would give their sum away, so the smallest other cell is hidden too, as `secondary`.
     """
-    cells = panel_sizes(with_home_state(patient_panels(records), members), "state_cd")
+    # Spark can't move this filter down by itself once the panels are stored for the join.
+    panels = patient_panels(records.where(~policy.is_sentinel()))
+    cells = panel_sizes(with_home_state(panels, members), "state_cd")
     is_small = ~policy.is_large()
     states = Window.partitionBy("tin")
     cells = cells.withColumns(

@@ -12,7 +12,9 @@ from claimcloak.disclosure import cells, queries, risk
 from claimcloak.disclosure.audit import audit_submission
 from claimcloak.disclosure.noise import with_noise
 from claimcloak.errors import TokenKeyError
+from claimcloak.operators import joins
 from claimcloak.operators.frames import literal_frame
+from claimcloak.sinks.scratch import materialize
 from tests.support import records_of, rows_of, select, table_of
 
 
@@ -82,6 +84,25 @@ def test_a_second_cell_is_hidden_only_while_the_small_ones_are_small_together(sp
     ]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_placeholders_are_dropped_before_people_are_stored_for_the_lookup(spark, monkeypatch):
+    stored = []
+
+    def noting_its_rows(rows, label):
+        stored.append(materialize(rows, label))
+        return stored[-1]
+
+    monkeypatch.setattr(joins, "materialize", noting_its_rows)
+    homes = [(0, "A"), (0, "A"), (1, None), (None, "B")]
+    members = literal_frame(spark, homes, "bene_id bigint, state_cd string")
+    people = {"000000000": range(30), None: range(30), "": [*range(12), *range(12), None]}
+    assert rows_of(cells.cells_by_state(records_of(spark, people), members)) == [
+        ("", "A", "primary", None),
+        ("", "unknown", "secondary", None),
+    ]
+    assert [rows_of(rows) for rows in stored] == [[("", person) for person in range(12)]]
+
+
 def test_exactly_three_quarters_is_not_dominance(spark):
     def lines(tin, largest):
         amounts = [largest, "13.50", *["1.00"] * 9, "-4.00"]
